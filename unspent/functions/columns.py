@@ -31,6 +31,20 @@ DEFAULT_SNAPSHOTS = (
     dt.date(2026, 1, 30),
     dt.date(2026, 2, 28),
 )
+# Snapshots kept by the estimate history: month ends and mid-months up to the
+# production snapshot.
+HISTORY_SNAPSHOTS = (
+    dt.date(2025, 9, 30),
+    dt.date(2025, 10, 30),
+    dt.date(2025, 11, 30),
+    dt.date(2025, 12, 15),
+    dt.date(2025, 12, 30),
+    dt.date(2026, 1, 15),
+    dt.date(2026, 1, 30),
+    dt.date(2026, 2, 28),
+    dt.date(2026, 3, 15),
+    dt.date(2026, 4, 17),
+)
 
 
 def as_date(value) -> dt.date:

@@ -20,7 +20,7 @@ All snapshots run in one plan keyed by ``as_of_date``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.columns import (
@@ -139,8 +139,11 @@ def rate_lookup(evaluable: DataFrame, rates, mode: str) -> DataFrame:
     return rows.select("*", F.inline(per_strategy)).drop("_g_n", "_g", "_cohort", "_country")
 
 
-def predictions(lookup: DataFrame) -> DataFrame:
-    """Estimated vs actual breakage per (snapshot, payment, strategy)."""
+def predictions(lookup: DataFrame, keep=()) -> DataFrame:
+    """Estimated vs actual breakage per (snapshot, payment, strategy).
+
+    ``keep`` names extra lookup columns to carry (e.g. ``country_code``).
+    """
     _, _, usd = rate_estimate(
         F.col("hours_purchased"),
         F.col("hours_booked_to_date"),
@@ -155,6 +158,7 @@ def predictions(lookup: DataFrame) -> DataFrame:
             "cohort_strategy",
             usd.alias("estimated_usd"),
             F.col("actual_breakage_usd").alias("actual_usd"),
+            *keep,
         )
         .withColumn("err", err)
         .withColumn("abs_err", F.abs(err))
@@ -214,3 +218,111 @@ def score_pooled(preds: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("wape").asc_nulls_last(), "cohort_strategy")
     )
+
+
+def mode_comparison(date_preds: DataFrame, instant_preds: DataFrame) -> DataFrame:
+    """Per snapshot and strategy: row counts and WAPE of the date and instant backtests."""
+    d = date_preds.groupBy("as_of_date", "cohort_strategy").agg(
+        F.count(F.lit(1)).alias("date_count"),
+        F.try_divide(F.sum("abs_err"), F.nullif(F.sum("actual_usd"), F.lit(0.0))).alias(
+            "date_wape"
+        ),
+    )
+    i = instant_preds.groupBy("as_of_date", "cohort_strategy").agg(
+        F.count(F.lit(1)).alias("instant_count"),
+        pooled_wape(F.sum("abs_err"), F.sum("actual_usd")).alias("instant_wape"),
+    )
+    return d.join(i, on=["as_of_date", "cohort_strategy"], how="full").select(
+        "as_of_date",
+        "cohort_strategy",
+        F.coalesce("date_count", F.lit(0)).cast("long").alias("date_count"),
+        F.coalesce("instant_count", F.lit(0)).cast("long").alias("instant_count"),
+        "date_wape",
+        "instant_wape",
+    )
+
+
+def error_by_country(preds_with_country: DataFrame) -> DataFrame:
+    return preds_with_country.groupBy("cohort_strategy", "country_code").agg(
+        F.count(F.lit(1)).alias("payment_count"),
+        F.sum("estimated_usd").alias("total_estimated_usd"),
+        F.sum("actual_usd").alias("total_actual_usd"),
+        F.avg("err").alias("mean_error_usd"),
+        pooled_wape(F.sum("abs_err"), F.sum("actual_usd")).alias("wape"),
+    )
+
+
+def _scaled_estimate(scale) -> Column:
+    rate = F.least(F.lit(1.0), F.lit(float(scale)) * F.col("rate"))
+    _, _, usd = rate_estimate(
+        F.col("hours_purchased"), F.col("hours_booked_to_date"), F.col("price_per_hour_usd"), rate
+    )
+    return usd
+
+
+def calibrate_scale(
+    lookup: DataFrame, tolerance: float = 1e-7, max_steps: int = 200
+) -> DataFrame:
+    """Smallest factor s on the global rate whose pooled estimate reaches the actual total.
+
+    With r = min(1, s x g), a row's estimate is price x min(purchased x r,
+    remaining) (the guard switches exactly where the two branches meet), so
+    T(s) = sum c_i min(s, k_i) with c_i = price x purchased x g and
+    k_i = remaining / (purchased x g): concave and piecewise linear.  Newton
+    steps from s = 0 stay below the root and reach it exactly once they land
+    on its linear piece; each step is one aggregate over the checkpointed
+    rows and returns three numbers to the driver.
+    """
+    rows = lookup.where(F.col("cohort_strategy") == "global_only").select(
+        "hours_purchased",
+        "hours_booked_to_date",
+        "price_per_hour_usd",
+        "rate",
+        F.col("actual_breakage_usd").alias("actual_usd"),
+    )
+    p = F.col("hours_purchased").cast("double")
+    b = F.col("hours_booked_to_date").cast("double")
+    price = F.col("price_per_hour_usd").cast("double")
+    g = F.col("rate")
+    linear = (p > 0) & (g > 0) & price.isNotNull()
+    rem = F.greatest(F.lit(0.0), p - b)
+    rows = rows.select(
+        "*",
+        linear.alias("_lin"),
+        F.when(linear, price * p * g).alias("_c"),
+        F.when(linear, rem / (p * g)).alias("_k"),
+        F.when(~F.coalesce(linear, F.lit(False)), _scaled_estimate(1.0)).alias("_const"),
+    ).checkpoint(eager=True)
+
+    totals = rows.agg(F.sum("actual_usd").alias("a"), F.count(F.lit(1)).alias("n")).first()
+    spark = rows.sparkSession
+    schema = "scale double, total_actual_usd double, total_estimated_usd double, wape double"
+    if totals["n"] == 0:
+        return spark.createDataFrame([(None, None, None, None)], schema)
+    target = totals["a"] or 0.0
+
+    s = 0.0
+    for _ in range(max_steps):
+        below = F.col("_k") <= F.lit(s)
+        step = rows.agg(
+            (
+                F.coalesce(F.sum(F.when(below, F.col("_c") * F.col("_k"))), F.lit(0.0))
+                + F.coalesce(F.sum("_const"), F.lit(0.0))
+            ).alias("k"),
+            F.coalesce(F.sum(F.when(~below, F.col("_c"))), F.lit(0.0)).alias("c"),
+        ).first()
+        reached = step["k"] + s * step["c"]
+        if reached >= target or step["c"] <= 0:
+            break
+        nxt = (target - step["k"]) / step["c"]
+        if nxt - s <= tolerance * max(nxt, 1e-300):
+            s = nxt
+            break
+        s = nxt
+    est = _scaled_estimate(s)
+    return rows.agg(
+        F.lit(s).alias("scale"),
+        F.sum("actual_usd").alias("total_actual_usd"),
+        F.sum(est).alias("total_estimated_usd"),
+        pooled_wape(F.sum(F.abs(est - F.col("actual_usd"))), F.sum("actual_usd")).alias("wape"),
+    )

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unspent.functions.columns import date_lit, floor0, safe_ratio
+from unspent.functions.columns import floor0, safe_ratio, snapshot_array, within_cutoff
+from unspent.operators.cycles import hours_to_date_by_snapshot
 from unspent.operators.rates import global_rates, training_cycles
 from unspent.operators.staging import STUDENT_ATTRIBUTES
 
@@ -39,10 +40,16 @@ def unbooked_hours(purchased: Column, booked: Column) -> Column:
     return floor0(purchased - booked).cast("decimal(22,2)")
 
 
-def breakage_actual(enriched: DataFrame, as_of) -> DataFrame:
-    """Closed cycles at ``as_of`` (date mode); students missing keep NULL attributes."""
-    a = date_lit(as_of)
-    closed = enriched.where(F.to_date("cycle_end_ts") <= a)
+def breakage_actual(enriched: DataFrame, snapshots) -> DataFrame:
+    """Cycles closed at each snapshot (UTC end date <= as_of), one row per (as_of_date, payment).
+
+    Students missing keep NULL attributes.  ``enriched`` is whole-cycle usage
+    with student attributes.
+    """
+    closed_at = F.filter(
+        snapshot_array(snapshots), lambda s: within_cutoff(F.col("cycle_end_ts"), s, "date")
+    )
+    closed = enriched.select("*", F.explode(closed_at).alias("as_of_date"))
     unbooked = unbooked_hours(F.col("hours_purchased"), F.col("hours_booked_in_cycle"))
     return closed.select(
         "payment_id",
@@ -50,7 +57,7 @@ def breakage_actual(enriched: DataFrame, as_of) -> DataFrame:
         "payment_date",
         F.to_date("cycle_start_ts").alias("cycle_start_date"),
         F.to_date("cycle_end_ts").alias("cycle_end_date"),
-        a.alias("as_of_date"),
+        "as_of_date",
         "hours_purchased",
         "hours_booked_in_cycle",
         unbooked.alias("hours_unbooked"),
@@ -77,23 +84,46 @@ def rate_estimate(
     return above, hours, usd
 
 
-def breakage_estimated(enriched: DataFrame, as_of) -> DataFrame:
-    """Open cycles at ``as_of`` whose student is known, with the global-rate estimate.
+def open_cycles(enriched: DataFrame, attributed: DataFrame, snapshots) -> DataFrame:
+    """Cycles open at each snapshot (date mode) whose student is known, with bookings to date."""
+    end = F.col("cycle_end_ts")
+    open_at = F.filter(
+        snapshot_array(snapshots), lambda s: end.isNotNull() & ~within_cutoff(end, s, "date")
+    )
+    rows = enriched.where(~F.col("student_missing")).select(
+        "*", F.explode(open_at).alias("as_of_date")
+    )
+    to_date = hours_to_date_by_snapshot(attributed, snapshots, "date")
+    zero = F.lit(0).cast("decimal(22,2)")
+    return rows.join(to_date, on=["as_of_date", "payment_id"], how="left").withColumn(
+        "hours_booked_to_date",
+        F.coalesce(F.col("hours_booked_to_date"), zero).cast("decimal(22,2)"),
+    )
+
+
+def production_rates(enriched: DataFrame, snapshots) -> DataFrame:
+    """The production rate per snapshot: cycles closed by then, students missing or not."""
+    training = training_cycles(enriched, snapshots, "date")
+    return global_rates(training, snapshots, with_student_only=False)
+
 
-    The rate is the mean unbooked fraction of cycles closed at ``as_of`` with
-    hours bought, students missing or not.
+def breakage_estimated(
+    enriched: DataFrame, attributed: DataFrame, snapshots, rates: DataFrame | None = None
+) -> DataFrame:
+    """Open cycles at each snapshot whose student is known, with the global-rate estimate.
+
+    The rate is the mean unbooked fraction of cycles closed at the snapshot
+    with hours bought, students missing or not (``production_rates``).
     """
-    a = date_lit(as_of)
-    training = training_cycles(enriched, [as_of], "date")
-    rate = global_rates(training, [as_of], with_student_only=False).select(
-        "as_of_date", F.col("avg_pct_unbooked").alias("_rate")
-    )
-    open_ = enriched.where(
-        (F.to_date("cycle_end_ts") > a) & ~F.col("student_missing")
-    ).withColumn("as_of_date", a)
+    if rates is None:
+        rates = production_rates(enriched, snapshots)
+    rate = rates.select("as_of_date", F.col("avg_pct_unbooked").alias("_rate"))
     # One row per snapshot: a parameter-sized table.
-    o = open_.join(F.broadcast(rate), on="as_of_date", how="left")
+    o = open_cycles(enriched, attributed, snapshots).join(
+        F.broadcast(rate), on="as_of_date", how="left"
+    )
     r = F.col("_rate")
+    a = F.col("as_of_date")
     purchased, booked, price = (
         F.col("hours_purchased"),
         F.col("hours_booked_to_date"),

@@ -15,17 +15,21 @@ from unspent.functions.columns import (
     DEFAULT_BACKTEST_AS_OF,
     DEFAULT_DATASET_END,
     DEFAULT_SNAPSHOTS,
+    HISTORY_SNAPSHOTS,
     check_mode,
     date_lit,
     within_cutoff,
 )
 from unspent.operators import backtest as B
 from unspent.operators import breakage as K
+from unspent.operators import checks as Q
 from unspent.operators import cycles as C
+from unspent.operators import profiles as P
 from unspent.operators import staging as S
 from unspent.operators.rates import COHORT_KEYS, cohort_rates as _cohort_rates
 from unspent.operators.rates import country_rates as _country_rates
 from unspent.operators.rates import global_rates as _global_rates
+from unspent.operators.rates import pct_unbooked
 from unspent.operators.rates import training_cycles as _training_cycles
 from unspent.plans.model import BreakageModel
 from unspent.sources.tables import RawTables
@@ -154,28 +158,36 @@ def cohort_rates(
 # --- breakage and the mart ---------------------------------------------------------
 
 
-def breakage_actual_of(m: BreakageModel, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return K.breakage_actual(m.enriched(), as_of)
+def breakage_actual_of(m: BreakageModel, snapshots) -> DataFrame:
+    return K.breakage_actual(m.enriched(), snapshots)
 
 
-def breakage_estimated_of(m: BreakageModel, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return K.breakage_estimated(m.enriched(as_of, "date"), as_of)
+def breakage_estimated_of(m: BreakageModel, snapshots) -> DataFrame:
+    return K.breakage_estimated(m.enriched(), m.attributed, snapshots)
 
 
-def breakage_mart_of(m: BreakageModel, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return K.breakage_mart(breakage_actual_of(m, as_of), breakage_estimated_of(m, as_of))
+def breakage_mart_of(m: BreakageModel, snapshots) -> DataFrame:
+    """The mart at every snapshot of the list, keyed by (as_of_date, payment_id)."""
+    return K.breakage_mart(breakage_actual_of(m, snapshots), breakage_estimated_of(m, snapshots))
 
 
 def breakage_actual(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return breakage_actual_of(model(spark, data_dir), as_of)
+    return breakage_actual_of(model(spark, data_dir), [as_of])
 
 
 def breakage_estimated(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return breakage_estimated_of(model(spark, data_dir), as_of)
+    return breakage_estimated_of(model(spark, data_dir), [as_of])
 
 
 def breakage_mart(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return breakage_mart_of(model(spark, data_dir), as_of)
+    return breakage_mart_of(model(spark, data_dir), [as_of])
+
+
+def estimate_history(
+    spark: SparkSession, data_dir: str, snapshots=HISTORY_SNAPSHOTS
+) -> DataFrame:
+    """The mart at each snapshot, to follow estimates turning into actuals."""
+    return breakage_mart_of(model(spark, data_dir), snapshots)
 
 
 def revenue_rollup(
@@ -244,3 +256,254 @@ def backtest_pooled(
     dataset_end=DEFAULT_DATASET_END,
 ) -> DataFrame:
     return B.score_pooled(backtest_predictions(spark, data_dir, snapshots, dataset_end, "instant"))
+
+
+def cycle_stats(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots=DEFAULT_SNAPSHOTS,
+    dataset_end=DEFAULT_DATASET_END,
+    mode: str = "instant",
+) -> DataFrame:
+    """Sanity figures per snapshot: raw counts, cycles, training and evaluable sets."""
+    m = model(spark, data_dir)
+    enriched = m.enriched()
+    training = _training_cycles(enriched, snapshots, mode).where(~F.col("student_missing"))
+    rates = _global_rates(training, snapshots, with_student_only=True)
+    ev = B.evaluable_cycles(enriched, m.attributed, snapshots, dataset_end, mode)
+    ev_counts = ev.groupBy("as_of_date").agg(F.count(F.lit(1)).alias("evaluable_cycle_count"))
+    one = F.lit(1).alias("_one")
+    totals = (
+        m.raw_students.agg(F.count(F.lit(1)).alias("student_rows"), one)
+        .join(m.raw_payments.agg(F.count(F.lit(1)).alias("payment_rows"), one), on="_one")
+        .join(m.raw_lessons.agg(F.count(F.lit(1)).alias("lesson_rows"), one), on="_one")
+        .join(
+            m.usage().agg(
+                F.count(F.lit(1)).alias("cycle_count"),
+                F.count_if(F.col("lesson_count") > 0).alias("cycles_with_bookings"),
+                one,
+            ),
+            on="_one",
+        )
+    )
+    # ``totals`` is one row and ``rates`` one row per snapshot.
+    per_snapshot = rates.select(
+        "as_of_date",
+        F.col("cycle_count").alias("training_cycle_count"),
+        F.col("avg_pct_unbooked").alias("global_rate"),
+        F.lit(1).alias("_one"),
+    )
+    return (
+        per_snapshot.join(F.broadcast(totals), on="_one")
+        .join(ev_counts, on="as_of_date", how="left")
+        .select(
+            "as_of_date",
+            "student_rows",
+            "payment_rows",
+            "lesson_rows",
+            "cycle_count",
+            "cycles_with_bookings",
+            "training_cycle_count",
+            "global_rate",
+            F.coalesce("evaluable_cycle_count", F.lit(0)).cast("long").alias("evaluable_cycle_count"),
+        )
+    )
+
+
+def rate_fallback_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots=DEFAULT_SNAPSHOTS,
+    dataset_end=DEFAULT_DATASET_END,
+    mode: str = "instant",
+) -> DataFrame:
+    _, lookup, _ = backtest_rows(model(spark, data_dir), snapshots, dataset_end, mode)
+    return lookup.groupBy("as_of_date", "cohort_strategy", "rate_level").agg(
+        F.count(F.lit(1)).alias("cycle_count")
+    )
+
+
+def backtest_error_by_country(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots=DEFAULT_SNAPSHOTS,
+    dataset_end=DEFAULT_DATASET_END,
+) -> DataFrame:
+    _, lookup, _ = backtest_rows(model(spark, data_dir), snapshots, dataset_end, "instant")
+    return B.error_by_country(B.predictions(lookup, keep=("country_code",)))
+
+
+def backtest_mode_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots=DEFAULT_SNAPSHOTS,
+    dataset_end=DEFAULT_DATASET_END,
+) -> DataFrame:
+    m = model(spark, data_dir)
+    _, _, by_date = backtest_rows(m, snapshots, dataset_end, "date")
+    _, _, by_instant = backtest_rows(m, snapshots, dataset_end, "instant")
+    return B.mode_comparison(by_date, by_instant)
+
+
+def calibrate_rate_scale(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots=DEFAULT_SNAPSHOTS,
+    dataset_end=DEFAULT_DATASET_END,
+) -> DataFrame:
+    _, lookup, _ = backtest_rows(model(spark, data_dir), snapshots, dataset_end, "instant")
+    return B.calibrate_scale(lookup)
+
+
+def global_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production rate as computed on every day of the data (date mode)."""
+    m = model(spark, data_dir)
+    training_all = (
+        m.enriched()
+        .where((F.col("hours_purchased") > 0) & F.col("cycle_end_ts").isNotNull())
+        .withColumn(
+            "pct_unbooked",
+            pct_unbooked(F.col("hours_purchased"), F.col("hours_booked_in_cycle")),
+        )
+    )
+    bounds = m.current_payments.agg(
+        F.min(F.to_date("payment_ts")).alias("_lo"), F.max(F.to_date("payment_ts")).alias("_hi")
+    )
+    return P.global_rate_history(training_all, F.col("_lo"), F.col("_hi"), bounds)
+
+
+# --- checks -----------------------------------------------------------------------------
+
+
+def check_tables(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> dict:
+    """Staged tables and the mart under the names the data checks declare."""
+    raw = RawTables(spark, data_dir)
+    return {
+        "stg_students": S.stage_students(raw.students),
+        "stg_payments": S.stage_payments(raw.payments),
+        "stg_lessons": S.stage_lessons(raw.lessons),
+        Q.MART: breakage_mart(spark, data_dir, as_of),
+    }
+
+
+def check_unique(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.unique(check_tables(spark, data_dir, as_of))
+
+
+def check_not_null(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.not_null(check_tables(spark, data_dir, as_of))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return Q.accepted_values(breakage_mart(spark, data_dir, as_of))
+
+
+def check_coverage(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = check_tables(spark, data_dir, as_of)
+    return Q.coverage(t["stg_payments"], t[Q.MART])
+
+
+def check_off_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.off_cycle(model(spark, data_dir).cycles_with_next)
+
+
+def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return Q.orphans(m.current_payments, m.current_lessons, m.raw_students)
+
+
+def check_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """All thirteen assertions; the mart is checkpointed once since every check reads it."""
+    t = check_tables(spark, data_dir, as_of)
+    t[Q.MART] = t[Q.MART].checkpoint(eager=True)
+    return Q.report(t)
+
+
+def unattributed_lessons(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return Q.unattributed_lessons(m.current_lessons, m.attributed, m.cycles)
+
+
+# --- profiles and reports ---------------------------------------------------------------
+
+
+def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return P.raw_profile(
+        {
+            "students": raw.students,
+            "payments": raw.payments,
+            "lessons": raw.lessons,
+            "payment_csv_lines": raw.payment_csv_lines,
+        }
+    )
+
+
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return P.lateness_profile(raw.payments, raw.lessons)
+
+
+def active_students_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return P.active_students_by_month(m.current_payments, m.current_lessons)
+
+
+def approx_active_students_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return P.approx_active_students_by_month(m.current_payments, m.current_lessons)
+
+
+def empty_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.empty_cycles(model(spark, data_dir).cycles_with_next)
+
+
+def overbooked_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.overbooked_cycles(model(spark, data_dir).usage())
+
+
+def cycle_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.cycle_length_profile(model(spark, data_dir).cycles_with_next)
+
+
+def breakage_rate_trend(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return P.breakage_rate_trend(_training(model(spark, data_dir), as_of, "date"))
+
+
+def utilization_distribution(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    return P.utilization_distribution(_training(model(spark, data_dir), as_of, "date"))
+
+
+def pace_curve(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    m = model(spark, data_dir)
+    return P.pace_curve(_training(m, as_of, "date"), m.attributed)
+
+
+def open_balance_by_month(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return P.open_balance_by_month(breakage_estimated(spark, data_dir, as_of))
+
+
+def breakage_quantiles_by_country(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    return P.breakage_quantiles_by_country(breakage_actual(spark, data_dir, as_of))
+
+
+def utilization_quantiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _training(model(spark, data_dir), as_of, "date").where(~F.col("student_missing"))
+    return P.utilization_quantiles(t)
+
+
+def breakage_by_cycle_end_month(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    return P.breakage_by_cycle_end_month(breakage_actual(spark, data_dir, as_of))
+
+
+def student_breakage_summary(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    m = model(spark, data_dir)
+    return P.student_breakage_summary(m.usage(), breakage_mart_of(m, [as_of]))
