@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.columns import floor0, safe_ratio, snapshot_array, within_cutoff
-from unspent.operators.cycles import hours_to_date_by_snapshot
+from unspent.operators.cycles import CYCLE_MODEL_SQL_CTE, hours_to_date_by_snapshot
 from unspent.operators.rates import global_rates, training_cycles
 from unspent.operators.staging import STUDENT_ATTRIBUTES
 
@@ -198,3 +198,101 @@ def revenue_rollup(mart: DataFrame, grain: str = "month", split=()) -> DataFrame
         mart.groupBy(F.col(GRAINS[grain]).alias("period_start"), "type", *split)
         .agg(F.count(F.lit(1)).alias("payment_count"), F.sum("revenue").alias("revenue"))
     )
+
+
+# Independent DuckDB statements at the default snapshot 2026-04-17 (date mode).
+BREAKAGE_SQL_CTE = CYCLE_MODEL_SQL_CTE + """,
+actual AS (
+    SELECT u.payment_id, u.student_id, u.payment_date,
+           CAST(u.cycle_start_ts AS DATE) AS cycle_start_date,
+           CAST(u.cycle_end_ts AS DATE) AS cycle_end_date, DATE '2026-04-17' AS as_of_date,
+           u.hours_purchased, u.hours_booked_in_cycle,
+           CASE WHEN u.hours_purchased IS NOT NULL
+                THEN CAST(greatest(0, u.hours_purchased - u.hours_booked_in_cycle) AS DECIMAL(22, 2))
+           END AS hours_unbooked,
+           u.price_per_hour_usd,
+           CAST(CASE WHEN u.hours_purchased IS NOT NULL
+                THEN greatest(0, u.hours_purchased - u.hours_booked_in_cycle) END
+                * u.price_per_hour_usd AS DOUBLE) AS breakage_usd,
+           s.country_code, s.acquisition_channel, s.persona, s.first_subject
+    FROM usage u LEFT JOIN student_dimension s USING (student_id)
+    WHERE CAST(u.cycle_end_ts AS DATE) <= DATE '2026-04-17'
+),
+rate AS (
+    SELECT avg(greatest(0, hours_purchased - hours_booked_in_cycle) / hours_purchased) AS r
+    FROM usage
+    WHERE CAST(cycle_end_ts AS DATE) <= DATE '2026-04-17' AND hours_purchased > 0
+),
+booked_to_date AS (
+    SELECT payment_id, SUM(hours_booked) AS booked
+    FROM lesson_cycle_attribution
+    WHERE CAST(booking_ts AS DATE) <= DATE '2026-04-17'
+    GROUP BY payment_id
+),
+open_cycles AS (
+    SELECT u.*, CAST(COALESCE(b.booked, 0) AS DECIMAL(22, 2)) AS hours_booked_to_date,
+           s.country_code, s.acquisition_channel, s.persona, s.first_subject, rate.r
+    FROM usage u
+    JOIN student_dimension s USING (student_id)
+    LEFT JOIN booked_to_date b USING (payment_id)
+    CROSS JOIN rate
+    WHERE CAST(u.cycle_end_ts AS DATE) > DATE '2026-04-17'
+),
+estimated AS (
+    SELECT payment_id, student_id, payment_date,
+           CAST(cycle_start_ts AS DATE) AS cycle_start_date,
+           CAST(cycle_end_ts AS DATE) AS cycle_end_date, DATE '2026-04-17' AS as_of_date,
+           greatest(0, DATE '2026-04-17' - CAST(cycle_start_ts AS DATE)) AS days_into_cycle,
+           greatest(0, CAST(cycle_end_ts AS DATE) - DATE '2026-04-17') AS days_remaining,
+           hours_purchased, hours_booked_to_date,
+           CASE WHEN hours_purchased IS NOT NULL
+                THEN CAST(greatest(0, hours_purchased - hours_booked_to_date) AS DECIMAL(22, 2))
+           END AS hours_remaining,
+           price_per_hour_usd,
+           CASE WHEN hours_purchased <> 0 THEN hours_booked_to_date / hours_purchased END
+               AS utilization_pct,
+           1 - r AS expected_booking_pct,
+           (CASE WHEN hours_purchased <> 0 THEN hours_booked_to_date / hours_purchased END) > 1 - r
+               AS is_above_booking_pace,
+           CASE WHEN (CASE WHEN hours_purchased <> 0
+                           THEN hours_booked_to_date / hours_purchased END) > 1 - r
+                THEN 'remaining_hours' ELSE 'global_rate' END AS estimation_method,
+           CASE WHEN (CASE WHEN hours_purchased <> 0
+                           THEN hours_booked_to_date / hours_purchased END) > 1 - r
+                THEN CASE WHEN hours_purchased IS NOT NULL
+                          THEN greatest(0, hours_purchased - hours_booked_to_date) END
+                ELSE CASE WHEN hours_purchased IS NOT NULL THEN greatest(0, hours_purchased) END * r
+           END AS estimated_unbooked_hours,
+           country_code, acquisition_channel, persona, first_subject, price_per_hour_usd AS price
+    FROM open_cycles
+),
+mart AS (
+    SELECT payment_id, payment_date, as_of_date,
+           date_trunc('year', payment_date)::DATE AS payment_year,
+           date_trunc('quarter', payment_date)::DATE AS payment_quarter,
+           date_trunc('month', payment_date)::DATE AS payment_month,
+           'actual' AS type, breakage_usd AS revenue,
+           country_code, acquisition_channel, persona, first_subject AS subject_learned
+    FROM actual
+    UNION ALL
+    SELECT payment_id, payment_date, as_of_date,
+           date_trunc('year', payment_date)::DATE, date_trunc('quarter', payment_date)::DATE,
+           date_trunc('month', payment_date)::DATE,
+           'predicted', CAST(estimated_unbooked_hours * price AS DOUBLE),
+           country_code, acquisition_channel, persona, first_subject
+    FROM estimated
+)"""
+
+BREAKAGE_ACTUAL_SQL = f"WITH {BREAKAGE_SQL_CTE}\nSELECT * FROM actual"
+BREAKAGE_ESTIMATED_SQL = f"""WITH {BREAKAGE_SQL_CTE}
+SELECT * EXCLUDE (price, estimated_unbooked_hours),
+       CAST(estimated_unbooked_hours * price AS DOUBLE) AS estimated_breakage_usd,
+       CAST(estimated_unbooked_hours AS DOUBLE) AS estimated_unbooked_hours
+FROM estimated"""
+BREAKAGE_MART_SQL = f"WITH {BREAKAGE_SQL_CTE}\nSELECT * FROM mart"
+GLOBAL_RATE_SQL = f"""WITH {BREAKAGE_SQL_CTE}
+SELECT DATE '2026-04-17' AS as_of_date,
+       (SELECT count(*) FROM usage
+         WHERE CAST(cycle_end_ts AS DATE) <= DATE '2026-04-17' AND hours_purchased > 0)
+           AS cycle_count,
+       (SELECT r FROM rate) AS avg_pct_unbooked"""

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from unspent.functions.columns import fallback_end, within_cutoff, date_lit, snapshot_array
+from unspent.functions.columns import date_lit, fallback_end, snapshot_array, within_cutoff
+from unspent.operators.staging import CURRENT_ROWS_SQL_CTE
 
 CYCLE_COLUMNS = (
     "payment_id",
@@ -240,3 +241,36 @@ def hours_to_date_by_snapshot(attributed: DataFrame, snapshots, mode: str) -> Da
         .groupBy("as_of_date", "payment_id")
         .agg(F.sum("hours_booked").alias("hours_booked_to_date"))
     )
+
+
+# Independent DuckDB statement of the cycle model: a plain window for the next
+# payment and a range join for attribution (fine for a cross-check, quadratic
+# for a hot account, which is why the DataFrame plans above avoid it).
+CYCLE_MODEL_SQL_CTE = CURRENT_ROWS_SQL_CTE + """,
+payment_cycles AS (
+    SELECT payment_id, student_id, CAST(payment_ts AS DATE) AS payment_date, payment_ts,
+           hours AS hours_purchased, price_per_hour_usd, payment_ts AS cycle_start_ts,
+           CASE WHEN lead(payment_id) OVER w IS NULL THEN payment_ts + INTERVAL 672 HOUR
+                ELSE lead(payment_ts) OVER w END AS cycle_end_ts
+    FROM current_payments
+    WINDOW w AS (PARTITION BY student_id ORDER BY payment_ts ASC NULLS FIRST, payment_id)
+),
+lesson_cycle_attribution AS (
+    SELECT l.lesson_id, c.payment_id, l.student_id, l.booking_ts, l.hours_booked
+    FROM current_lessons l
+    JOIN payment_cycles c
+      ON l.student_id = c.student_id
+     AND l.booking_ts >= c.cycle_start_ts AND l.booking_ts < c.cycle_end_ts
+),
+usage AS (
+    SELECT c.*, CAST(COALESCE(s.booked, 0) AS DECIMAL(22, 2)) AS hours_booked_in_cycle,
+           COALESCE(s.n, 0) AS lesson_count
+    FROM payment_cycles c
+    LEFT JOIN (SELECT payment_id, SUM(hours_booked) AS booked, COUNT(*) AS n
+               FROM lesson_cycle_attribution GROUP BY payment_id) s USING (payment_id)
+)"""
+
+PAYMENT_CYCLES_SQL = f"WITH {CYCLE_MODEL_SQL_CTE}\nSELECT * FROM payment_cycles"
+LESSON_CYCLE_ATTRIBUTION_SQL = f"WITH {CYCLE_MODEL_SQL_CTE}\nSELECT * FROM lesson_cycle_attribution"
+HOURS_BOOKED_IN_CYCLE_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}
+SELECT payment_id, student_id, hours_booked_in_cycle, lesson_count FROM usage"""

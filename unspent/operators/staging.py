@@ -89,3 +89,34 @@ def student_dimension(raw_students: DataFrame) -> DataFrame:
     return agg.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
         "student_id", *[F.col(f"_lo.{c}").alias(c) for c in ("join_ts", *STUDENT_ATTRIBUTES)]
     )
+
+
+# Independent DuckDB statements of the staging queries, over the raw tables
+# registered as views; used to cross-check the DataFrame plans.  Instants are
+# normalised to naive UTC so dates do not depend on the connection's zone.
+CURRENT_ROWS_SQL_CTE = """
+current_payments AS (
+    SELECT payment_id, student_id, timezone('UTC', payment_ts) AS payment_ts, hours,
+           price_per_hour_usd, timezone('UTC', loaded_at) AS loaded_at
+    FROM payments
+    QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY loaded_at DESC) = 1
+),
+current_lessons AS (
+    SELECT lesson_id, student_id, timezone('UTC', booking_ts) AS booking_ts, hours_booked,
+           timezone('UTC', loaded_at) AS loaded_at
+    FROM lessons
+    QUALIFY row_number() OVER (PARTITION BY lesson_id ORDER BY loaded_at DESC) = 1
+),
+student_dimension AS (
+    SELECT student_id, any_value(join_ts) AS join_ts, any_value(country_code) AS country_code,
+           any_value(acquisition_channel) AS acquisition_channel, any_value(persona) AS persona,
+           any_value(first_subject) AS first_subject
+    FROM (SELECT DISTINCT student_id, timezone('UTC', join_ts) AS join_ts, country_code,
+                 acquisition_channel, persona, first_subject FROM students)
+    GROUP BY student_id
+    HAVING count(*) = 1
+)"""
+
+CURRENT_PAYMENTS_SQL = f"WITH {CURRENT_ROWS_SQL_CTE}\nSELECT * FROM current_payments"
+CURRENT_LESSONS_SQL = f"WITH {CURRENT_ROWS_SQL_CTE}\nSELECT * FROM current_lessons"
+STUDENT_DIMENSION_SQL = f"WITH {CURRENT_ROWS_SQL_CTE}\nSELECT * FROM student_dimension"
