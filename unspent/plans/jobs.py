@@ -32,6 +32,7 @@ from unspent.operators.rates import global_rates as _global_rates
 from unspent.operators.rates import pct_unbooked
 from unspent.operators.rates import training_cycles as _training_cycles
 from unspent.plans.model import BreakageModel
+from unspent.sources import payment_exports as X
 from unspent.sources.tables import RawTables
 
 
@@ -507,3 +508,25 @@ def student_breakage_summary(
 ) -> DataFrame:
     m = model(spark, data_dir)
     return P.student_breakage_summary(m.usage(), breakage_mart_of(m, [as_of]))
+
+
+# --- payment exports ---------------------------------------------------------------
+
+
+def load_payment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.load_payment_csv(RawTables(spark, data_dir).payment_csv_lines)
+
+
+def payment_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.payment_csv_rejects(RawTables(spark, data_dir).payment_csv_lines)
+
+
+def merge_payment_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    exported = X.load_payment_csv(RawTables(spark, data_dir).payment_csv_lines)
+    return X.merge_payment_sources(m.current_payments, exported)
+
+
+def payment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return X.payment_quarantine(m.current_payments, m.raw_students)
