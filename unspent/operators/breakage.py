@@ -117,11 +117,18 @@ def breakage_estimated(
     """
     if rates is None:
         rates = production_rates(enriched, snapshots)
+    return estimate_open(open_cycles(enriched, attributed, snapshots), rates)
+
+
+def estimate_open(open_rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Apply the rate estimate to open rows keyed by ``as_of_date``.
+
+    ``open_rows`` carry ``hours_booked_to_date`` and the student attributes;
+    ``rates`` has one row per snapshot (``as_of_date``, ``avg_pct_unbooked``).
+    """
     rate = rates.select("as_of_date", F.col("avg_pct_unbooked").alias("_rate"))
     # One row per snapshot: a parameter-sized table.
-    o = open_cycles(enriched, attributed, snapshots).join(
-        F.broadcast(rate), on="as_of_date", how="left"
-    )
+    o = open_rows.join(F.broadcast(rate), on="as_of_date", how="left")
     r = F.col("_rate")
     a = F.col("as_of_date")
     purchased, booked, price = (
@@ -296,3 +303,42 @@ SELECT DATE '2026-04-17' AS as_of_date,
          WHERE CAST(cycle_end_ts AS DATE) <= DATE '2026-04-17' AND hours_purchased > 0)
            AS cycle_count,
        (SELECT r FROM rate) AS avg_pct_unbooked"""
+
+
+def restatements(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Payments whose mart type or revenue differs between two builds (NULL equals NULL)."""
+    p = published.select(
+        "payment_id",
+        F.col("type").alias("published_type"),
+        F.col("revenue").alias("published_revenue"),
+        F.lit(True).alias("_in_p"),
+    )
+    c = current.select(
+        "payment_id",
+        F.col("type").alias("current_type"),
+        F.col("revenue").alias("current_revenue"),
+        F.lit(True).alias("_in_c"),
+    )
+    both = p.join(c, on="payment_id", how="full")
+    a, b = F.col("published_revenue"), F.col("current_revenue")
+    # Revenue is a double; sums taken in another order may differ in the last
+    # bits, which is not a restatement.
+    revenue_differs = (a.isNull() != b.isNull()) | (
+        F.abs(a - b) > F.lit(1e-9) * (F.lit(1.0) + F.abs(a))
+    )
+    differs = (
+        F.col("_in_p").isNull()
+        | F.col("_in_c").isNull()
+        | ~F.col("published_type").eqNullSafe(F.col("current_type"))
+        | F.coalesce(revenue_differs, F.lit(False))
+    )
+    return both.where(differs).select(
+        "payment_id",
+        "published_type",
+        "published_revenue",
+        "current_type",
+        "current_revenue",
+        (F.coalesce("current_revenue", F.lit(0.0)) - F.coalesce("published_revenue", F.lit(0.0))).alias(
+            "revenue_change"
+        ),
+    )

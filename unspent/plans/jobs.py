@@ -7,6 +7,8 @@ the action (``collect``, ``write`` ...).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ from unspent.operators.rates import pct_unbooked
 from unspent.operators.rates import training_cycles as _training_cycles
 from unspent.plans.model import BreakageModel
 from unspent.sources import payment_exports as X
+from unspent.streaming import incremental as I
+from unspent.streaming.state import new_job_folder
 from unspent.sources.tables import RawTables
 
 
@@ -530,3 +534,62 @@ def merge_payment_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
     return X.payment_quarantine(m.current_payments, m.raw_students)
+
+
+# --- incremental loads ------------------------------------------------------------------
+
+INCREMENTAL_RUNS = 4
+
+
+def incremental_payment_load(
+    spark: SparkSession, data_dir: str, watermarks=None, state_dir: str | None = None
+) -> DataFrame:
+    """Current payments built by load-time runs (default: four even runs to the last load)."""
+    raw = RawTables(spark, data_dir).payments
+    marks = watermarks if watermarks is not None else I.even_watermarks([raw], INCREMENTAL_RUNS)
+    root = state_dir or new_job_folder(spark, "incremental_payment_load")
+    return I.load_current(spark, raw, "payment_id", marks, root)
+
+
+def incremental_lesson_load(
+    spark: SparkSession, data_dir: str, watermarks=None, state_dir: str | None = None
+) -> DataFrame:
+    """Current lessons built by load-time runs (default: four even runs to the last load)."""
+    raw = RawTables(spark, data_dir).lessons
+    marks = watermarks if watermarks is not None else I.even_watermarks([raw], INCREMENTAL_RUNS)
+    root = state_dir or new_job_folder(spark, "incremental_lesson_load")
+    return I.load_current(spark, raw, "lesson_id", marks, root)
+
+
+def incremental_mart_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=DEFAULT_AS_OF,
+    watermarks=None,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """The mart advanced run by run, recomputing only the students each run touches."""
+    raw = RawTables(spark, data_dir)
+    payments, lessons = raw.payments, raw.lessons
+    marks = (
+        watermarks
+        if watermarks is not None
+        else I.even_watermarks([payments, lessons], INCREMENTAL_RUNS)
+    )
+    root = state_dir or new_job_folder(spark, "incremental_mart_refresh")
+    return I.refresh_mart(spark, raw.students, payments, lessons, marks, root, as_of)
+
+
+LATE_AS_OF = dt.date(2026, 3, 31)
+LATE_PUBLISHED_AT = dt.datetime(2026, 4, 1, 6, 0, tzinfo=dt.timezone.utc)
+
+
+def late_restatements(
+    spark: SparkSession, data_dir: str, as_of=LATE_AS_OF, published_at=LATE_PUBLISHED_AT
+) -> DataFrame:
+    """Mart rows at ``as_of`` that changed between the publish time and now."""
+    raw = RawTables(spark, data_dir)
+    loaded = F.col("loaded_at") <= F.lit(published_at)
+    then = BreakageModel(raw.students, raw.payments.where(loaded), raw.lessons.where(loaded))
+    now = BreakageModel(raw.students, raw.payments, raw.lessons)
+    return K.restatements(breakage_mart_of(then, [as_of]), breakage_mart_of(now, [as_of]))

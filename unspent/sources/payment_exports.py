@@ -30,6 +30,8 @@ TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 PRICE = r"^[0-9]+(\.[0-9]{1,4})?$"
 
+LINES_SCHEMA = "file_name string, line_number bigint, line string"
+
 EXPORT_COLUMNS = (
     "file_name",
     "line_number",
@@ -69,7 +71,8 @@ def _headers(lines: DataFrame) -> DataFrame:
 def _typed(fields: Column, header: Column) -> tuple[dict[str, Column], Column]:
     """Typed values bound by header name, and a flag that all of them parse."""
     def raw(name: str) -> Column:
-        return F.element_at(fields, F.array_position(header, name).cast("int"))
+        pos = F.array_position(header, name).cast("int")
+        return F.when(pos > 0, F.try_element_at(fields, pos))
 
     values: dict[str, Column] = {}
     checks: list[Column] = []

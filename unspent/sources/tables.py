@@ -97,3 +97,27 @@ class RawTables:
     @property
     def payment_csv_lines(self) -> DataFrame:
         return read_raw(self.spark, self.data_dir, "payment_csv_lines")
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def read_raw_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream the files of raw table ``name`` as they land, with its declared schema.
+
+    A table stored as a folder streams its part files; a table stored as one
+    file streams that file from ``data_dir``.
+    """
+    path = os.path.join(data_dir, f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
