@@ -104,7 +104,7 @@ def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame) -> DataFram
     a product.
 
     Returns lesson_id, payment_id, student_id, booking_ts, hours_booked and
-    the cycle's ``cycle_end_ts``.
+    the cycle's ``cycle_start_ts`` and ``cycle_end_ts``.
     """
     starts = cycles.where(
         F.col("student_id").isNotNull() & F.col("cycle_start_ts").isNotNull()
@@ -137,7 +137,9 @@ def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame) -> DataFram
         .orderBy("_ts", "_kind", "payment_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    open_cycle = F.when(F.col("_kind") == 0, F.struct("payment_id", "cycle_end_ts"))
+    open_cycle = F.when(
+        F.col("_kind") == 0, F.struct("payment_id", F.col("_ts").alias("cycle_start_ts"), "cycle_end_ts")
+    )
     merged = starts.unionByName(books).withColumn(
         "_cur", F.last(open_cycle, ignorenulls=True).over(in_day)
     )
@@ -152,13 +154,19 @@ def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame) -> DataFram
         "student_id",
         "_day",
         F.lit(1).alias("_k"),
-        F.struct(F.col("_m.payment_id").alias("payment_id"), F.col("_m.cycle_end_ts").alias("cycle_end_ts")).alias("_c"),
+        F.struct(
+            F.col("_m.payment_id").alias("payment_id"),
+            F.col("_m._ts").alias("cycle_start_ts"),
+            F.col("_m.cycle_end_ts").alias("cycle_end_ts"),
+        ).alias("_c"),
     ).unionByName(
         lesson_days.select(
             "student_id",
             "_day",
             F.lit(0).alias("_k"),
-            F.lit(None).cast("struct<payment_id:bigint,cycle_end_ts:timestamp>").alias("_c"),
+            F.lit(None)
+            .cast("struct<payment_id:bigint,cycle_start_ts:timestamp,cycle_end_ts:timestamp>")
+            .alias("_c"),
         )
     )
     before = (
@@ -181,12 +189,16 @@ def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame) -> DataFram
         "student_id",
         F.col("_ts").alias("booking_ts"),
         "hours_booked",
+        F.col("_cyc.cycle_start_ts").alias("cycle_start_ts"),
         F.col("_cyc.cycle_end_ts").alias("cycle_end_ts"),
     )
 
 
+ATTRIBUTION_COLUMNS = ("lesson_id", "payment_id", "student_id", "booking_ts", "hours_booked")
+
+
 def lesson_cycle_attribution(cycles: DataFrame, current_lessons: DataFrame) -> DataFrame:
-    return attribute_lessons(cycles, current_lessons).drop("cycle_end_ts")
+    return attribute_lessons(cycles, current_lessons).select(*ATTRIBUTION_COLUMNS)
 
 
 def cycle_usage(cycles: DataFrame, attributed: DataFrame, as_of=None, mode: str = "date") -> DataFrame:

@@ -25,6 +25,7 @@ from unspent.functions.columns import (
 from unspent.operators import backtest as B
 from unspent.operators import breakage as K
 from unspent.operators import checks as Q
+from unspent.operators import models as M
 from unspent.operators import cycles as C
 from unspent.operators import profiles as P
 from unspent.operators import staging as S
@@ -79,7 +80,7 @@ def payment_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lesson_cycle_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model(spark, data_dir).attributed.drop("cycle_end_ts")
+    return model(spark, data_dir).attributed.select(*C.ATTRIBUTION_COLUMNS)
 
 
 def hours_booked_in_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -593,3 +594,72 @@ def late_restatements(
     then = BreakageModel(raw.students, raw.payments.where(loaded), raw.lessons.where(loaded))
     now = BreakageModel(raw.students, raw.payments, raw.lessons)
     return K.restatements(breakage_mart_of(then, [as_of]), breakage_mart_of(now, [as_of]))
+
+
+# --- estimation models ----------------------------------------------------------------
+
+
+def _with_student_rates(m: BreakageModel, as_of):
+    training = _training_cycles(m.enriched(), [as_of], "date").where(~F.col("student_missing"))
+    glob = _global_rates(training, [as_of], with_student_only=True)
+    return training, glob
+
+
+def shrunk_cohort_rates(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: float = M.DEFAULT_PRIOR_CYCLES
+) -> DataFrame:
+    training, glob = _with_student_rates(model(spark, data_dir), as_of)
+    out = M.shrunk_cohort_rates(_cohort_rates(training), _country_rates(training), glob, k)
+    return out.drop("as_of_date")
+
+
+def student_shrunk_rates(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: float = M.DEFAULT_PRIOR_CYCLES
+) -> DataFrame:
+    training, glob = _with_student_rates(model(spark, data_dir), as_of)
+    return M.student_shrunk_rates(training, glob, k).drop("as_of_date")
+
+
+def student_level_estimate(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: float = M.DEFAULT_PRIOR_CYCLES
+) -> DataFrame:
+    m = model(spark, data_dir)
+    training, glob = _with_student_rates(m, as_of)
+    rates = M.student_shrunk_rates(training, glob, k)
+    return M.student_level_estimate(breakage_estimated_of(m, [as_of]), rates, glob)
+
+
+def pace_model_of(m: BreakageModel, open_rows: DataFrame, snapshots, mode: str) -> DataFrame:
+    """Pace-model estimates for open rows keyed by ``as_of_date``, trained per snapshot."""
+    training = M.pace_training(m.usage(), m.attributed, m.students, snapshots, mode)
+    return M.pace_predict(open_rows, M.pace_cells(training))
+
+
+def pace_model_estimate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open-cycle breakage from booking pace, cycle day and persona, learned from closed cycles."""
+    m = model(spark, data_dir)
+    rows = pace_model_of(m, breakage_estimated_of(m, [as_of]).drop("estimated_unbooked_hours", "estimated_breakage_usd"), [as_of], "date")
+    return rows.select("payment_id", "estimated_unbooked_hours", "estimated_breakage_usd")
+
+
+def pace_model_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots=DEFAULT_SNAPSHOTS,
+    dataset_end=DEFAULT_DATASET_END,
+) -> DataFrame:
+    """Pooled scores of the pace model next to the three rate strategies (instant mode)."""
+    m = model(spark, data_dir)
+    ev, lookup, preds = backtest_rows(m, snapshots, dataset_end, "instant")
+    # Scored only at snapshots the rate strategies score (those with training cycles).
+    scored = ev.join(lookup.select("as_of_date").distinct(), on="as_of_date", how="left_semi")
+    pace = pace_model_of(m, scored, snapshots, "instant").select(
+        "as_of_date",
+        "payment_id",
+        F.lit("pace_model").alias("cohort_strategy"),
+        F.col("estimated_breakage_usd").alias("estimated_usd"),
+        F.col("actual_breakage_usd").alias("actual_usd"),
+    )
+    err = F.col("estimated_usd") - F.col("actual_usd")
+    pace = pace.withColumn("err", err).withColumn("abs_err", F.abs(err))
+    return B.score_pooled(preds.unionByName(pace))
