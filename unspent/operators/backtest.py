@@ -95,17 +95,15 @@ def rate_lookup(evaluable: DataFrame, rates, mode: str) -> DataFrame:
     """One row per (evaluable cycle, strategy) with the rate and its fallback level.
 
     Keys match only when equal and non-NULL, so a NULL attribute falls back a
-    level.  In instant mode, snapshots without any training cycle are dropped.
+    level; with no rate at any level the level is NULL.  ``_training_n`` keeps
+    the snapshot's training-cycle count for ``scored``.
     """
+    check_mode(mode)
     glob, country, cohort = rates
     g = glob.select(
-        "as_of_date", F.col("cycle_count").alias("_g_n"), F.col("avg_pct_unbooked").alias("_g")
+        "as_of_date", F.col("cycle_count").alias("_training_n"), F.col("avg_pct_unbooked").alias("_g")
     )
-    if check_mode(mode) == "instant":
-        g = g.where(F.col("_g_n") > 0)
-        how = "inner"
-    else:
-        how = "left"
+    how = "left"
     c1 = cohort.select("as_of_date", *COHORT_KEYS, F.col("avg_pct_unbooked").alias("_cohort"))
     c2 = country.select("as_of_date", "country_code", F.col("avg_pct_unbooked").alias("_country"))
     # The global table has one row per snapshot: a parameter-sized broadcast.
@@ -136,7 +134,15 @@ def rate_lookup(evaluable: DataFrame, rates, mode: str) -> DataFrame:
             for s in STRATEGIES
         ]
     )
-    return rows.select("*", F.inline(per_strategy)).drop("_g_n", "_g", "_cohort", "_country")
+    return rows.select("*", F.inline(per_strategy)).drop("_g", "_cohort", "_country")
+
+
+def scored(lookup: DataFrame, mode: str) -> DataFrame:
+    """The lookup rows a backtest scores: in instant mode a snapshot without any
+    training cycle (with a student) is skipped; date mode keeps it with NULL rates."""
+    if check_mode(mode) == "instant":
+        return lookup.where(F.col("_training_n") > 0)
+    return lookup
 
 
 def predictions(lookup: DataFrame, keep=()) -> DataFrame:

@@ -206,11 +206,19 @@ def revenue_rollup(
 
 
 def backtest_rows(m: BreakageModel, snapshots, dataset_end, mode: str):
-    """(evaluable rows, rate lookup, predictions) for a snapshot list."""
+    """(evaluable rows, scored rate lookup, predictions) for a snapshot list.
+
+    The lookup returned here already skips the snapshots the mode skips.
+    """
+    ev, lookup = _lookup(m, snapshots, dataset_end, mode)
+    kept = B.scored(lookup, mode)
+    return ev, kept, B.predictions(kept)
+
+
+def _lookup(m: BreakageModel, snapshots, dataset_end, mode: str):
     enriched = m.enriched()
     ev = B.evaluable_cycles(enriched, m.attributed, snapshots, dataset_end, mode)
-    lookup = B.rate_lookup(ev, B.rates_for(enriched, snapshots, mode), mode)
-    return ev, lookup, B.predictions(lookup)
+    return ev, B.rate_lookup(ev, B.rates_for(enriched, snapshots, mode), mode)
 
 
 def rate_lookup(
@@ -220,7 +228,7 @@ def rate_lookup(
     dataset_end=DEFAULT_DATASET_END,
     mode: str = "date",
 ) -> DataFrame:
-    _, lookup, _ = backtest_rows(model(spark, data_dir), [as_of], dataset_end, mode)
+    _, lookup = _lookup(model(spark, data_dir), [as_of], dataset_end, mode)
     return lookup.select("payment_id", "as_of_date", "cohort_strategy", "rate_level", "rate")
 
 
