@@ -44,10 +44,12 @@ def _next_payment(payments: DataFrame) -> DataFrame:
     in_day = Window.partitionBy("student_id", "_day").orderBy(
         F.col("payment_ts").asc_nulls_first(), F.col("payment_id").asc()
     )
-    p = p.withColumn("_next", F.lead(F.struct("payment_ts", "payment_id")).over(in_day))
-
-    firsts = p.groupBy("student_id", "_day").agg(
-        F.min(F.struct("payment_ts", "payment_id")).alias("_first")
+    p = p.withColumn("_next", F.lead(F.struct("payment_ts", "payment_id")).over(in_day)).withColumn(
+        "_pos", F.row_number().over(in_day)
+    )
+    # The first payment of each (student, day) slice, from the same window.
+    firsts = p.where(F.col("_pos") == 1).select(
+        "student_id", "_day", F.struct("payment_ts", "payment_id").alias("_first")
     )
     by_day = Window.partitionBy("student_id").orderBy(F.col("_day").asc_nulls_first())
     following = firsts.select(
@@ -61,7 +63,7 @@ def _next_payment(payments: DataFrame) -> DataFrame:
         how="left",
     )
     return joined.withColumn("_next", F.coalesce("_next", "_next_day")).drop(
-        "_sid", "_nday", "_next_day", "_day"
+        "_sid", "_nday", "_next_day", "_day", "_pos"
     )
 
 
@@ -140,25 +142,23 @@ def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame) -> DataFram
     open_cycle = F.when(
         F.col("_kind") == 0, F.struct("payment_id", F.col("_ts").alias("cycle_start_ts"), "cycle_end_ts")
     )
-    merged = starts.unionByName(books).withColumn(
-        "_cur", F.last(open_cycle, ignorenulls=True).over(in_day)
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = (
+        starts.unionByName(books)
+        .withColumn("_cur", F.last(open_cycle, ignorenulls=True).over(in_day))
+        .withColumn("_day_last", F.last(open_cycle, ignorenulls=True).over(whole_day))
     )
     tagged = merged.where(F.col("_kind") == 1)
 
-    # The last cycle opened on any earlier day, for each (student, lesson day).
-    day_last = starts.groupBy("student_id", "_day").agg(
-        F.max(F.struct("_ts", "payment_id", "cycle_end_ts")).alias("_m")
+    # The last cycle opened on any earlier day, for each (student, lesson day):
+    # one row per day with a cycle start (its last start) and one per lesson
+    # day still without a cycle, ordered per student by day.
+    day_last = merged.where(
+        (F.col("_kind") == 0) & (F.col("payment_id") == F.col("_day_last.payment_id"))
     )
     lesson_days = tagged.where(F.col("_cur").isNull()).select("student_id", "_day").distinct()
     days = day_last.select(
-        "student_id",
-        "_day",
-        F.lit(1).alias("_k"),
-        F.struct(
-            F.col("_m.payment_id").alias("payment_id"),
-            F.col("_m._ts").alias("cycle_start_ts"),
-            F.col("_m.cycle_end_ts").alias("cycle_end_ts"),
-        ).alias("_c"),
+        "student_id", "_day", F.lit(1).alias("_k"), F.col("_day_last").alias("_c")
     ).unionByName(
         lesson_days.select(
             "student_id",

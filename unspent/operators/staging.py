@@ -47,17 +47,16 @@ def stage_lessons(raw: DataFrame) -> DataFrame:
 def newest_by_key(raw: DataFrame, key: str, version: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
-    Rows equal in (key, version) are identical copies, so the pick is unique.
-    ``max_by`` is an ordinary aggregate: it combines map-side, so a key with
-    many re-deliveries never gathers its rows in one place.
+    Rows equal in (key, version) are identical copies, so taking every column
+    from its own ``max_by`` yields one consistent row.  Per-column ``max_by``
+    keeps fixed-width aggregation buffers, so the aggregate is hash-based and
+    combines map-side: a key with many re-deliveries never gathers its rows
+    in one place.
     """
     others = [c for c in raw.columns if c not in (key, version)]
-    newest = F.max_by(F.struct(*others), F.col(version))
-    return (
-        raw.groupBy(key)
-        .agg(newest.alias("_row"), F.max(version).alias(version))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in others], version)
-    )
+    return raw.groupBy(key).agg(
+        *[F.max_by(c, version).alias(c) for c in others], F.max(version).alias(version)
+    ).select(key, *others, version)
 
 
 def current_payments(raw: DataFrame) -> DataFrame:
