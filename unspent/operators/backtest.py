@@ -32,7 +32,7 @@ from unspent.functions.columns import (
     within_cutoff,
 )
 from unspent.operators.breakage import rate_estimate
-from unspent.operators.cycles import hours_to_date_by_snapshot
+from unspent.operators.cycles import booked_to_date
 from unspent.operators.rates import (
     COHORT_KEYS,
     cohort_rates,
@@ -52,13 +52,11 @@ EVALUABLE_COLUMNS = (
 )
 
 
-def evaluable_cycles(
-    enriched: DataFrame, attributed: DataFrame, snapshots, dataset_end, mode: str
-) -> DataFrame:
+def evaluable_cycles(enriched: DataFrame, snapshots, dataset_end, mode: str) -> DataFrame:
     """Cycles open at each snapshot and closed at ``dataset_end``, with a known student.
 
-    ``enriched`` is whole-cycle usage with student attributes.  Keeps the
-    attributes for the rate lookup.
+    ``enriched`` is usage with student attributes, built for these snapshots
+    in this mode.  Keeps the attributes for the rate lookup.
     """
     check_mode(mode)
     end = F.col("cycle_end_ts")
@@ -68,12 +66,8 @@ def evaluable_cycles(
     if mode == "instant":
         base = base.where(F.col("hours_purchased") > 0)
     open_at = F.filter(snapshot_array(snapshots), lambda s: ~within_cutoff(end, s, mode))
-    rows = base.select("*", F.explode(open_at).alias("as_of_date"))
-    to_date = hours_to_date_by_snapshot(attributed, snapshots, mode)
-    zero = F.lit(0).cast("decimal(22,2)")
-    rows = rows.join(to_date, on=["as_of_date", "payment_id"], how="left").withColumn(
-        "hours_booked_to_date",
-        F.coalesce(F.col("hours_booked_to_date"), zero).cast("decimal(22,2)"),
+    rows = base.select("*", F.explode(open_at).alias("as_of_date")).withColumn(
+        "hours_booked_to_date", booked_to_date(snapshots)
     )
     actual = floor0(F.col("hours_purchased") - F.col("hours_booked_in_cycle")) * F.col(
         "price_per_hour_usd"

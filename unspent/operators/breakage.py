@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.columns import floor0, safe_ratio, snapshot_array, within_cutoff
-from unspent.operators.cycles import CYCLE_MODEL_SQL_CTE, hours_to_date_by_snapshot
+from unspent.operators.cycles import CYCLE_MODEL_SQL_CTE, booked_to_date
 from unspent.operators.rates import global_rates, training_cycles
 from unspent.operators.staging import STUDENT_ATTRIBUTES
 
@@ -84,21 +84,19 @@ def rate_estimate(
     return above, hours, usd
 
 
-def open_cycles(enriched: DataFrame, attributed: DataFrame, snapshots) -> DataFrame:
-    """Cycles open at each snapshot (date mode) whose student is known, with bookings to date."""
+def open_cycles(usage: DataFrame, snapshots) -> DataFrame:
+    """Cycles open at each snapshot (date mode) whose student is known, with bookings to date.
+
+    ``usage`` must carry bookings to date for these snapshots in date mode.
+    """
     end = F.col("cycle_end_ts")
     open_at = F.filter(
         snapshot_array(snapshots), lambda s: end.isNotNull() & ~within_cutoff(end, s, "date")
     )
-    rows = enriched.where(~F.col("student_missing")).select(
+    rows = usage.where(~F.col("student_missing")).select(
         "*", F.explode(open_at).alias("as_of_date")
     )
-    to_date = hours_to_date_by_snapshot(attributed, snapshots, "date")
-    zero = F.lit(0).cast("decimal(22,2)")
-    return rows.join(to_date, on=["as_of_date", "payment_id"], how="left").withColumn(
-        "hours_booked_to_date",
-        F.coalesce(F.col("hours_booked_to_date"), zero).cast("decimal(22,2)"),
-    )
+    return rows.withColumn("hours_booked_to_date", booked_to_date(snapshots))
 
 
 def production_rates(enriched: DataFrame, snapshots) -> DataFrame:
@@ -108,16 +106,18 @@ def production_rates(enriched: DataFrame, snapshots) -> DataFrame:
 
 
 def breakage_estimated(
-    enriched: DataFrame, attributed: DataFrame, snapshots, rates: DataFrame | None = None
+    enriched: DataFrame, snapshots, rates: DataFrame | None = None
 ) -> DataFrame:
     """Open cycles at each snapshot whose student is known, with the global-rate estimate.
 
     The rate is the mean unbooked fraction of cycles closed at the snapshot
     with hours bought, students missing or not (``production_rates``).
+    ``enriched`` is usage with student attributes, built for these snapshots
+    in date mode.
     """
     if rates is None:
         rates = production_rates(enriched, snapshots)
-    return estimate_open(open_cycles(enriched, attributed, snapshots), rates)
+    return estimate_open(open_cycles(enriched, snapshots), rates)
 
 
 def estimate_open(open_rows: DataFrame, rates: DataFrame) -> DataFrame:

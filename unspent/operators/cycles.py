@@ -15,10 +15,16 @@ student is bounded by the calendar rather than by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unspent.functions.columns import date_lit, fallback_end, snapshot_array, within_cutoff
+from unspent.functions.columns import (
+    date_lit,
+    fallback_end,
+    snapshot_array,
+    unique_dates,
+    within_cutoff,
+)
 from unspent.operators.staging import CURRENT_ROWS_SQL_CTE
 
 CYCLE_COLUMNS = (
@@ -201,58 +207,56 @@ def lesson_cycle_attribution(cycles: DataFrame, current_lessons: DataFrame) -> D
     return attribute_lessons(cycles, current_lessons).select(*ATTRIBUTION_COLUMNS)
 
 
-def cycle_usage(cycles: DataFrame, attributed: DataFrame, as_of=None, mode: str = "date") -> DataFrame:
-    """Every cycle with its whole-cycle bookings and, given ``as_of``, bookings to date.
+def cycle_usage(
+    cycles: DataFrame, attributed: DataFrame, snapshots=(), mode: str = "date"
+) -> DataFrame:
+    """Every cycle with its whole-cycle bookings and its bookings to date at each snapshot.
 
-    One aggregate over the attributed lessons (combined map-side), then one
-    left join back so cycles with no bookings stay with 0.00.
+    One aggregate over the attributed lessons (combined map-side) computes the
+    whole-cycle sum, the lesson count and one conditional sum per snapshot,
+    kept as the array ``_to_date`` aligned with the sorted distinct
+    snapshots; then one left join back keeps cycles with no bookings (0.00).
     """
+    snaps = unique_dates(snapshots)
     aggs = [
         F.sum("hours_booked").alias("_booked"),
         F.count(F.lit(1)).alias("_lessons"),
+    ] + [
+        F.sum(F.when(within_cutoff(F.col("booking_ts"), date_lit(s), mode), F.col("hours_booked"))).alias(
+            f"_td{i}"
+        )
+        for i, s in enumerate(snaps)
     ]
-    if as_of is not None:
-        counted = within_cutoff(F.col("booking_ts"), date_lit(as_of), mode)
-        aggs.append(F.sum(F.when(counted, F.col("hours_booked"))).alias("_to_date"))
     sums = attributed.groupBy("payment_id").agg(*aggs)
     zero = F.lit(0).cast("decimal(22,2)")
-    out = cycles.join(sums, on="payment_id", how="left").withColumn(
-        "hours_booked_in_cycle", F.coalesce(F.col("_booked"), zero).cast("decimal(22,2)")
-    ).withColumn("lesson_count", F.coalesce(F.col("_lessons"), F.lit(0)).cast("long"))
-    if as_of is not None:
-        out = out.withColumn(
-            "hours_booked_to_date", F.coalesce(F.col("_to_date"), zero).cast("decimal(22,2)")
-        )
-    return out.drop("_booked", "_lessons", "_to_date")
 
+    def booked(c: str):
+        return F.coalesce(F.col(c), zero).cast("decimal(22,2)")
 
-def hours_booked_in_cycle(usage: DataFrame) -> DataFrame:
-    return usage.select("payment_id", "student_id", "hours_booked_in_cycle", "lesson_count")
+    to_date = F.array(*[booked(f"_td{i}") for i in range(len(snaps))]).cast("array<decimal(22,2)>")
+    out = cycles.join(sums, on="payment_id", how="left").select(
+        *[F.col(c) for c in cycles.columns],
+        booked("_booked").alias("hours_booked_in_cycle"),
+        F.coalesce(F.col("_lessons"), F.lit(0)).cast("long").alias("lesson_count"),
+        to_date.alias("_to_date"),
+    )
+    return out
 
 
-def hours_booked_to_date(usage: DataFrame, as_of) -> DataFrame:
-    return usage.select(
-        "payment_id", date_lit(as_of).alias("as_of_date"), "hours_booked_to_date"
-    )
+def booked_to_date(snapshots) -> Column:
+    """Bookings to date at the row's ``as_of_date``, from the ``_to_date`` array."""
+    pos = F.array_position(snapshot_array(snapshots), F.col("as_of_date")).cast("int")
+    return F.element_at(F.col("_to_date"), pos)
 
 
-def hours_to_date_by_snapshot(attributed: DataFrame, snapshots, mode: str) -> DataFrame:
-    """Booked hours to date per (as_of_date, payment_id), for cycles open at the snapshot.
+def hours_booked_in_cycle(usage: DataFrame) -> DataFrame:
+    return usage.select("payment_id", "student_id", "hours_booked_in_cycle", "lesson_count")
 
-    A lesson is fanned out only to the snapshots that fall between its
-    booking and its cycle's end, so the volume stays close to the lessons'
-    and no join with the snapshot list is needed.
-    """
-    relevant = F.filter(
-        snapshot_array(snapshots),
-        lambda s: within_cutoff(F.col("booking_ts"), s, mode)
-        & ~within_cutoff(F.col("cycle_end_ts"), s, mode),
-    )
-    return (
-        attributed.select("payment_id", "hours_booked", F.explode(relevant).alias("as_of_date"))
-        .groupBy("as_of_date", "payment_id")
-        .agg(F.sum("hours_booked").alias("hours_booked_to_date"))
-    )
+
+def hours_booked_to_date(usage: DataFrame, as_of) -> DataFrame:
+    """One row per cycle: bookings to date at ``as_of`` (usage built for that snapshot)."""
+    rows = usage.withColumn("as_of_date", date_lit(as_of))
+    return rows.select("payment_id", "as_of_date", booked_to_date([as_of]).alias("hours_booked_to_date"))
 
 
 # Independent DuckDB statement of the cycle model: a plain window for the next

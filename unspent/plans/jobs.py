@@ -84,13 +84,13 @@ def lesson_cycle_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hours_booked_in_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.hours_booked_in_cycle(model(spark, data_dir).usage())
+    return C.hours_booked_in_cycle(model(spark, data_dir).usage(shared=False))
 
 
 def hours_booked_to_date(
     spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, mode: str = "date"
 ) -> DataFrame:
-    return C.hours_booked_to_date(model(spark, data_dir).usage(as_of, mode), as_of)
+    return C.hours_booked_to_date(model(spark, data_dir).usage([as_of], mode, shared=False), as_of)
 
 
 def cycle_status(
@@ -107,7 +107,7 @@ def cycle_status(
 def training_cycles(
     spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, mode: str = "date"
 ) -> DataFrame:
-    t = _training_cycles(model(spark, data_dir).enriched(), [as_of], mode)
+    t = _training_cycles(model(spark, data_dir).usage(shared=False), [as_of], mode)
     return t.select(
         "payment_id",
         "student_id",
@@ -127,7 +127,7 @@ def evaluable_cycles(
     mode: str = "date",
 ) -> DataFrame:
     m = model(spark, data_dir)
-    ev = B.evaluable_cycles(m.enriched(), m.attributed, [as_of], dataset_end, mode)
+    ev = B.evaluable_cycles(m.usage([as_of], mode, shared=False), [as_of], dataset_end, mode)
     return ev.select(*B.EVALUABLE_COLUMNS)
 
 
@@ -135,7 +135,7 @@ def evaluable_cycles(
 
 
 def _training(m: BreakageModel, as_of, mode: str) -> DataFrame:
-    return _training_cycles(m.enriched(), [as_of], mode)
+    return _training_cycles(m.usage(shared=False), [as_of], mode)
 
 
 def global_rate(
@@ -165,11 +165,11 @@ def cohort_rates(
 
 
 def breakage_actual_of(m: BreakageModel, snapshots) -> DataFrame:
-    return K.breakage_actual(m.enriched(), snapshots)
+    return K.breakage_actual(m.usage(snapshots, "date"), snapshots)
 
 
 def breakage_estimated_of(m: BreakageModel, snapshots) -> DataFrame:
-    return K.breakage_estimated(m.enriched(), m.attributed, snapshots)
+    return K.breakage_estimated(m.usage(snapshots, "date"), snapshots)
 
 
 def breakage_mart_of(m: BreakageModel, snapshots) -> DataFrame:
@@ -216,8 +216,8 @@ def backtest_rows(m: BreakageModel, snapshots, dataset_end, mode: str):
 
 
 def _lookup(m: BreakageModel, snapshots, dataset_end, mode: str):
-    enriched = m.enriched()
-    ev = B.evaluable_cycles(enriched, m.attributed, snapshots, dataset_end, mode)
+    enriched = m.usage(snapshots, mode)
+    ev = B.evaluable_cycles(enriched, snapshots, dataset_end, mode)
     return ev, B.rate_lookup(ev, B.rates_for(enriched, snapshots, mode), mode)
 
 
@@ -281,10 +281,10 @@ def cycle_stats(
 ) -> DataFrame:
     """Sanity figures per snapshot: raw counts, cycles, training and evaluable sets."""
     m = model(spark, data_dir)
-    enriched = m.enriched()
+    enriched = m.usage(snapshots, mode)
     training = _training_cycles(enriched, snapshots, mode).where(~F.col("student_missing"))
     rates = _global_rates(training, snapshots, with_student_only=True)
-    ev = B.evaluable_cycles(enriched, m.attributed, snapshots, dataset_end, mode)
+    ev = B.evaluable_cycles(enriched, snapshots, dataset_end, mode)
     ev_counts = ev.groupBy("as_of_date").agg(F.count(F.lit(1)).alias("evaluable_cycle_count"))
     one = F.lit(1).alias("_one")
     totals = (
@@ -292,7 +292,7 @@ def cycle_stats(
         .join(m.raw_payments.agg(F.count(F.lit(1)).alias("payment_rows"), one), on="_one")
         .join(m.raw_lessons.agg(F.count(F.lit(1)).alias("lesson_rows"), one), on="_one")
         .join(
-            m.usage().agg(
+            enriched.agg(
                 F.count(F.lit(1)).alias("cycle_count"),
                 F.count_if(F.col("lesson_count") > 0).alias("cycles_with_bookings"),
                 one,
@@ -373,7 +373,7 @@ def global_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production rate as computed on every day of the data (date mode)."""
     m = model(spark, data_dir)
     training_all = (
-        m.enriched()
+        m.usage(shared=False)
         .where((F.col("hours_purchased") > 0) & F.col("cycle_end_ts").isNotNull())
         .withColumn(
             "pct_unbooked",
@@ -473,7 +473,7 @@ def empty_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overbooked_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.overbooked_cycles(model(spark, data_dir).usage())
+    return P.overbooked_cycles(model(spark, data_dir).usage(shared=False))
 
 
 def cycle_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,7 +520,7 @@ def student_breakage_summary(
     spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
     m = model(spark, data_dir)
-    return P.student_breakage_summary(m.usage(), breakage_mart_of(m, [as_of]))
+    return P.student_breakage_summary(m.usage([as_of]), breakage_mart_of(m, [as_of]))
 
 
 # --- payment exports ---------------------------------------------------------------
@@ -608,7 +608,7 @@ def late_restatements(
 
 
 def _with_student_rates(m: BreakageModel, as_of):
-    training = _training_cycles(m.enriched(), [as_of], "date").where(~F.col("student_missing"))
+    training = _training_cycles(m.usage([as_of]), [as_of], "date").where(~F.col("student_missing"))
     glob = _global_rates(training, [as_of], with_student_only=True)
     return training, glob
 
@@ -639,7 +639,7 @@ def student_level_estimate(
 
 def pace_model_of(m: BreakageModel, open_rows: DataFrame, snapshots, mode: str) -> DataFrame:
     """Pace-model estimates for open rows keyed by ``as_of_date``, trained per snapshot."""
-    training = M.pace_training(m.usage(), m.attributed, m.students, snapshots, mode)
+    training = M.pace_training(m.usage(snapshots, mode), m.attributed, m.students, snapshots, mode)
     return M.pace_predict(open_rows, M.pace_cells(training))
 
 

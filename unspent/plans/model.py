@@ -1,38 +1,48 @@
-"""The shared lazy plan: raw tables -> current rows -> cycles -> usage.
-
-``BreakageModel`` builds each intermediate once per instance, so the jobs in
-``unspent.plans.jobs`` compose one Catalyst plan from the same nodes.  Nothing
-is computed until an action runs.
+"""The shared plan: raw tables -> current rows -> cycles -> usage.
+
+``BreakageModel`` builds each intermediate once per instance.  The cycle
+table and the usage table feed several branches of most jobs (actual rows,
+training rates, open rows, backtest lookups); Catalyst would re-plan such a
+shared subtree in every branch with different pruning, so both are
+materialized once per instance with ``checkpoint`` (lineage cut, stored in the
+cluster's checkpoint folder) and every branch scans the stored rows.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from unspent.functions.columns import check_mode, unique_dates
 from unspent.operators import cycles as C
 from unspent.operators import staging as S
 from unspent.operators.rates import with_students
 from unspent.sources.tables import RawTables
 
 
-class BreakageModel:
-    """Intermediates of the breakage model over one set of raw tables.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several readers.
 
-    ``payments`` and ``lessons`` may be replaced (e.g. by rows loaded up to a
-    watermark) before any property is read.
+    Uses a reliable checkpoint when the session names a checkpoint folder;
+    otherwise keeps the rows on executors (memory, then disk), which Spark
+    recomputes from lineage if an executor is lost.
     """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+class BreakageModel:
+    """Intermediates of the breakage model over one set of raw tables."""
 
-    def __init__(
-        self,
-        students: DataFrame,
-        payments: DataFrame,
-        lessons: DataFrame,
-    ):
+    def __init__(self, students: DataFrame, payments: DataFrame, lessons: DataFrame):
         self.raw_students = students
         self.raw_payments = payments
         self.raw_lessons = lessons
+        self._usage: dict = {}
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "BreakageModel":
@@ -57,9 +67,10 @@ class BreakageModel:
 
     @cached_property
     def cycles_with_next(self) -> DataFrame:
-        return C.payment_cycles_with_next(self.current_payments)
+        """Cycles plus next_payment_id, materialized: attribution and usage both read it."""
+        return materialize(C.payment_cycles_with_next(self.current_payments))
 
-    @cached_property
+    @property
     def cycles(self) -> DataFrame:
         return self.cycles_with_next.select(*C.CYCLE_COLUMNS)
 
@@ -67,10 +78,23 @@ class BreakageModel:
     def attributed(self) -> DataFrame:
         return C.attribute_lessons(self.cycles, self.current_lessons)
 
-    def usage(self, as_of=None, mode: str = "date") -> DataFrame:
-        """Cycles with whole-cycle bookings (and bookings to date at ``as_of``)."""
-        return C.cycle_usage(self.cycles, self.attributed, as_of, mode)
-
-    def enriched(self, as_of=None, mode: str = "date") -> DataFrame:
-        """``usage`` plus the student's attributes and ``student_missing``."""
-        return with_students(self.usage(as_of, mode), self.students)
+    def usage(self, snapshots=(), mode: str = "date", shared: bool = True) -> DataFrame:
+        """Cycles with bookings (whole cycle, and to date at each snapshot) and
+        the student's attributes with ``student_missing``.
+
+        ``shared`` materializes the table for jobs that read it in several
+        branches; a job that reads it once passes False.
+        """
+        key = (tuple(unique_dates(snapshots)), check_mode(mode))
+        if key in self._usage:
+            return self._usage[key]
+        usage = with_students(
+            C.cycle_usage(self.cycles, self.attributed, snapshots, mode), self.students
+        )
+        if shared:
+            usage = materialize(usage)
+            self._usage[key] = usage
+        return usage
+
+    def enriched(self, snapshots=(), mode: str = "date") -> DataFrame:
+        return self.usage(snapshots, mode)

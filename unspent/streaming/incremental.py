@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unspent.functions.columns import DEFAULT_AS_OF, as_date, date_lit
+from unspent.functions.columns import DEFAULT_AS_OF, as_date
 from unspent.operators import breakage as K
 from unspent.operators import cycles as C
 from unspent.operators.rates import with_students
@@ -115,7 +115,7 @@ class IncrementalBreakage:
                 else self.spark.createDataFrame([], LESSONS_SCHEMA)
             )
             cyc = C.payment_cycles(pay)
-            fresh = C.cycle_usage(cyc, C.attribute_lessons(cyc, les), self._as_of, "date")
+            fresh = C.cycle_usage(cyc, C.attribute_lessons(cyc, les), [self._as_of], "date")
             usage = (
                 fresh
                 if prev["usage"] is None
@@ -137,15 +137,10 @@ class IncrementalBreakage:
         students = self.table("students")
         if students is None:
             students = self.spark.createDataFrame([], STUDENTS_SCHEMA)
-        dim = student_dimension(students)
-        enriched = with_students(usage, dim)
-        actual = K.breakage_actual(enriched, [self._as_of])
-        open_rows = enriched.where(
-            F.col("cycle_end_ts").isNotNull()
-            & (F.to_date("cycle_end_ts") > date_lit(self._as_of))
-            & ~F.col("student_missing")
-        ).withColumn("as_of_date", date_lit(self._as_of))
-        estimated = K.estimate_open(open_rows, K.production_rates(enriched, [self._as_of]))
+        enriched = with_students(usage, student_dimension(students))
+        snapshots = [self._as_of]
+        actual = K.breakage_actual(enriched, snapshots)
+        estimated = K.breakage_estimated(enriched, snapshots)
         return K.breakage_mart(actual, estimated)
 
 
