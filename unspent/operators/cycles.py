@@ -148,24 +148,29 @@ def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame) -> DataFram
     open_cycle = F.when(
         F.col("_kind") == 0, F.struct("payment_id", F.col("_ts").alias("cycle_start_ts"), "cycle_end_ts")
     )
-    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    merged = (
-        starts.unionByName(books)
-        .withColumn("_cur", F.last(open_cycle, ignorenulls=True).over(in_day))
-        .withColumn("_day_last", F.last(open_cycle, ignorenulls=True).over(whole_day))
+    merged = starts.unionByName(books).withColumn(
+        "_cur", F.last(open_cycle, ignorenulls=True).over(in_day)
     )
     tagged = merged.where(F.col("_kind") == 1)
 
-    # The last cycle opened on any earlier day, for each (student, lesson day):
-    # one row per day with a cycle start (its last start) and one per lesson
-    # day still without a cycle, ordered per student by day.
-    day_last = merged.where(
-        (F.col("_kind") == 0) & (F.col("payment_id") == F.col("_day_last.payment_id"))
+    # The last cycle opened on any earlier day, for each (student, lesson day),
+    # from two small inputs that never pass through the lesson window: the
+    # last cycle start of each (student, day) and the distinct lesson days.
+    latest_first = Window.partitionBy("student_id", "_day").orderBy(
+        F.col("_ts").desc(), F.col("payment_id").desc()
     )
-    lesson_days = tagged.where(F.col("_cur").isNull()).select("student_id", "_day").distinct()
-    days = day_last.select(
-        "student_id", "_day", F.lit(1).alias("_k"), F.col("_day_last").alias("_c")
-    ).unionByName(
+    day_last = (
+        starts.withColumn("_r", F.row_number().over(latest_first))
+        .where(F.col("_r") == 1)
+        .select(
+            "student_id",
+            "_day",
+            F.lit(1).alias("_k"),
+            F.struct("payment_id", F.col("_ts").alias("cycle_start_ts"), "cycle_end_ts").alias("_c"),
+        )
+    )
+    lesson_days = books.select("student_id", "_day").distinct()
+    days = day_last.unionByName(
         lesson_days.select(
             "student_id",
             "_day",
