@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tests.oracle_compare import assert_same
-from unspent.operators import breakage, cycles, staging
+from unspent.operators import backtest, breakage, checks, cycles, profiles, staging
 from unspent.plans import jobs
 
 CASES = {
@@ -25,6 +25,25 @@ CASES = {
     "breakage_estimated": (jobs.breakage_estimated, breakage.BREAKAGE_ESTIMATED_SQL),
     "breakage_mart": (jobs.breakage_mart, breakage.BREAKAGE_MART_SQL),
     "global_rate": (jobs.global_rate, breakage.GLOBAL_RATE_SQL),
+    "check_unique": (jobs.check_unique, checks.CHECK_UNIQUE_SQL),
+    "check_not_null": (jobs.check_not_null, checks.CHECK_NOT_NULL_SQL),
+    "check_accepted_values": (jobs.check_accepted_values, checks.CHECK_ACCEPTED_VALUES_SQL),
+    "check_coverage": (jobs.check_coverage, checks.CHECK_COVERAGE_SQL),
+    "check_off_cycle": (jobs.check_off_cycle, checks.CHECK_OFF_CYCLE_SQL),
+    "check_orphans": (jobs.check_orphans, checks.CHECK_ORPHANS_SQL),
+    "unattributed_lessons": (jobs.unattributed_lessons, checks.UNATTRIBUTED_LESSONS_SQL),
+    "empty_cycles": (jobs.empty_cycles, profiles.EMPTY_CYCLES_SQL),
+    "overbooked_cycles": (jobs.overbooked_cycles, profiles.OVERBOOKED_CYCLES_SQL),
+    "cycle_length_profile": (jobs.cycle_length_profile, profiles.CYCLE_LENGTH_PROFILE_SQL),
+    "active_students_by_month": (jobs.active_students_by_month, profiles.ACTIVE_STUDENTS_BY_MONTH_SQL),
+    "lateness_profile": (jobs.lateness_profile, profiles.LATENESS_PROFILE_SQL),
+    "breakage_rate_trend": (jobs.breakage_rate_trend, profiles.BREAKAGE_RATE_TREND_SQL),
+    "utilization_distribution": (jobs.utilization_distribution, profiles.UTILIZATION_DISTRIBUTION_SQL),
+    "open_balance_by_month": (jobs.open_balance_by_month, profiles.OPEN_BALANCE_BY_MONTH_SQL),
+    "breakage_by_cycle_end_month": (jobs.breakage_by_cycle_end_month, profiles.BREAKAGE_BY_CYCLE_END_MONTH_SQL),
+    "student_breakage_summary": (jobs.student_breakage_summary, profiles.STUDENT_BREAKAGE_SUMMARY_SQL),
+    "revenue_rollup": (jobs.revenue_rollup, profiles.REVENUE_ROLLUP_SQL),
+    "backtest_scorecard": (jobs.backtest_scorecard, backtest.BACKTEST_SCORECARD_SQL),
 }
 
 

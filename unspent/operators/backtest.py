@@ -32,7 +32,7 @@ from unspent.functions.columns import (
     within_cutoff,
 )
 from unspent.operators.breakage import rate_estimate
-from unspent.operators.cycles import booked_to_date
+from unspent.operators.cycles import CYCLE_MODEL_SQL_CTE, booked_to_date
 from unspent.operators.rates import (
     COHORT_KEYS,
     cohort_rates,
@@ -326,3 +326,68 @@ def calibrate_scale(
         F.sum(est).alias("total_estimated_usd"),
         pooled_wape(F.sum(F.abs(est - F.col("actual_usd"))), F.sum("actual_usd")).alias("wape"),
     )
+
+
+# Independent DuckDB statement of the date-mode scorecard at 2026-02-15 with
+# data to 2026-04-17.
+BACKTEST_SCORECARD_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE},
+training AS (
+    SELECT s.country_code, s.persona, s.acquisition_channel,
+           greatest(0, u.hours_purchased - u.hours_booked_in_cycle) / u.hours_purchased AS pct
+    FROM usage u JOIN student_dimension s USING (student_id)
+    WHERE CAST(u.cycle_end_ts AS DATE) <= DATE '2026-02-15' AND u.hours_purchased > 0
+),
+global_rate AS (SELECT avg(pct) AS r FROM training),
+cohort_rate AS (
+    SELECT country_code, persona, acquisition_channel, avg(pct) AS r FROM training GROUP BY ALL
+),
+country_rate AS (SELECT country_code, avg(pct) AS r FROM training GROUP BY ALL),
+booked AS (
+    SELECT payment_id, sum(hours_booked) AS b FROM lesson_cycle_attribution
+    WHERE CAST(booking_ts AS DATE) <= DATE '2026-02-15' GROUP BY payment_id
+),
+evaluable AS (
+    SELECT u.payment_id, u.hours_purchased, u.price_per_hour_usd, COALESCE(b.b, 0) AS booked,
+           s.country_code, s.persona, s.acquisition_channel,
+           CAST(CASE WHEN u.hours_purchased IS NOT NULL
+                     THEN greatest(0, u.hours_purchased - u.hours_booked_in_cycle) END
+                * u.price_per_hour_usd AS DOUBLE) AS actual
+    FROM usage u JOIN student_dimension s USING (student_id) LEFT JOIN booked b USING (payment_id)
+    WHERE CAST(u.cycle_end_ts AS DATE) > DATE '2026-02-15'
+      AND CAST(u.cycle_end_ts AS DATE) <= DATE '2026-04-17'
+),
+rated AS (
+    SELECT e.*, k.cohort_strategy,
+           CASE k.cohort_strategy
+               WHEN 'hierarchy' THEN coalesce(c1.r, c2.r, g.r)
+               WHEN 'generic_only' THEN coalesce(c2.r, g.r)
+               ELSE g.r END AS rate
+    FROM evaluable e
+    CROSS JOIN global_rate g
+    CROSS JOIN (VALUES ('hierarchy'), ('generic_only'), ('global_only')) k(cohort_strategy)
+    LEFT JOIN cohort_rate c1
+      ON e.country_code = c1.country_code AND e.persona = c1.persona
+     AND e.acquisition_channel = c1.acquisition_channel
+    LEFT JOIN country_rate c2 ON e.country_code = c2.country_code
+),
+predicted AS (
+    SELECT cohort_strategy, actual,
+           CASE WHEN rate IS NULL THEN NULL
+                WHEN (CASE WHEN hours_purchased <> 0 THEN booked / hours_purchased END) > 1 - rate
+                THEN CAST(CASE WHEN hours_purchased IS NOT NULL
+                               THEN greatest(0, hours_purchased - booked) END AS DOUBLE)
+                     * CAST(price_per_hour_usd AS DOUBLE)
+                ELSE CAST(CASE WHEN hours_purchased IS NOT NULL
+                               THEN greatest(0, hours_purchased) END AS DOUBLE)
+                     * rate * CAST(price_per_hour_usd AS DOUBLE) END AS estimated
+    FROM rated
+)
+SELECT DATE '2026-02-15' AS backtest_as_of_date, cohort_strategy, count(*) AS payment_count,
+       round(sum(estimated), 2) AS total_estimated_usd, round(sum(actual), 2) AS total_actual_usd,
+       round(sum(estimated - actual), 2) AS total_error_usd,
+       round(avg(estimated - actual), 2) AS mean_error_usd,
+       round(avg(abs(estimated - actual)), 2) AS mae_usd,
+       round(sum(abs(estimated - actual)) / nullif(sum(actual), 0), 4) AS wape,
+       count(*) FILTER (WHERE estimated - actual > 0) AS overestimate_count,
+       count(*) FILTER (WHERE estimated - actual < 0) AS underestimate_count
+FROM predicted GROUP BY cohort_strategy"""

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.columns import CYCLE_HOURS
+from unspent.operators.breakage import BREAKAGE_SQL_CTE
+from unspent.operators.cycles import CYCLE_MODEL_SQL_CTE
+from unspent.operators.staging import CURRENT_ROWS_SQL_CTE
 
 MART = "mart_breakage_revenue"
 ACCEPTED_TYPES = ("actual", "predicted")
@@ -192,3 +195,84 @@ def unattributed_lessons(
     return rows.select(
         "lesson_id", "student_id", "booking_ts", "hours_booked", reason.alias("reason")
     )
+
+
+# Independent DuckDB statements of the checks at the default snapshot, over
+# the raw tables registered as views.
+CHECK_UNIQUE_SQL = f"""WITH {BREAKAGE_SQL_CTE}
+SELECT 'stg_students' AS table_name, 'student_id' AS column_name, student_id AS value,
+       count(*) AS occurrences
+FROM students WHERE student_id IS NOT NULL GROUP BY student_id HAVING count(*) > 1
+UNION ALL
+SELECT 'stg_payments', 'payment_id', payment_id, count(*)
+FROM payments WHERE payment_id IS NOT NULL GROUP BY payment_id HAVING count(*) > 1
+UNION ALL
+SELECT 'stg_lessons', 'lesson_id', lesson_id, count(*)
+FROM lessons WHERE lesson_id IS NOT NULL GROUP BY lesson_id HAVING count(*) > 1
+UNION ALL
+SELECT 'mart_breakage_revenue', 'payment_id', payment_id, count(*)
+FROM mart WHERE payment_id IS NOT NULL GROUP BY payment_id HAVING count(*) > 1"""
+
+CHECK_NOT_NULL_SQL = f"""WITH {BREAKAGE_SQL_CTE},
+counts AS (
+    SELECT 'stg_students' AS table_name, 'student_id' AS column_name,
+           count(*) FILTER (WHERE student_id IS NULL) AS null_rows FROM students
+    UNION ALL SELECT 'stg_payments', 'payment_id', count(*) FILTER (WHERE payment_id IS NULL) FROM payments
+    UNION ALL SELECT 'stg_payments', 'student_id', count(*) FILTER (WHERE student_id IS NULL) FROM payments
+    UNION ALL SELECT 'stg_lessons', 'lesson_id', count(*) FILTER (WHERE lesson_id IS NULL) FROM lessons
+    UNION ALL SELECT 'stg_lessons', 'student_id', count(*) FILTER (WHERE student_id IS NULL) FROM lessons
+    UNION ALL SELECT 'mart_breakage_revenue', 'payment_id', count(*) FILTER (WHERE payment_id IS NULL) FROM mart
+    UNION ALL SELECT 'mart_breakage_revenue', 'type', count(*) FILTER (WHERE type IS NULL) FROM mart
+)
+SELECT table_name, column_name, null_rows, null_rows = 0 AS passed FROM counts"""
+
+CHECK_ACCEPTED_VALUES_SQL = f"""WITH {BREAKAGE_SQL_CTE}
+SELECT type AS value, count(*) AS occurrences FROM mart
+WHERE type IS NOT NULL AND type NOT IN ('actual', 'predicted') GROUP BY type"""
+
+CHECK_COVERAGE_SQL = f"""WITH {BREAKAGE_SQL_CTE}
+SELECT p.payment_id, p.student_id, CAST(timezone('UTC', p.payment_ts) AS DATE) AS payment_date
+FROM payments p
+WHERE p.payment_id IS NULL
+   OR p.payment_id NOT IN (SELECT payment_id FROM mart WHERE payment_id IS NOT NULL)"""
+
+CHECK_OFF_CYCLE_SQL = f"""WITH {CURRENT_ROWS_SQL_CTE},
+pairs AS (
+    SELECT student_id, payment_id, payment_ts,
+           lead(payment_id) OVER w AS next_payment_id, lead(payment_ts) OVER w AS next_payment_ts
+    FROM current_payments
+    WHERE student_id IS NOT NULL AND payment_ts IS NOT NULL
+    WINDOW w AS (PARTITION BY student_id ORDER BY payment_ts, payment_id)
+)
+SELECT student_id, payment_id, next_payment_id, payment_ts, next_payment_ts,
+       (epoch_us(next_payment_ts) - epoch_us(payment_ts)) / 1e6 / 86400 AS gap_days
+FROM pairs
+WHERE next_payment_id IS NOT NULL
+  AND epoch_us(next_payment_ts) - epoch_us(payment_ts) <> CAST(2419200000000 AS BIGINT)"""
+
+CHECK_ORPHANS_SQL = f"""WITH {CURRENT_ROWS_SQL_CTE},
+known AS (SELECT DISTINCT student_id FROM students WHERE student_id IS NOT NULL)
+SELECT 'payments' AS table_name, payment_id AS row_id, student_id,
+       CASE WHEN student_id IS NULL THEN 'null_student' ELSE 'unknown_student' END AS reason
+FROM current_payments
+WHERE student_id IS NULL OR student_id NOT IN (SELECT student_id FROM known)
+UNION ALL
+SELECT 'lessons', lesson_id, student_id,
+       CASE WHEN student_id IS NULL THEN 'null_student' ELSE 'unknown_student' END
+FROM current_lessons
+WHERE student_id IS NULL OR student_id NOT IN (SELECT student_id FROM known)"""
+
+UNATTRIBUTED_LESSONS_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE},
+first_start AS (
+    SELECT student_id, min(cycle_start_ts) AS first_ts FROM payment_cycles
+    WHERE student_id IS NOT NULL AND cycle_start_ts IS NOT NULL GROUP BY student_id
+)
+SELECT l.lesson_id, l.student_id, l.booking_ts, l.hours_booked,
+       CASE WHEN l.student_id IS NULL THEN 'no_student'
+            WHEN l.booking_ts IS NULL THEN 'no_time'
+            WHEN f.first_ts IS NULL THEN 'no_payment'
+            WHEN l.booking_ts < f.first_ts THEN 'before_first_cycle'
+            ELSE 'after_last_cycle' END AS reason
+FROM current_lessons l
+LEFT JOIN first_start f USING (student_id)
+WHERE l.lesson_id NOT IN (SELECT lesson_id FROM lesson_cycle_attribution)"""

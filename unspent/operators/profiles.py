@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unspent.functions.columns import floor0, month_start, safe_ratio
+from unspent.operators.breakage import BREAKAGE_SQL_CTE
+from unspent.operators.cycles import CYCLE_MODEL_SQL_CTE
+from unspent.operators.staging import CURRENT_ROWS_SQL_CTE
 
 # Relative accuracy requested from approximate sketches.  For distinct
 # counts, 0.01 standard error keeps every count well inside 5%.
@@ -374,3 +377,106 @@ def global_rate_history(training_all: DataFrame, first_day: Column, last_day: Co
         ).alias("avg_pct_unbooked"),
     )
 
+
+
+# Independent DuckDB statements of the reports at the default snapshot.
+_PAIRS_SQL = """,
+ordered AS (
+    SELECT payment_id, lead(payment_id) OVER (
+               PARTITION BY student_id ORDER BY payment_ts ASC NULLS FIRST, payment_id
+           ) AS next_payment_id
+    FROM current_payments
+)"""
+
+EMPTY_CYCLES_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}{_PAIRS_SQL}
+SELECT c.payment_id, c.student_id, c.payment_ts, c.hours_purchased, o.next_payment_id
+FROM payment_cycles c JOIN ordered o USING (payment_id)
+WHERE c.cycle_start_ts IS NOT NULL AND c.cycle_end_ts = c.cycle_start_ts"""
+
+OVERBOOKED_CYCLES_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}
+SELECT payment_id, student_id, hours_purchased, hours_booked_in_cycle,
+       hours_booked_in_cycle - hours_purchased AS overbooked_hours
+FROM usage
+WHERE hours_purchased IS NOT NULL AND hours_booked_in_cycle > hours_purchased"""
+
+CYCLE_LENGTH_PROFILE_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}{_PAIRS_SQL}
+SELECT (epoch_us(c.cycle_end_ts) - epoch_us(c.cycle_start_ts)) // CAST(86400000000 AS BIGINT) AS length_days,
+       count(*) AS cycle_count, count(*) FILTER (WHERE o.next_payment_id IS NULL) AS fallback_count
+FROM payment_cycles c JOIN ordered o USING (payment_id)
+WHERE c.cycle_start_ts IS NOT NULL AND c.cycle_end_ts IS NOT NULL
+GROUP BY 1"""
+
+ACTIVE_STUDENTS_BY_MONTH_SQL = f"""WITH {CURRENT_ROWS_SQL_CTE},
+events AS (
+    SELECT student_id, date_trunc('month', payment_ts)::DATE AS month, 1 AS pay, 0 AS book
+    FROM current_payments WHERE student_id IS NOT NULL AND payment_ts IS NOT NULL
+    UNION ALL
+    SELECT student_id, date_trunc('month', booking_ts)::DATE, 0, 1
+    FROM current_lessons WHERE student_id IS NOT NULL AND booking_ts IS NOT NULL
+)
+SELECT month,
+       count(DISTINCT student_id) FILTER (WHERE pay = 1) AS paying_students,
+       count(DISTINCT student_id) FILTER (WHERE book = 1) AS booking_students,
+       count(DISTINCT student_id) AS active_students
+FROM events GROUP BY month"""
+
+LATENESS_PROFILE_SQL = """WITH late AS (
+    SELECT 'payments' AS table_name, epoch_us(loaded_at) - epoch_us(payment_ts) AS us FROM payments
+    UNION ALL
+    SELECT 'lessons', epoch_us(loaded_at) - epoch_us(booking_ts) FROM lessons
+)
+SELECT table_name,
+       CASE WHEN us IS NULL THEN 'unknown'
+            WHEN us < 0 THEN 'negative'
+            WHEN us < 3600e6 THEN 'under_1h'
+            WHEN us < 86400e6 THEN '1h_to_1d'
+            WHEN us < 7 * 86400e6 THEN '1d_to_7d'
+            WHEN us < 30 * 86400e6 THEN '7d_to_30d'
+            ELSE '30d_plus' END AS bucket,
+       count(*) AS row_count, max(us) / 3600e6 AS max_lateness_hours
+FROM late GROUP BY ALL"""
+
+_TRAINING_SQL = """,
+training AS (
+    SELECT *, greatest(0, hours_purchased - hours_booked_in_cycle) AS unbooked,
+           greatest(0, hours_purchased - hours_booked_in_cycle) / hours_purchased AS pct
+    FROM usage
+    WHERE CAST(cycle_end_ts AS DATE) <= DATE '2026-04-17' AND hours_purchased > 0
+)"""
+
+BREAKAGE_RATE_TREND_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}{_TRAINING_SQL}
+SELECT date_trunc('month', payment_date)::DATE AS payment_month, count(*) AS cycle_count,
+       avg(pct) AS mean_pct_unbooked,
+       sum(unbooked) / sum(hours_purchased) AS pooled_pct_unbooked
+FROM training GROUP BY 1"""
+
+UTILIZATION_DISTRIBUTION_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}{_TRAINING_SQL}
+SELECT least(CAST(hours_booked_in_cycle * 100 AS BIGINT) // (hours_purchased * 10), 20) / 10.0
+           AS band_start,
+       count(*) AS cycle_count, CAST(sum(unbooked * price_per_hour_usd) AS DOUBLE) AS breakage_usd
+FROM training GROUP BY 1"""
+
+OPEN_BALANCE_BY_MONTH_SQL = f"""WITH {BREAKAGE_SQL_CTE}
+SELECT date_trunc('month', payment_date)::DATE AS payment_month, count(*) AS open_cycles,
+       CAST(sum(hours_remaining * price_per_hour_usd) AS DOUBLE) AS remaining_usd,
+       sum(estimated_unbooked_hours * price) AS estimated_breakage_usd
+FROM estimated GROUP BY 1"""
+
+BREAKAGE_BY_CYCLE_END_MONTH_SQL = f"""WITH {BREAKAGE_SQL_CTE}
+SELECT date_trunc('month', cycle_end_date)::DATE AS end_month, count(*) AS cycle_count,
+       sum(breakage_usd) AS breakage_usd, sum(hours_unbooked) AS hours_unbooked
+FROM actual GROUP BY 1"""
+
+STUDENT_BREAKAGE_SUMMARY_SQL = f"""WITH {BREAKAGE_SQL_CTE}
+SELECT u.student_id, count(*) AS payment_count, sum(u.hours_purchased) AS hours_purchased,
+       sum(u.hours_booked_in_cycle) AS hours_booked,
+       coalesce(sum(m.revenue) FILTER (WHERE m.type = 'actual'), 0) AS actual_breakage_usd,
+       coalesce(sum(m.revenue) FILTER (WHERE m.type = 'predicted'), 0) AS predicted_breakage_usd,
+       min(u.payment_ts) AS first_payment_ts, max(u.payment_ts) AS last_payment_ts
+FROM usage u LEFT JOIN mart m USING (payment_id)
+WHERE u.student_id IS NOT NULL
+GROUP BY u.student_id"""
+
+REVENUE_ROLLUP_SQL = f"""WITH {BREAKAGE_SQL_CTE}
+SELECT payment_month AS period_start, type, count(*) AS payment_count, sum(revenue) AS revenue
+FROM mart GROUP BY 1, 2"""
