@@ -68,35 +68,61 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` (one Parquet file or folder) under ``data_dir``."""
+def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read raw table ``name`` (``<name>.parquet`` or ``<name>.csv``, file or folder)."""
+    if fmt == "csv":
+        return read_raw_csv(spark, os.path.join(data_dir, f"{name}.csv"), name)
     path = os.path.join(data_dir, f"{name}.parquet")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a headered CSV extract of raw table ``name`` with its declared schema.
+
+    The header is checked against the schema's column names (a reordered or
+    renamed column fails instead of being bound by position), and a value that
+    does not parse fails the read.
+    """
+    return (
+        spark.read.schema(SCHEMAS[name])
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("mode", "FAILFAST")
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSS]")
+        .csv(path)
+    )
+
+
 class RawTables:
-    """The three modelling inputs of one folder, read lazily with declared schemas."""
+    """The raw tables of one folder, read lazily with declared schemas.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``fmt`` is "parquet" (default) or "csv" for headered CSV extracts.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
         use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
+        self.fmt = fmt
+
+    def _read(self, name: str) -> DataFrame:
+        return read_raw(self.spark, self.data_dir, name, self.fmt)
 
     @property
     def students(self) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, "students")
+        return self._read("students")
 
     @property
     def payments(self) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, "payments")
+        return self._read("payments")
 
     @property
     def lessons(self) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, "lessons")
+        return self._read("lessons")
 
     @property
     def payment_csv_lines(self) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, "payment_csv_lines")
+        return self._read("payment_csv_lines")
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
