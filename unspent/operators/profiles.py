@@ -45,20 +45,16 @@ def raw_profile(tables: dict[str, DataFrame]) -> DataFrame:
                 F.count_distinct("v").alias("distinct_count"),
             )
         )
-        whole = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows")).select(
-            F.lit(name).alias("table_name"), "_distinct_rows"
-        )
-        # ``whole`` is one row per table.
+        # Distinct whole rows: one value per table, as a scalar subquery.
+        distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
         frames.append(
-            per_column.withColumn("table_name", F.lit(name))
-            .join(F.broadcast(whole), on="table_name", how="inner")
-            .select(
-                "table_name",
+            per_column.select(
+                F.lit(name).alias("table_name"),
                 "column_name",
                 "row_count",
                 "null_count",
                 "distinct_count",
-                (F.col("row_count") - F.col("_distinct_rows")).alias("repeated_rows"),
+                (F.col("row_count") - distinct_rows).alias("repeated_rows"),
             )
         )
     return reduce(DataFrame.unionByName, frames)
@@ -247,7 +243,7 @@ def pace_curve(training: DataFrame, attributed: DataFrame, days: int = PACE_DAYS
         (F.unix_micros("cycle_end_ts") - F.unix_micros("cycle_start_ts"))
         >= F.lit(days * 86400 * 1_000_000)
     ).select("payment_id", "hours_purchased", "cycle_start_ts")
-    n = long_enough.agg(F.count(F.lit(1)).alias("cycle_count")).withColumn("_one", F.lit(1))
+    n = long_enough.agg(F.count(F.lit(1))).scalar()
     k = (
         F.floor(
             (F.unix_micros("booking_ts") - F.unix_micros("cycle_start_ts"))
@@ -271,8 +267,9 @@ def pace_curve(training: DataFrame, attributed: DataFrame, days: int = PACE_DAYS
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     curve = grid.join(contrib, on="day", how="left").withColumn(
         "_cum", F.sum(F.coalesce("_share", F.lit(0.0))).over(running)
-    ).withColumn("_one", F.lit(1))
-    return curve.join(F.broadcast(n), on="_one", how="inner").select(
+    )
+    # The cycle count is one value: a scalar subquery.
+    return curve.select("day", n.alias("cycle_count"), "_cum").select(
         "day",
         "cycle_count",
         F.try_divide(F.col("_cum"), F.col("cycle_count").cast("double")).alias(

@@ -286,41 +286,21 @@ def cycle_stats(
     rates = _global_rates(training, snapshots, with_student_only=True)
     ev = B.evaluable_cycles(enriched, snapshots, dataset_end, mode)
     ev_counts = ev.groupBy("as_of_date").agg(F.count(F.lit(1)).alias("evaluable_cycle_count"))
-    one = F.lit(1).alias("_one")
-    totals = (
-        m.raw_students.agg(F.count(F.lit(1)).alias("student_rows"), one)
-        .join(m.raw_payments.agg(F.count(F.lit(1)).alias("payment_rows"), one), on="_one")
-        .join(m.raw_lessons.agg(F.count(F.lit(1)).alias("lesson_rows"), one), on="_one")
-        .join(
-            enriched.agg(
-                F.count(F.lit(1)).alias("cycle_count"),
-                F.count_if(F.col("lesson_count") > 0).alias("cycles_with_bookings"),
-                one,
-            ),
-            on="_one",
-        )
-    )
-    # ``totals`` is one row and ``rates`` one row per snapshot.
-    per_snapshot = rates.select(
+    # Whole-table counts enter as scalar subqueries: one value each, no join.
+    def total(df: DataFrame, agg) -> "F.Column":
+        return df.agg(agg).scalar()
+
+    count = F.count(F.lit(1))
+    return rates.join(ev_counts, on="as_of_date", how="left").select(
         "as_of_date",
+        total(m.raw_students, count).alias("student_rows"),
+        total(m.raw_payments, count).alias("payment_rows"),
+        total(m.raw_lessons, count).alias("lesson_rows"),
+        total(enriched, count).alias("cycle_count"),
+        total(enriched, F.count_if(F.col("lesson_count") > 0)).alias("cycles_with_bookings"),
         F.col("cycle_count").alias("training_cycle_count"),
         F.col("avg_pct_unbooked").alias("global_rate"),
-        F.lit(1).alias("_one"),
-    )
-    return (
-        per_snapshot.join(F.broadcast(totals), on="_one")
-        .join(ev_counts, on="as_of_date", how="left")
-        .select(
-            "as_of_date",
-            "student_rows",
-            "payment_rows",
-            "lesson_rows",
-            "cycle_count",
-            "cycles_with_bookings",
-            "training_cycle_count",
-            "global_rate",
-            F.coalesce("evaluable_cycle_count", F.lit(0)).cast("long").alias("evaluable_cycle_count"),
-        )
+        F.coalesce("evaluable_cycle_count", F.lit(0)).cast("long").alias("evaluable_cycle_count"),
     )
 
 
