@@ -3,9 +3,11 @@
 ``BreakageModel`` builds each intermediate once per instance.  The cycle
 table and the usage table feed several branches of most jobs (actual rows,
 training rates, open rows, backtest lookups); Catalyst would re-plan such a
-shared subtree in every branch with different pruning, so both are
-materialized once per instance with ``checkpoint`` (lineage cut, stored in the
-cluster's checkpoint folder) and every branch scans the stored rows.
+shared subtree in every branch with different pruning, so both are persisted
+(memory, then local disk) and every branch reads the stored rows.  Spark's
+cache manager matches persisted plans, so later jobs of the same session over
+the same tables reuse them too; ``release`` drops them.  Lost blocks are
+recomputed from lineage, which is short here (raw tables -> cycles -> usage).
 """
 
 from __future__ import annotations
@@ -23,15 +25,7 @@ from unspent.sources.tables import RawTables
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several readers.
-
-    Uses a reliable checkpoint when the session names a checkpoint folder;
-    otherwise keeps the rows on executors (memory, then disk), which Spark
-    recomputes from lineage if an executor is lost.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
+    """Compute ``df`` once for several readers: rows kept on executors, memory then disk."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -98,3 +92,11 @@ class BreakageModel:
 
     def enriched(self, snapshots=(), mode: str = "date") -> DataFrame:
         return self.usage(snapshots, mode)
+
+    def release(self) -> None:
+        """Drop the persisted intermediates of this model."""
+        for df in self._usage.values():
+            df.unpersist()
+        self._usage.clear()
+        if "cycles_with_next" in self.__dict__:
+            self.__dict__.pop("cycles_with_next").unpersist()
