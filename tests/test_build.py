@@ -40,3 +40,27 @@ def test_history_replaces_only_recomputed_snapshots(spark, tmp_path):
     build.write_estimate_history(spark, d, "hist", [D(2026, 4, 17)])
     after = {r.as_of_date: r["count"] for r in spark.table(name).groupBy("as_of_date").count().collect()}
     assert after == {r.as_of_date: r["count"] for r in before}
+
+
+def test_rebuild_replaces_instead_of_appending(spark, tmp_path):
+    d = write_tables(spark, str(tmp_path / "raw"))
+    build.build_mart(spark, d, database="built_twice")
+    build.build_mart(spark, d, database="built_twice")
+    assert spark.table("built_twice.mart_breakage_revenue").count() == 11
+    assert spark.table("built_twice.stg_payments").count() == 11
+
+
+def test_backtest_and_export_tables(spark, sf001):
+    names = build.write_backtest(spark, sf001, database="bt", snapshots=[D(2026, 2, 15)])
+    preds = spark.table(names["predictions"])
+    pooled = spark.table(names["pooled"]).collect()
+    assert preds.count() > 0
+    assert sum(r.payment_count for r in pooled) == preds.count()
+    out = build.load_payment_exports(spark, sf001, database="ex")
+    lines = spark.read.parquet(f"{sf001}/payment_csv_lines.parquet")
+    good, bad = spark.table(out["payments"]).count(), spark.table(out["quarantine"]).count()
+    assert 0 < good + bad <= lines.count()
+    merged = spark.table(build.write_merged_payments(spark, sf001, database="ex"))
+    assert merged.groupBy("payment_id").count().where("count > 1").count() == 0
+    quarantine = spark.table(build.write_payment_quarantine(spark, sf001, database="ex"))
+    assert quarantine.where("size(reasons) = 0").count() == 0

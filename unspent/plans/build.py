@@ -210,3 +210,23 @@ def load_payment_exports(spark: SparkSession, data_dir: str, database: str = "br
         }
     finally:
         classified.unpersist()
+
+
+def write_merged_payments(spark: SparkSession, data_dir: str, database: str = "breakage") -> str:
+    """Rebuild the merged payments table (main source wins, then the latest export line)."""
+    return write_table(
+        jobs.merge_payment_sources(spark, data_dir),
+        database,
+        "merged_payments",
+        "Current payments merged with export payments, one row per payment_id.",
+    )
+
+
+def write_payment_quarantine(spark: SparkSession, data_dir: str, database: str = "breakage") -> str:
+    """Rebuild the table of current payments set aside, with every reason."""
+    return write_table(
+        jobs.payment_quarantine(spark, data_dir),
+        database,
+        "payment_quarantine",
+        "Current payments that would give NULL or misleading breakage, with reasons.",
+    )
