@@ -44,6 +44,9 @@ CASES = {
     "student_breakage_summary": (jobs.student_breakage_summary, profiles.STUDENT_BREAKAGE_SUMMARY_SQL),
     "revenue_rollup": (jobs.revenue_rollup, profiles.REVENUE_ROLLUP_SQL),
     "backtest_scorecard": (jobs.backtest_scorecard, backtest.BACKTEST_SCORECARD_SQL),
+    "backtest_predictions": (jobs.backtest_predictions, backtest.BACKTEST_PREDICTIONS_SQL),
+    "backtest_by_snapshot": (jobs.backtest_by_snapshot, backtest.BACKTEST_BY_SNAPSHOT_SQL),
+    "backtest_pooled": (jobs.backtest_pooled, backtest.BACKTEST_POOLED_SQL),
 }
 
 

@@ -391,3 +391,91 @@ SELECT DATE '2026-02-15' AS backtest_as_of_date, cohort_strategy, count(*) AS pa
        count(*) FILTER (WHERE estimated - actual > 0) AS overestimate_count,
        count(*) FILTER (WHERE estimated - actual < 0) AS underestimate_count
 FROM predicted GROUP BY cohort_strategy"""
+
+
+# Independent DuckDB statement of the instant-mode predictions over the nine
+# default snapshots with data to 2026-04-17.
+BACKTEST_PREDICTIONS_SQL_CTE = CYCLE_MODEL_SQL_CTE + """,
+snapshots AS (
+    SELECT unnest([DATE '2025-09-30', DATE '2025-10-30', DATE '2025-11-30', DATE '2025-12-15',
+                   DATE '2026-01-15', DATE '2026-03-15', DATE '2025-12-30', DATE '2026-01-30',
+                   DATE '2026-02-28']) AS as_of_date
+),
+known AS (
+    SELECT u.*, s.country_code, s.persona, s.acquisition_channel
+    FROM usage u JOIN student_dimension s USING (student_id)
+),
+training AS (
+    SELECT n.as_of_date, k.country_code, k.persona, k.acquisition_channel,
+           greatest(0, k.hours_purchased - k.hours_booked_in_cycle) / k.hours_purchased AS pct
+    FROM known k JOIN snapshots n ON k.cycle_end_ts <= CAST(n.as_of_date AS TIMESTAMP)
+    WHERE k.hours_purchased > 0
+),
+global_rate AS (SELECT as_of_date, avg(pct) AS r FROM training GROUP BY as_of_date),
+cohort_rate AS (
+    SELECT as_of_date, country_code, persona, acquisition_channel, avg(pct) AS r
+    FROM training GROUP BY ALL
+),
+country_rate AS (SELECT as_of_date, country_code, avg(pct) AS r FROM training GROUP BY ALL),
+booked AS (
+    SELECT n.as_of_date, a.payment_id, sum(a.hours_booked) AS b
+    FROM lesson_cycle_attribution a JOIN snapshots n ON a.booking_ts <= CAST(n.as_of_date AS TIMESTAMP)
+    GROUP BY ALL
+),
+evaluable AS (
+    SELECT n.as_of_date, k.payment_id, k.hours_purchased, k.price_per_hour_usd,
+           COALESCE(b.b, 0) AS booked, k.country_code, k.persona, k.acquisition_channel,
+           CAST(greatest(0, k.hours_purchased - k.hours_booked_in_cycle)
+                * k.price_per_hour_usd AS DOUBLE) AS actual_usd
+    FROM known k
+    JOIN snapshots n
+      ON k.cycle_end_ts > CAST(n.as_of_date AS TIMESTAMP)
+     AND k.cycle_end_ts <= TIMESTAMP '2026-04-17 00:00:00'
+    LEFT JOIN booked b ON b.as_of_date = n.as_of_date AND b.payment_id = k.payment_id
+    WHERE k.hours_purchased > 0
+),
+rated AS (
+    SELECT e.*, s.cohort_strategy,
+           CASE s.cohort_strategy
+               WHEN 'hierarchy' THEN coalesce(c1.r, c2.r, g.r)
+               WHEN 'generic_only' THEN coalesce(c2.r, g.r)
+               ELSE g.r END AS rate
+    FROM evaluable e
+    JOIN global_rate g ON g.as_of_date = e.as_of_date
+    CROSS JOIN (VALUES ('hierarchy'), ('generic_only'), ('global_only')) s(cohort_strategy)
+    LEFT JOIN cohort_rate c1
+      ON c1.as_of_date = e.as_of_date AND e.country_code = c1.country_code
+     AND e.persona = c1.persona AND e.acquisition_channel = c1.acquisition_channel
+    LEFT JOIN country_rate c2 ON c2.as_of_date = e.as_of_date AND e.country_code = c2.country_code
+),
+predictions AS (
+    SELECT as_of_date, payment_id, cohort_strategy, actual_usd,
+           CASE WHEN rate IS NULL THEN NULL
+                WHEN booked / hours_purchased > 1 - rate
+                THEN CAST(greatest(0, hours_purchased - booked) AS DOUBLE)
+                     * CAST(price_per_hour_usd AS DOUBLE)
+                ELSE CAST(hours_purchased AS DOUBLE) * rate * CAST(price_per_hour_usd AS DOUBLE)
+           END AS estimated_usd
+    FROM rated
+)"""
+
+BACKTEST_PREDICTIONS_SQL = f"""WITH {BACKTEST_PREDICTIONS_SQL_CTE}
+SELECT as_of_date, payment_id, cohort_strategy, estimated_usd, actual_usd,
+       estimated_usd - actual_usd AS err, abs(estimated_usd - actual_usd) AS abs_err
+FROM predictions"""
+
+BACKTEST_BY_SNAPSHOT_SQL = f"""WITH {BACKTEST_PREDICTIONS_SQL_CTE}
+SELECT as_of_date, cohort_strategy, count(*) AS payment_count,
+       sum(estimated_usd) AS total_estimated_usd, sum(actual_usd) AS total_actual_usd,
+       avg(abs(estimated_usd - actual_usd)) AS mae_usd,
+       sum(abs(estimated_usd - actual_usd)) / greatest(sum(actual_usd), 1e-9) AS wape,
+       avg(estimated_usd - actual_usd) AS mean_error_usd
+FROM predictions GROUP BY ALL"""
+
+BACKTEST_POOLED_SQL = f"""WITH {BACKTEST_PREDICTIONS_SQL_CTE}
+SELECT cohort_strategy, count(*) AS payment_count,
+       sum(estimated_usd) AS total_estimated_usd, sum(actual_usd) AS total_actual_usd,
+       avg(abs(estimated_usd - actual_usd)) AS mae_usd,
+       avg(estimated_usd - actual_usd) AS mean_error_usd,
+       sum(abs(estimated_usd - actual_usd)) / greatest(sum(actual_usd), 1e-9) AS wape
+FROM predictions GROUP BY ALL"""
