@@ -85,10 +85,13 @@ def test_attribution_matches_definition(spark, pays_in, lessons_in):
     l_df = spark.createDataFrame(
         [(lid, sid, ts, Decimal("1.00"), LOAD) for lid, sid, ts in lessons], LESSONS
     )
-    cyc = C.payment_cycles(p_df)
-    got_ends = {r.payment_id: r.cycle_end_ts for r in cyc.collect()}
-    got_owner = {r.lesson_id: r.payment_id for r in C.lesson_cycle_attribution(cyc, l_df).collect()}
     ends, owner = expected(pays, lessons)
     naive = {k: (None if v is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)) for k, v in ends.items()}
-    assert got_ends == naive
-    assert got_owner == owner
+    for unit in ("DAY", "HOUR"):
+        cyc = C.payment_cycles(p_df, unit)
+        got_ends = {r.payment_id: r.cycle_end_ts for r in cyc.collect()}
+        got_owner = {
+            r.lesson_id: r.payment_id for r in C.lesson_cycle_attribution(cyc, l_df, unit).collect()
+        }
+        assert got_ends == naive
+        assert got_owner == owner

@@ -39,14 +39,28 @@ CYCLE_COLUMNS = (
 )
 
 
-def _next_payment(payments: DataFrame) -> DataFrame:
+SLICE_UNITS = ("DAY", "HOUR")
+
+
+def time_slice(ts: Column, unit: str = "DAY") -> Column:
+    """The slice of an instant that partitions per-student ordered scans.
+
+    One UTC day by default; "HOUR" splits an account that concentrates its
+    rows in a few days.  Any width gives the same results.
+    """
+    if unit not in SLICE_UNITS:
+        raise ValueError(f"slice unit must be one of {SLICE_UNITS}, got {unit!r}")
+    return F.date_trunc(unit, ts)
+
+
+def _next_payment(payments: DataFrame, unit: str = "DAY") -> DataFrame:
     """Add ``_next`` = struct(payment_ts, payment_id) of the student's next payment.
 
-    Within a (student, day) slice the next payment comes from ``lead``; the
-    last payment of a slice takes the first payment of the student's next
-    non-empty day.  NULL instants form their own slice, ordered first.
+    Within a (student, slice) the next payment comes from ``lead``; the last
+    payment of a slice takes the first payment of the student's next
+    non-empty slice.  NULL instants form their own slice, ordered first.
     """
-    p = payments.withColumn("_day", F.to_date("payment_ts"))
+    p = payments.withColumn("_day", time_slice(F.col("payment_ts"), unit))
     in_day = Window.partitionBy("student_id", "_day").orderBy(
         F.col("payment_ts").asc_nulls_first(), F.col("payment_id").asc()
     )
@@ -73,12 +87,13 @@ def _next_payment(payments: DataFrame) -> DataFrame:
     )
 
 
-def payment_cycles_with_next(current_payments: DataFrame) -> DataFrame:
+def payment_cycles_with_next(current_payments: DataFrame, unit: str = "DAY") -> DataFrame:
     """Cycles plus ``next_payment_id`` (the payment whose instant ends the cycle)."""
     p = _next_payment(
         current_payments.select(
             "payment_id", "student_id", "payment_ts", "hours", "price_per_hour_usd"
-        )
+        ),
+        unit,
     )
     end = F.when(F.col("_next").isNotNull(), F.col("_next.payment_ts")).otherwise(
         fallback_end(F.col("payment_ts"))
@@ -96,19 +111,19 @@ def payment_cycles_with_next(current_payments: DataFrame) -> DataFrame:
     )
 
 
-def payment_cycles(current_payments: DataFrame) -> DataFrame:
-    return payment_cycles_with_next(current_payments).select(*CYCLE_COLUMNS)
+def payment_cycles(current_payments: DataFrame, unit: str = "DAY") -> DataFrame:
+    return payment_cycles_with_next(current_payments, unit).select(*CYCLE_COLUMNS)
 
 
-def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame) -> DataFrame:
+def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame, unit: str = "DAY") -> DataFrame:
     """Pair each lesson with the cycle that contains it (an as-of join).
 
     A student's cycles never overlap, so a lesson belongs to the cycle with
     the latest ``(start, payment_id)`` at or before its instant, provided the
     lesson falls before that cycle's end.  Cycles and lessons are merged into
-    one stream per (student, day) and the open cycle is carried forward; a
-    lesson whose day has no earlier cycle start takes the last cycle opened on
-    an earlier day.  No pairs are formed, so a hot account costs a sort, not
+    one stream per (student, slice) -- a UTC day unless ``unit`` says otherwise
+    -- and the open cycle is carried forward; a lesson whose slice has no
+    earlier cycle start takes the last cycle opened in an earlier slice.  No pairs are formed, so a hot account costs a sort, not
     a product.
 
     Returns lesson_id, payment_id, student_id, booking_ts, hours_booked and
@@ -118,7 +133,7 @@ def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame) -> DataFram
         F.col("student_id").isNotNull() & F.col("cycle_start_ts").isNotNull()
     ).select(
         "student_id",
-        F.to_date("cycle_start_ts").alias("_day"),
+        time_slice(F.col("cycle_start_ts"), unit).alias("_day"),
         F.col("cycle_start_ts").alias("_ts"),
         F.lit(0).alias("_kind"),
         "payment_id",
@@ -130,7 +145,7 @@ def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame) -> DataFram
         F.col("student_id").isNotNull() & F.col("booking_ts").isNotNull()
     ).select(
         "student_id",
-        F.to_date("booking_ts").alias("_day"),
+        time_slice(F.col("booking_ts"), unit).alias("_day"),
         F.col("booking_ts").alias("_ts"),
         F.lit(1).alias("_kind"),
         F.lit(None).cast("long").alias("payment_id"),
@@ -208,8 +223,10 @@ def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame) -> DataFram
 ATTRIBUTION_COLUMNS = ("lesson_id", "payment_id", "student_id", "booking_ts", "hours_booked")
 
 
-def lesson_cycle_attribution(cycles: DataFrame, current_lessons: DataFrame) -> DataFrame:
-    return attribute_lessons(cycles, current_lessons).select(*ATTRIBUTION_COLUMNS)
+def lesson_cycle_attribution(
+    cycles: DataFrame, current_lessons: DataFrame, unit: str = "DAY"
+) -> DataFrame:
+    return attribute_lessons(cycles, current_lessons, unit).select(*ATTRIBUTION_COLUMNS)
 
 
 def cycle_usage(

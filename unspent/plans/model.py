@@ -32,7 +32,10 @@ def materialize(df: DataFrame) -> DataFrame:
 class BreakageModel:
     """Intermediates of the breakage model over one set of raw tables."""
 
-    def __init__(self, students: DataFrame, payments: DataFrame, lessons: DataFrame):
+    def __init__(
+        self, students: DataFrame, payments: DataFrame, lessons: DataFrame, slice_unit: str = "DAY"
+    ):
+        self.slice_unit = slice_unit
         self.raw_students = students
         self.raw_payments = payments
         self.raw_lessons = lessons
@@ -62,7 +65,7 @@ class BreakageModel:
     @cached_property
     def cycles_with_next(self) -> DataFrame:
         """Cycles plus next_payment_id, materialized: attribution and usage both read it."""
-        return materialize(C.payment_cycles_with_next(self.current_payments))
+        return materialize(C.payment_cycles_with_next(self.current_payments, self.slice_unit))
 
     @property
     def cycles(self) -> DataFrame:
@@ -70,7 +73,7 @@ class BreakageModel:
 
     @cached_property
     def attributed(self) -> DataFrame:
-        return C.attribute_lessons(self.cycles, self.current_lessons)
+        return C.attribute_lessons(self.cycles, self.current_lessons, self.slice_unit)
 
     def usage(self, snapshots=(), mode: str = "date", shared: bool = True) -> DataFrame:
         """Cycles with bookings (whole cycle, and to date at each snapshot) and
