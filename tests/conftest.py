@@ -17,6 +17,8 @@ def spark():
     s = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .config("spark.driver.memory", "4g")
+        .config("spark.ui.showConsoleProgress", "false")
         .appName("unspent-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
@@ -32,6 +34,14 @@ def spark():
     yield s
 
 
+@pytest.fixture(scope="module", autouse=True)
+def drop_cached_intermediates(request):
+    """Jobs persist their shared intermediates; drop them between test modules."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_root():
     root = os.environ.get("TEST_DATA_DIR")

@@ -140,6 +140,7 @@ def read_raw_stream(
     A table stored as a folder streams its part files; a table stored as one
     file streams that file from ``data_dir``.
     """
+    use_utc(spark)
     path = os.path.join(data_dir, f"{name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
