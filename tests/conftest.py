@@ -35,11 +35,10 @@ def spark():
 
 
 @pytest.fixture(scope="module", autouse=True)
-def drop_cached_intermediates(request):
+def drop_cached_intermediates(spark):
     """Jobs persist their shared intermediates; drop them between test modules."""
     yield
-    if "spark" in request.fixturenames:
-        request.getfixturevalue("spark").catalog.clearCache()
+    spark.catalog.clearCache()
 
 
 @pytest.fixture(scope="session")

@@ -115,3 +115,14 @@ def test_rate_scale_is_the_smallest_reaching_the_actual_total(spark, sf001):
     assert total(got.scale * (1 - 1e-3)) < actual
     assert got.total_estimated_usd == pytest.approx(total(got.scale))
     assert math.isfinite(got.wape)
+
+
+def test_shrinkage_backtest_keeps_the_base_strategies(spark, sf001):
+    got = {r.cohort_strategy: r for r in jobs.shrinkage_backtest(spark, sf001, k=10).collect()}
+    base = {r.cohort_strategy: r for r in jobs.backtest_pooled(spark, sf001).collect()}
+    assert set(got) == set(base) | {"shrunk_hierarchy", "student_shrunk"}
+    for name, r in base.items():
+        assert got[name].payment_count == r.payment_count
+        assert got[name].wape == pytest.approx(r.wape)
+    counts = {r.payment_count for r in got.values()}
+    assert len(counts) == 1

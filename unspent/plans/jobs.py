@@ -651,3 +651,51 @@ def pace_model_backtest(
     err = F.col("estimated_usd") - F.col("actual_usd")
     pace = pace.withColumn("err", err).withColumn("abs_err", F.abs(err))
     return B.score_pooled(preds.unionByName(pace))
+
+
+def shrinkage_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots=DEFAULT_SNAPSHOTS,
+    dataset_end=DEFAULT_DATASET_END,
+    k: float = M.DEFAULT_PRIOR_CYCLES,
+) -> DataFrame:
+    """Pooled scores of shrunk rates next to the three strategies (instant mode).
+
+    ``shrunk_hierarchy`` replaces a cycle's cohort rate by the cohort rate
+    shrunk toward its country (else global) rate; ``student_shrunk`` uses the
+    student's own rate shrunk toward the global rate, else the global rate.
+    Both keep the fast-booker guard.  Run it for several ``k`` to choose one.
+    """
+    m = model(spark, data_dir)
+    enriched = m.usage(snapshots, "instant")
+    ev = B.evaluable_cycles(enriched, snapshots, dataset_end, "instant")
+    training = _training_cycles(enriched, snapshots, "instant").where(~F.col("student_missing"))
+    glob = _global_rates(training, snapshots, with_student_only=True)
+    country, cohort = _country_rates(training), _cohort_rates(training)
+    lookup = B.scored(B.rate_lookup(ev, (glob, country, cohort), "instant"), "instant")
+
+    shrunk = M.shrunk_cohort_rates(cohort, country, glob, k).select(
+        "as_of_date", *COHORT_KEYS, F.col("posterior_rate").alias("_shrunk")
+    )
+    by_cohort = (
+        lookup.where(F.col("cohort_strategy") == "hierarchy")
+        .join(shrunk, on=["as_of_date", *COHORT_KEYS], how="left")
+        .withColumn("rate", F.coalesce("_shrunk", "rate"))
+        .withColumn("cohort_strategy", F.lit("shrunk_hierarchy"))
+    )
+    own = M.student_shrunk_rates(training, glob, k).select(
+        "as_of_date", "student_id", F.col("posterior_rate").alias("_own")
+    )
+    by_student = (
+        lookup.where(F.col("cohort_strategy") == "global_only")
+        .join(own, on=["as_of_date", "student_id"], how="left")
+        .withColumn("rate", F.coalesce("_own", "rate"))
+        .withColumn("cohort_strategy", F.lit("student_shrunk"))
+    )
+    preds = (
+        B.predictions(lookup)
+        .unionByName(B.predictions(by_cohort))
+        .unionByName(B.predictions(by_student))
+    )
+    return B.score_pooled(preds)
