@@ -20,6 +20,7 @@ All snapshots run in one plan keyed by ``as_of_date``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -292,7 +293,12 @@ def calibrate_scale(
         F.when(linear, price * p * g).alias("_c"),
         F.when(linear, rem / (p * g)).alias("_k"),
         F.when(~F.coalesce(linear, F.lit(False)), _scaled_estimate(1.0)).alias("_const"),
-    ).checkpoint(eager=True)
+    )
+    # Every Newton step scans these rows: store them once.
+    if rows.sparkSession.sparkContext.getCheckpointDir():
+        rows = rows.checkpoint(eager=True)
+    else:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     totals = rows.agg(F.sum("actual_usd").alias("a"), F.count(F.lit(1)).alias("n")).first()
     spark = rows.sparkSession

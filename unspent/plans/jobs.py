@@ -34,7 +34,7 @@ from unspent.operators.rates import country_rates as _country_rates
 from unspent.operators.rates import global_rates as _global_rates
 from unspent.operators.rates import pct_unbooked
 from unspent.operators.rates import training_cycles as _training_cycles
-from unspent.plans.model import BreakageModel
+from unspent.plans.model import BreakageModel, cut_lineage
 from unspent.sources import payment_exports as X
 from unspent.streaming import incremental as I
 from unspent.streaming.state import new_job_folder
@@ -409,7 +409,7 @@ def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """All thirteen assertions; the mart is checkpointed once since every check reads it."""
     t = check_tables(spark, data_dir, as_of)
-    t[Q.MART] = t[Q.MART].checkpoint(eager=True)
+    t[Q.MART] = cut_lineage(t[Q.MART])
     return Q.report(t)
 
 

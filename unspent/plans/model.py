@@ -29,6 +29,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` and read it back without its lineage.
+
+    A reliable checkpoint into the session's checkpoint folder when one is
+    configured; otherwise the rows are persisted, memory then disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return materialize(df)
+
+
 class BreakageModel:
     """Intermediates of the breakage model over one set of raw tables."""
 

@@ -23,13 +23,16 @@ from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint setting."""
+    """The shared folder named by the session: its checkpoint folder, else its warehouse."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder on the cluster's shared file system"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir to a folder on the cluster's "
+                "shared file system"
+            )
+        root = f"{warehouse.rstrip('/')}/_unspent_state"
     return root.rstrip("/")
 
 
