@@ -19,7 +19,6 @@ from unspent.functions.columns import (
     floor0,
     safe_ratio,
     snapshot_array,
-    unique_dates,
     within_cutoff,
 )
 from unspent.operators.staging import STUDENT_ATTRIBUTES
@@ -101,12 +100,3 @@ def cohort_rates(training: DataFrame) -> DataFrame:
         .groupBy("as_of_date", *COHORT_KEYS)
         .agg(*_rate_aggs())
     )
-
-
-def default_global_scope(mode: str) -> bool:
-    """Whether the production global rate uses only cycles with a student."""
-    return check_mode(mode) == "instant"
-
-
-def snapshot_count(snapshots) -> int:
-    return len(unique_dates(snapshots))
