@@ -11,8 +11,9 @@ import os
 import pytest
 
 from tests.oracle_compare import assert_same
-from unspent.operators import backtest, breakage, checks, cycles, profiles, staging
+from unspent.operators import backtest, breakage, checks, cycles, profiles, rates, staging
 from unspent.plans import jobs
+from unspent.sources import payment_exports
 
 CASES = {
     "current_payments": (jobs.current_payments, staging.CURRENT_PAYMENTS_SQL),
@@ -47,6 +48,15 @@ CASES = {
     "backtest_predictions": (jobs.backtest_predictions, backtest.BACKTEST_PREDICTIONS_SQL),
     "backtest_by_snapshot": (jobs.backtest_by_snapshot, backtest.BACKTEST_BY_SNAPSHOT_SQL),
     "backtest_pooled": (jobs.backtest_pooled, backtest.BACKTEST_POOLED_SQL),
+    "stage_students": (jobs.stage_students, staging.STAGE_STUDENTS_SQL),
+    "stage_payments": (jobs.stage_payments, staging.STAGE_PAYMENTS_SQL),
+    "stage_lessons": (jobs.stage_lessons, staging.STAGE_LESSONS_SQL),
+    "cycle_status": (jobs.cycle_status, cycles.CYCLE_STATUS_SQL),
+    "hours_booked_to_date": (jobs.hours_booked_to_date, cycles.HOURS_BOOKED_TO_DATE_SQL),
+    "training_cycles": (jobs.training_cycles, rates.TRAINING_CYCLES_SQL),
+    "country_rates": (jobs.country_rates, rates.COUNTRY_RATES_SQL),
+    "cohort_rates": (jobs.cohort_rates, rates.COHORT_RATES_SQL),
+    "payment_quarantine": (jobs.payment_quarantine, payment_exports.PAYMENT_QUARANTINE_SQL),
 }
 
 

@@ -312,3 +312,18 @@ PAYMENT_CYCLES_SQL = f"WITH {CYCLE_MODEL_SQL_CTE}\nSELECT * FROM payment_cycles"
 LESSON_CYCLE_ATTRIBUTION_SQL = f"WITH {CYCLE_MODEL_SQL_CTE}\nSELECT * FROM lesson_cycle_attribution"
 HOURS_BOOKED_IN_CYCLE_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}
 SELECT payment_id, student_id, hours_booked_in_cycle, lesson_count FROM usage"""
+
+CYCLE_STATUS_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}
+SELECT payment_id, DATE '2026-04-17' AS as_of_date,
+       CASE WHEN cycle_end_ts IS NULL THEN NULL
+            WHEN CAST(cycle_end_ts AS DATE) <= DATE '2026-04-17' THEN 'closed'
+            ELSE 'open' END AS status
+FROM payment_cycles"""
+
+HOURS_BOOKED_TO_DATE_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}
+SELECT c.payment_id, DATE '2026-04-17' AS as_of_date,
+       CAST(COALESCE(b.booked, 0) AS DECIMAL(22, 2)) AS hours_booked_to_date
+FROM payment_cycles c
+LEFT JOIN (SELECT payment_id, sum(hours_booked) AS booked FROM lesson_cycle_attribution
+           WHERE CAST(booking_ts AS DATE) <= DATE '2026-04-17' GROUP BY payment_id) b
+  USING (payment_id)"""

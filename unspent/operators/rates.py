@@ -21,6 +21,7 @@ from unspent.functions.columns import (
     snapshot_array,
     within_cutoff,
 )
+from unspent.operators.cycles import CYCLE_MODEL_SQL_CTE
 from unspent.operators.staging import STUDENT_ATTRIBUTES
 
 COHORT_KEYS = ("country_code", "persona", "acquisition_channel")
@@ -100,3 +101,31 @@ def cohort_rates(training: DataFrame) -> DataFrame:
         .groupBy("as_of_date", *COHORT_KEYS)
         .agg(*_rate_aggs())
     )
+
+
+# Independent DuckDB statements at the default snapshot 2026-04-17, date mode.
+_TRAINING_SQL_CTE = """,
+training AS (
+    SELECT u.payment_id, u.student_id, DATE '2026-04-17' AS as_of_date, u.hours_purchased,
+           u.hours_booked_in_cycle,
+           greatest(0, u.hours_purchased - u.hours_booked_in_cycle) / u.hours_purchased
+               AS pct_unbooked,
+           s.student_id IS NULL AS student_missing,
+           s.country_code, s.persona, s.acquisition_channel
+    FROM usage u LEFT JOIN student_dimension s USING (student_id)
+    WHERE CAST(u.cycle_end_ts AS DATE) <= DATE '2026-04-17' AND u.hours_purchased > 0
+)"""
+
+TRAINING_CYCLES_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}{_TRAINING_SQL_CTE}
+SELECT payment_id, student_id, as_of_date, hours_purchased, hours_booked_in_cycle,
+       pct_unbooked, student_missing
+FROM training"""
+
+COUNTRY_RATES_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}{_TRAINING_SQL_CTE}
+SELECT as_of_date, country_code, count(*) AS cycle_count, avg(pct_unbooked) AS avg_pct_unbooked
+FROM training WHERE NOT student_missing GROUP BY ALL"""
+
+COHORT_RATES_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}{_TRAINING_SQL_CTE}
+SELECT as_of_date, country_code, persona, acquisition_channel, count(*) AS cycle_count,
+       avg(pct_unbooked) AS avg_pct_unbooked
+FROM training WHERE NOT student_missing GROUP BY ALL"""

@@ -119,3 +119,14 @@ student_dimension AS (
 CURRENT_PAYMENTS_SQL = f"WITH {CURRENT_ROWS_SQL_CTE}\nSELECT * FROM current_payments"
 CURRENT_LESSONS_SQL = f"WITH {CURRENT_ROWS_SQL_CTE}\nSELECT * FROM current_lessons"
 STUDENT_DIMENSION_SQL = f"WITH {CURRENT_ROWS_SQL_CTE}\nSELECT * FROM student_dimension"
+
+STAGE_STUDENTS_SQL = """SELECT CAST(timezone('UTC', join_ts) AS DATE) AS join_date, student_id,
+       timezone('UTC', join_ts) AS join_ts, country_code, acquisition_channel, persona,
+       first_subject
+FROM students"""
+STAGE_PAYMENTS_SQL = """SELECT CAST(timezone('UTC', payment_ts) AS DATE) AS payment_date, payment_id,
+       student_id, timezone('UTC', payment_ts) AS payment_ts, hours, price_per_hour_usd
+FROM payments"""
+STAGE_LESSONS_SQL = """SELECT CAST(timezone('UTC', booking_ts) AS DATE) AS booking_date, lesson_id,
+       student_id, timezone('UTC', booking_ts) AS booking_ts, hours_booked
+FROM lessons"""

@@ -205,3 +205,28 @@ def payment_quarantine(current_payments: DataFrame, students: DataFrame) -> Data
         F.filter(F.array(*[F.when(cond, F.lit(code)) for code, cond in codes]), lambda c: c.isNotNull())
     )
     return rows.select("payment_id", found.alias("reasons")).where(F.size("reasons") > 0)
+
+
+# Independent DuckDB statement of the payment quarantine over the raw tables.
+PAYMENT_QUARANTINE_SQL = """WITH current_payments AS (
+    SELECT * FROM payments
+    QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY loaded_at DESC) = 1
+),
+flagged AS (
+    SELECT p.payment_id,
+           list_sort(list_filter([
+               CASE WHEN p.student_id IS NULL THEN 'null_student' END,
+               CASE WHEN p.student_id IS NOT NULL
+                     AND p.student_id NOT IN (SELECT student_id FROM students) THEN 'unknown_student' END,
+               CASE WHEN p.payment_ts IS NULL THEN 'null_time' END,
+               CASE WHEN p.hours IS NULL THEN 'null_hours' END,
+               CASE WHEN p.hours <= 0 THEN 'non_positive_hours' END,
+               CASE WHEN p.price_per_hour_usd IS NULL THEN 'null_price' END,
+               CASE WHEN p.price_per_hour_usd <= 0 THEN 'non_positive_price' END,
+               CASE WHEN p.student_id IS NOT NULL AND p.payment_ts IS NOT NULL
+                     AND count(*) OVER (PARTITION BY p.student_id, p.payment_ts) > 1
+                    THEN 'same_instant' END
+           ], lambda x: x IS NOT NULL)) AS reasons
+    FROM current_payments p
+)
+SELECT payment_id, reasons FROM flagged WHERE len(reasons) > 0"""
