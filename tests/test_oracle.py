@@ -57,6 +57,10 @@ CASES = {
     "country_rates": (jobs.country_rates, rates.COUNTRY_RATES_SQL),
     "cohort_rates": (jobs.cohort_rates, rates.COHORT_RATES_SQL),
     "payment_quarantine": (jobs.payment_quarantine, payment_exports.PAYMENT_QUARANTINE_SQL),
+    "evaluable_cycles": (jobs.evaluable_cycles, backtest.EVALUABLE_CYCLES_SQL),
+    "rate_lookup": (jobs.rate_lookup, backtest.RATE_LOOKUP_SQL),
+    "rate_fallback_coverage": (jobs.rate_fallback_coverage, backtest.RATE_FALLBACK_COVERAGE_SQL),
+    "backtest_error_by_country": (jobs.backtest_error_by_country, backtest.BACKTEST_ERROR_BY_COUNTRY_SQL),
 }
 
 

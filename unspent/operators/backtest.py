@@ -336,7 +336,7 @@ def calibrate_scale(
 
 # Independent DuckDB statement of the date-mode scorecard at 2026-02-15 with
 # data to 2026-04-17.
-BACKTEST_SCORECARD_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE},
+DATE_BACKTEST_SQL_CTE = CYCLE_MODEL_SQL_CTE + """,
 training AS (
     SELECT s.country_code, s.persona, s.acquisition_channel,
            greatest(0, u.hours_purchased - u.hours_booked_in_cycle) / u.hours_purchased AS pct
@@ -353,8 +353,9 @@ booked AS (
     WHERE CAST(booking_ts AS DATE) <= DATE '2026-02-15' GROUP BY payment_id
 ),
 evaluable AS (
-    SELECT u.payment_id, u.hours_purchased, u.price_per_hour_usd, COALESCE(b.b, 0) AS booked,
-           s.country_code, s.persona, s.acquisition_channel,
+    SELECT u.payment_id, DATE '2026-02-15' AS as_of_date, u.hours_purchased,
+           u.price_per_hour_usd, CAST(COALESCE(b.b, 0) AS DECIMAL(22, 2)) AS booked,
+           u.hours_booked_in_cycle, s.country_code, s.persona, s.acquisition_channel,
            CAST(CASE WHEN u.hours_purchased IS NOT NULL
                      THEN greatest(0, u.hours_purchased - u.hours_booked_in_cycle) END
                 * u.price_per_hour_usd AS DOUBLE) AS actual
@@ -367,7 +368,14 @@ rated AS (
            CASE k.cohort_strategy
                WHEN 'hierarchy' THEN coalesce(c1.r, c2.r, g.r)
                WHEN 'generic_only' THEN coalesce(c2.r, g.r)
-               ELSE g.r END AS rate
+               ELSE g.r END AS rate,
+           CASE k.cohort_strategy
+               WHEN 'hierarchy' THEN CASE WHEN c1.r IS NOT NULL THEN 'cohort'
+                                          WHEN c2.r IS NOT NULL THEN 'country'
+                                          WHEN g.r IS NOT NULL THEN 'global' END
+               WHEN 'generic_only' THEN CASE WHEN c2.r IS NOT NULL THEN 'country'
+                                             WHEN g.r IS NOT NULL THEN 'global' END
+               ELSE CASE WHEN g.r IS NOT NULL THEN 'global' END END AS rate_level
     FROM evaluable e
     CROSS JOIN global_rate g
     CROSS JOIN (VALUES ('hierarchy'), ('generic_only'), ('global_only')) k(cohort_strategy)
@@ -375,7 +383,17 @@ rated AS (
       ON e.country_code = c1.country_code AND e.persona = c1.persona
      AND e.acquisition_channel = c1.acquisition_channel
     LEFT JOIN country_rate c2 ON e.country_code = c2.country_code
-),
+)"""
+
+EVALUABLE_CYCLES_SQL = f"""WITH {DATE_BACKTEST_SQL_CTE}
+SELECT payment_id, as_of_date, hours_purchased, price_per_hour_usd,
+       booked AS hours_booked_to_date, hours_booked_in_cycle, actual AS actual_breakage_usd
+FROM evaluable"""
+
+RATE_LOOKUP_SQL = f"""WITH {DATE_BACKTEST_SQL_CTE}
+SELECT payment_id, as_of_date, cohort_strategy, rate_level, rate FROM rated"""
+
+BACKTEST_SCORECARD_SQL = f"""WITH {DATE_BACKTEST_SQL_CTE},
 predicted AS (
     SELECT cohort_strategy, actual,
            CASE WHEN rate IS NULL THEN NULL
@@ -445,7 +463,12 @@ rated AS (
            CASE s.cohort_strategy
                WHEN 'hierarchy' THEN coalesce(c1.r, c2.r, g.r)
                WHEN 'generic_only' THEN coalesce(c2.r, g.r)
-               ELSE g.r END AS rate
+               ELSE g.r END AS rate,
+           CASE s.cohort_strategy
+               WHEN 'hierarchy' THEN CASE WHEN c1.r IS NOT NULL THEN 'cohort'
+                                          WHEN c2.r IS NOT NULL THEN 'country' ELSE 'global' END
+               WHEN 'generic_only' THEN CASE WHEN c2.r IS NOT NULL THEN 'country' ELSE 'global' END
+               ELSE 'global' END AS rate_level
     FROM evaluable e
     JOIN global_rate g ON g.as_of_date = e.as_of_date
     CROSS JOIN (VALUES ('hierarchy'), ('generic_only'), ('global_only')) s(cohort_strategy)
@@ -455,7 +478,7 @@ rated AS (
     LEFT JOIN country_rate c2 ON c2.as_of_date = e.as_of_date AND e.country_code = c2.country_code
 ),
 predictions AS (
-    SELECT as_of_date, payment_id, cohort_strategy, actual_usd,
+    SELECT as_of_date, payment_id, cohort_strategy, actual_usd, rate_level, country_code,
            CASE WHEN rate IS NULL THEN NULL
                 WHEN booked / hours_purchased > 1 - rate
                 THEN CAST(greatest(0, hours_purchased - booked) AS DOUBLE)
@@ -485,3 +508,14 @@ SELECT cohort_strategy, count(*) AS payment_count,
        avg(estimated_usd - actual_usd) AS mean_error_usd,
        sum(abs(estimated_usd - actual_usd)) / greatest(sum(actual_usd), 1e-9) AS wape
 FROM predictions GROUP BY ALL"""
+
+RATE_FALLBACK_COVERAGE_SQL = f"""WITH {BACKTEST_PREDICTIONS_SQL_CTE}
+SELECT as_of_date, cohort_strategy, rate_level, count(*) AS cycle_count
+FROM predictions GROUP BY ALL"""
+
+BACKTEST_ERROR_BY_COUNTRY_SQL = f"""WITH {BACKTEST_PREDICTIONS_SQL_CTE}
+SELECT cohort_strategy, country_code, count(*) AS payment_count,
+       sum(estimated_usd) AS total_estimated_usd, sum(actual_usd) AS total_actual_usd,
+       avg(estimated_usd - actual_usd) AS mean_error_usd,
+       sum(abs(estimated_usd - actual_usd)) / greatest(sum(actual_usd), 1e-9) AS wape
+FROM predictions GROUP BY ALL"""
