@@ -61,6 +61,8 @@ CASES = {
     "rate_lookup": (jobs.rate_lookup, backtest.RATE_LOOKUP_SQL),
     "rate_fallback_coverage": (jobs.rate_fallback_coverage, backtest.RATE_FALLBACK_COVERAGE_SQL),
     "backtest_error_by_country": (jobs.backtest_error_by_country, backtest.BACKTEST_ERROR_BY_COUNTRY_SQL),
+    "cycle_stats": (jobs.cycle_stats, backtest.CYCLE_STATS_SQL),
+    "global_rate_history": (jobs.global_rate_history, profiles.GLOBAL_RATE_HISTORY_SQL),
 }
 
 

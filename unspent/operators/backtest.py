@@ -519,3 +519,15 @@ SELECT cohort_strategy, country_code, count(*) AS payment_count,
        avg(estimated_usd - actual_usd) AS mean_error_usd,
        sum(abs(estimated_usd - actual_usd)) / greatest(sum(actual_usd), 1e-9) AS wape
 FROM predictions GROUP BY ALL"""
+
+CYCLE_STATS_SQL = f"""WITH {BACKTEST_PREDICTIONS_SQL_CTE}
+SELECT n.as_of_date,
+       (SELECT count(*) FROM students) AS student_rows,
+       (SELECT count(*) FROM payments) AS payment_rows,
+       (SELECT count(*) FROM lessons) AS lesson_rows,
+       (SELECT count(*) FROM usage) AS cycle_count,
+       (SELECT count(*) FROM usage WHERE lesson_count > 0) AS cycles_with_bookings,
+       (SELECT count(*) FROM training t WHERE t.as_of_date = n.as_of_date) AS training_cycle_count,
+       (SELECT avg(pct) FROM training t WHERE t.as_of_date = n.as_of_date) AS global_rate,
+       (SELECT count(*) FROM evaluable e WHERE e.as_of_date = n.as_of_date) AS evaluable_cycle_count
+FROM snapshots n"""

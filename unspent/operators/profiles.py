@@ -477,3 +477,20 @@ GROUP BY u.student_id"""
 REVENUE_ROLLUP_SQL = f"""WITH {BREAKAGE_SQL_CTE}
 SELECT payment_month AS period_start, type, count(*) AS payment_count, sum(revenue) AS revenue
 FROM mart GROUP BY 1, 2"""
+
+GLOBAL_RATE_HISTORY_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE},
+bounds AS (
+    SELECT min(CAST(payment_ts AS DATE)) AS lo, max(CAST(payment_ts AS DATE)) AS hi
+    FROM current_payments
+),
+days AS (
+    SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS as_of_date FROM bounds
+),
+closed AS (
+    SELECT CAST(cycle_end_ts AS DATE) AS end_date,
+           greatest(0, hours_purchased - hours_booked_in_cycle) / hours_purchased AS pct
+    FROM usage WHERE hours_purchased > 0 AND cycle_end_ts IS NOT NULL
+)
+SELECT d.as_of_date, count(c.pct) AS training_cycle_count, avg(c.pct) AS avg_pct_unbooked
+FROM days d LEFT JOIN closed c ON c.end_date <= d.as_of_date
+GROUP BY d.as_of_date"""
