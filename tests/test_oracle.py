@@ -63,6 +63,7 @@ CASES = {
     "backtest_error_by_country": (jobs.backtest_error_by_country, backtest.BACKTEST_ERROR_BY_COUNTRY_SQL),
     "cycle_stats": (jobs.cycle_stats, backtest.CYCLE_STATS_SQL),
     "global_rate_history": (jobs.global_rate_history, profiles.GLOBAL_RATE_HISTORY_SQL),
+    "estimate_history": (jobs.estimate_history, breakage.ESTIMATE_HISTORY_SQL),
 }
 
 

@@ -342,3 +342,60 @@ def restatements(published: DataFrame, current: DataFrame) -> DataFrame:
             "revenue_change"
         ),
     )
+
+
+# Independent DuckDB statement of the mart at each of the ten history snapshots.
+ESTIMATE_HISTORY_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE},
+snapshots AS (
+    SELECT unnest([DATE '2025-09-30', DATE '2025-10-30', DATE '2025-11-30', DATE '2025-12-15',
+                   DATE '2025-12-30', DATE '2026-01-15', DATE '2026-01-30', DATE '2026-02-28',
+                   DATE '2026-03-15', DATE '2026-04-17']) AS as_of_date
+),
+enr AS (
+    SELECT u.*, s.student_id IS NOT NULL AS has_student, s.country_code, s.acquisition_channel,
+           s.persona, s.first_subject
+    FROM usage u LEFT JOIN student_dimension s USING (student_id)
+),
+rate AS (
+    SELECT n.as_of_date,
+           avg(greatest(0, e.hours_purchased - e.hours_booked_in_cycle) / e.hours_purchased) AS r
+    FROM enr e JOIN snapshots n ON CAST(e.cycle_end_ts AS DATE) <= n.as_of_date
+    WHERE e.hours_purchased > 0
+    GROUP BY n.as_of_date
+),
+booked AS (
+    SELECT n.as_of_date, a.payment_id, sum(a.hours_booked) AS b
+    FROM lesson_cycle_attribution a JOIN snapshots n ON CAST(a.booking_ts AS DATE) <= n.as_of_date
+    GROUP BY ALL
+),
+rows AS (
+    SELECT e.payment_id, e.payment_date, n.as_of_date, 'actual' AS type,
+           CAST(CASE WHEN e.hours_purchased IS NOT NULL
+                     THEN greatest(0, e.hours_purchased - e.hours_booked_in_cycle) END
+                * e.price_per_hour_usd AS DOUBLE) AS revenue,
+           e.country_code, e.acquisition_channel, e.persona, e.first_subject
+    FROM enr e JOIN snapshots n ON CAST(e.cycle_end_ts AS DATE) <= n.as_of_date
+    UNION ALL
+    SELECT e.payment_id, e.payment_date, n.as_of_date, 'predicted',
+           CASE WHEN r.r IS NULL THEN NULL
+                WHEN (CASE WHEN e.hours_purchased <> 0
+                           THEN COALESCE(b.b, 0) / e.hours_purchased END) > 1 - r.r
+                THEN CAST(CASE WHEN e.hours_purchased IS NOT NULL
+                               THEN greatest(0, e.hours_purchased - COALESCE(b.b, 0)) END AS DOUBLE)
+                     * CAST(e.price_per_hour_usd AS DOUBLE)
+                ELSE CAST(CASE WHEN e.hours_purchased IS NOT NULL
+                               THEN greatest(0, e.hours_purchased) END AS DOUBLE)
+                     * r.r * CAST(e.price_per_hour_usd AS DOUBLE) END,
+           e.country_code, e.acquisition_channel, e.persona, e.first_subject
+    FROM enr e
+    JOIN snapshots n ON CAST(e.cycle_end_ts AS DATE) > n.as_of_date
+    LEFT JOIN booked b ON b.as_of_date = n.as_of_date AND b.payment_id = e.payment_id
+    LEFT JOIN rate r ON r.as_of_date = n.as_of_date
+    WHERE e.has_student
+)
+SELECT payment_id, payment_date, as_of_date,
+       date_trunc('year', payment_date)::DATE AS payment_year,
+       date_trunc('quarter', payment_date)::DATE AS payment_quarter,
+       date_trunc('month', payment_date)::DATE AS payment_month,
+       type, revenue, country_code, acquisition_channel, persona, first_subject AS subject_learned
+FROM rows"""
