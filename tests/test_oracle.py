@@ -11,8 +11,9 @@ import os
 import pytest
 
 from tests.oracle_compare import assert_same
-from unspent.operators import backtest, breakage, checks, cycles, profiles, rates, staging
+from unspent.operators import backtest, breakage, checks, cycles, models, profiles, rates, staging
 from unspent.plans import jobs
+from unspent.streaming import jobs as stream_jobs
 from unspent.sources import payment_exports
 
 CASES = {
@@ -64,6 +65,15 @@ CASES = {
     "cycle_stats": (jobs.cycle_stats, backtest.CYCLE_STATS_SQL),
     "global_rate_history": (jobs.global_rate_history, profiles.GLOBAL_RATE_HISTORY_SQL),
     "estimate_history": (jobs.estimate_history, breakage.ESTIMATE_HISTORY_SQL),
+    "shrunk_cohort_rates": (jobs.shrunk_cohort_rates, models.SHRUNK_COHORT_RATES_SQL),
+    "student_shrunk_rates": (jobs.student_shrunk_rates, models.STUDENT_SHRUNK_RATES_SQL),
+    "raw_profile": (jobs.raw_profile, profiles.RAW_PROFILE_SQL),
+    # Loads and streams must end equal to the full build they maintain.
+    "incremental_payment_load": (jobs.incremental_payment_load, staging.CURRENT_PAYMENTS_SQL),
+    "incremental_lesson_load": (jobs.incremental_lesson_load, staging.CURRENT_LESSONS_SQL),
+    "incremental_mart_refresh": (jobs.incremental_mart_refresh, breakage.BREAKAGE_MART_SQL),
+    "stream_lesson_usage": (stream_jobs.stream_lesson_usage, cycles.HOURS_BOOKED_IN_CYCLE_SQL),
+    "stream_breakage_mart": (stream_jobs.stream_breakage_mart, breakage.BREAKAGE_MART_SQL),
 }
 
 

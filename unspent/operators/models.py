@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.columns import floor0, safe_ratio, snapshot_array, within_cutoff
+from unspent.operators.cycles import CYCLE_MODEL_SQL_CTE
 from unspent.operators.rates import COHORT_KEYS
 
 # Prior weight of the shrinkage estimators, in cycles, when the caller does
@@ -258,3 +259,30 @@ def pace_predict(open_rows: DataFrame, cells: DataFrame) -> DataFrame:
         hours.alias("estimated_unbooked_hours"),
         (hours * F.col("price_per_hour_usd").cast("double")).alias("estimated_breakage_usd"),
     ).drop("_day", "_band", "_s0", "_s1", "_s2", "_s3")
+
+
+# Independent DuckDB statements at 2026-04-17 (date mode) with k = 10 cycles.
+_SHRINK_SQL_CTE = """,
+training AS (
+    SELECT u.student_id, s.country_code, s.persona, s.acquisition_channel,
+           greatest(0, u.hours_purchased - u.hours_booked_in_cycle) / u.hours_purchased AS pct
+    FROM usage u JOIN student_dimension s USING (student_id)
+    WHERE CAST(u.cycle_end_ts AS DATE) <= DATE '2026-04-17' AND u.hours_purchased > 0
+),
+g AS (SELECT avg(pct) AS r FROM training)"""
+
+SHRUNK_COHORT_RATES_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}{_SHRINK_SQL_CTE},
+cohort AS (
+    SELECT country_code, persona, acquisition_channel, count(*) AS n, avg(pct) AS raw
+    FROM training GROUP BY ALL
+),
+country AS (SELECT country_code, avg(pct) AS r FROM training GROUP BY ALL)
+SELECT c.country_code, c.persona, c.acquisition_channel, c.n AS cycle_count, c.raw AS raw_rate,
+       coalesce(k.r, g.r) AS prior_rate,
+       (c.n * c.raw + 10 * coalesce(k.r, g.r)) / (c.n + 10) AS posterior_rate
+FROM cohort c LEFT JOIN country k ON c.country_code = k.country_code CROSS JOIN g"""
+
+STUDENT_SHRUNK_RATES_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}{_SHRINK_SQL_CTE}
+SELECT t.student_id, count(*) AS cycle_count, avg(t.pct) AS raw_rate, any_value(g.r) AS prior_rate,
+       (count(*) * avg(t.pct) + 10 * any_value(g.r)) / (count(*) + 10) AS posterior_rate
+FROM training t CROSS JOIN g GROUP BY t.student_id"""

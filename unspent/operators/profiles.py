@@ -11,6 +11,7 @@ from unspent.functions.columns import floor0, month_start, safe_ratio
 from unspent.operators.breakage import BREAKAGE_SQL_CTE
 from unspent.operators.cycles import CYCLE_MODEL_SQL_CTE
 from unspent.operators.staging import CURRENT_ROWS_SQL_CTE
+from unspent.sources.tables import SCHEMAS
 
 # Relative accuracy requested from approximate sketches.  For distinct
 # counts, 0.01 standard error keeps every count well inside 5%.
@@ -494,3 +495,21 @@ closed AS (
 SELECT d.as_of_date, count(c.pct) AS training_cycle_count, avg(c.pct) AS avg_pct_unbooked
 FROM days d LEFT JOIN closed c ON c.end_date <= d.as_of_date
 GROUP BY d.as_of_date"""
+
+
+def _profile_sql(table: str, columns) -> str:
+    rows = f"(SELECT count(*) FROM {table})"
+    distinct_rows = f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))"
+    parts = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(DISTINCT {c}) AS distinct_count, "
+        f"{rows} - {distinct_rows} AS repeated_rows FROM {table}"
+        for c in columns
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Independent DuckDB statement of the raw profile: one SELECT per column.
+RAW_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_sql(name, schema.fieldNames()) for name, schema in SCHEMAS.items()
+)
