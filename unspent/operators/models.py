@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.columns import floor0, safe_ratio, snapshot_array, within_cutoff
+from unspent.operators.breakage import BREAKAGE_SQL_CTE
 from unspent.operators.cycles import CYCLE_MODEL_SQL_CTE
 from unspent.operators.rates import COHORT_KEYS
 
@@ -286,3 +287,24 @@ STUDENT_SHRUNK_RATES_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}{_SHRINK_SQL_CTE}
 SELECT t.student_id, count(*) AS cycle_count, avg(t.pct) AS raw_rate, any_value(g.r) AS prior_rate,
        (count(*) * avg(t.pct) + 10 * any_value(g.r)) / (count(*) + 10) AS posterior_rate
 FROM training t CROSS JOIN g GROUP BY t.student_id"""
+
+STUDENT_LEVEL_ESTIMATE_SQL = f"""WITH {BREAKAGE_SQL_CTE}{_SHRINK_SQL_CTE},
+own AS (
+    SELECT t.student_id, (count(*) * avg(t.pct) + 10 * any_value(g.r)) / (count(*) + 10) AS r
+    FROM training t CROSS JOIN g GROUP BY t.student_id
+),
+rated AS (
+    SELECT e.*, o.r AS own_rate, coalesce(o.r, g.r) AS use_rate
+    FROM estimated e LEFT JOIN own o USING (student_id) CROSS JOIN g
+)
+SELECT payment_id,
+       CASE WHEN own_rate IS NOT NULL THEN 'student' ELSE 'global' END AS rate_source,
+       use_rate AS rate,
+       CASE WHEN (CASE WHEN hours_purchased <> 0 THEN hours_booked_to_date / hours_purchased END)
+                 > 1 - use_rate THEN 'remaining_hours' ELSE 'global_rate' END AS estimation_method,
+       CASE WHEN (CASE WHEN hours_purchased <> 0 THEN hours_booked_to_date / hours_purchased END)
+                 > 1 - use_rate
+            THEN CAST(hours_remaining AS DOUBLE) * CAST(price AS DOUBLE)
+            ELSE CAST(CASE WHEN hours_purchased IS NOT NULL THEN greatest(0, hours_purchased) END
+                      AS DOUBLE) * use_rate * CAST(price AS DOUBLE) END AS estimated_breakage_usd
+FROM rated"""
