@@ -69,6 +69,7 @@ CASES = {
     "student_shrunk_rates": (jobs.student_shrunk_rates, models.STUDENT_SHRUNK_RATES_SQL),
     "raw_profile": (jobs.raw_profile, profiles.RAW_PROFILE_SQL),
     "student_level_estimate": (jobs.student_level_estimate, models.STUDENT_LEVEL_ESTIMATE_SQL),
+    "backtest_mode_comparison": (jobs.backtest_mode_comparison, backtest.BACKTEST_MODE_COMPARISON_SQL),
     # Loads and streams must end equal to the full build they maintain.
     "incremental_payment_load": (jobs.incremental_payment_load, staging.CURRENT_PAYMENTS_SQL),
     "incremental_lesson_load": (jobs.incremental_lesson_load, staging.CURRENT_LESSONS_SQL),

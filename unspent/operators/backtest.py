@@ -531,3 +531,73 @@ SELECT n.as_of_date,
        (SELECT avg(pct) FROM training t WHERE t.as_of_date = n.as_of_date) AS global_rate,
        (SELECT count(*) FROM evaluable e WHERE e.as_of_date = n.as_of_date) AS evaluable_cycle_count
 FROM snapshots n"""
+
+BACKTEST_MODE_COMPARISON_SQL = f"""WITH {BACKTEST_PREDICTIONS_SQL_CTE},
+date_training AS (
+    SELECT n.as_of_date, k.country_code, k.persona, k.acquisition_channel,
+           greatest(0, k.hours_purchased - k.hours_booked_in_cycle) / k.hours_purchased AS pct
+    FROM known k JOIN snapshots n ON CAST(k.cycle_end_ts AS DATE) <= n.as_of_date
+    WHERE k.hours_purchased > 0
+),
+date_global AS (SELECT as_of_date, avg(pct) AS r FROM date_training GROUP BY as_of_date),
+date_cohort AS (
+    SELECT as_of_date, country_code, persona, acquisition_channel, avg(pct) AS r
+    FROM date_training GROUP BY ALL
+),
+date_country AS (SELECT as_of_date, country_code, avg(pct) AS r FROM date_training GROUP BY ALL),
+date_booked AS (
+    SELECT n.as_of_date, a.payment_id, sum(a.hours_booked) AS b
+    FROM lesson_cycle_attribution a JOIN snapshots n ON CAST(a.booking_ts AS DATE) <= n.as_of_date
+    GROUP BY ALL
+),
+date_evaluable AS (
+    SELECT n.as_of_date, k.payment_id, k.hours_purchased, k.price_per_hour_usd,
+           COALESCE(b.b, 0) AS booked, k.country_code, k.persona, k.acquisition_channel,
+           CAST(CASE WHEN k.hours_purchased IS NOT NULL
+                     THEN greatest(0, k.hours_purchased - k.hours_booked_in_cycle) END
+                * k.price_per_hour_usd AS DOUBLE) AS actual_usd
+    FROM known k
+    JOIN snapshots n
+      ON CAST(k.cycle_end_ts AS DATE) > n.as_of_date
+     AND CAST(k.cycle_end_ts AS DATE) <= DATE '2026-04-17'
+    LEFT JOIN date_booked b ON b.as_of_date = n.as_of_date AND b.payment_id = k.payment_id
+),
+date_rated AS (
+    SELECT e.*, s.cohort_strategy,
+           CASE s.cohort_strategy
+               WHEN 'hierarchy' THEN coalesce(c1.r, c2.r, g.r)
+               WHEN 'generic_only' THEN coalesce(c2.r, g.r)
+               ELSE g.r END AS rate
+    FROM date_evaluable e
+    LEFT JOIN date_global g ON g.as_of_date = e.as_of_date
+    CROSS JOIN (VALUES ('hierarchy'), ('generic_only'), ('global_only')) s(cohort_strategy)
+    LEFT JOIN date_cohort c1
+      ON c1.as_of_date = e.as_of_date AND e.country_code = c1.country_code
+     AND e.persona = c1.persona AND e.acquisition_channel = c1.acquisition_channel
+    LEFT JOIN date_country c2 ON c2.as_of_date = e.as_of_date AND e.country_code = c2.country_code
+),
+date_predictions AS (
+    SELECT as_of_date, cohort_strategy, actual_usd,
+           CASE WHEN rate IS NULL THEN NULL
+                WHEN (CASE WHEN hours_purchased <> 0 THEN booked / hours_purchased END) > 1 - rate
+                THEN CAST(CASE WHEN hours_purchased IS NOT NULL
+                               THEN greatest(0, hours_purchased - booked) END AS DOUBLE)
+                     * CAST(price_per_hour_usd AS DOUBLE)
+                ELSE CAST(CASE WHEN hours_purchased IS NOT NULL
+                               THEN greatest(0, hours_purchased) END AS DOUBLE)
+                     * rate * CAST(price_per_hour_usd AS DOUBLE) END AS estimated_usd
+    FROM date_rated
+),
+by_date AS (
+    SELECT as_of_date, cohort_strategy, count(*) AS date_count,
+           sum(abs(estimated_usd - actual_usd)) / nullif(sum(actual_usd), 0) AS date_wape
+    FROM date_predictions GROUP BY ALL
+),
+by_instant AS (
+    SELECT as_of_date, cohort_strategy, count(*) AS instant_count,
+           sum(abs(estimated_usd - actual_usd)) / greatest(sum(actual_usd), 1e-9) AS instant_wape
+    FROM predictions GROUP BY ALL
+)
+SELECT as_of_date, cohort_strategy, COALESCE(date_count, 0) AS date_count,
+       COALESCE(instant_count, 0) AS instant_count, date_wape, instant_wape
+FROM by_date FULL JOIN by_instant USING (as_of_date, cohort_strategy)"""
