@@ -70,6 +70,10 @@ CASES = {
     "raw_profile": (jobs.raw_profile, profiles.RAW_PROFILE_SQL),
     "student_level_estimate": (jobs.student_level_estimate, models.STUDENT_LEVEL_ESTIMATE_SQL),
     "backtest_mode_comparison": (jobs.backtest_mode_comparison, backtest.BACKTEST_MODE_COMPARISON_SQL),
+    "load_payment_csv": (jobs.load_payment_csv, payment_exports.LOAD_PAYMENT_CSV_SQL),
+    "payment_csv_rejects": (jobs.payment_csv_rejects, payment_exports.PAYMENT_CSV_REJECTS_SQL),
+    "stream_payment_csv_ingest": (stream_jobs.stream_payment_csv_ingest, payment_exports.LOAD_PAYMENT_CSV_SQL),
+    "merge_payment_sources": (jobs.merge_payment_sources, payment_exports.MERGE_PAYMENT_SOURCES_SQL),
     # Loads and streams must end equal to the full build they maintain.
     "incremental_payment_load": (jobs.incremental_payment_load, staging.CURRENT_PAYMENTS_SQL),
     "incremental_lesson_load": (jobs.incremental_lesson_load, staging.CURRENT_LESSONS_SQL),

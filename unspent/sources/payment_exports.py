@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unspent.operators.staging import CURRENT_ROWS_SQL_CTE
+
 REQUIRED = ("payment_id", "student_id", "payment_ts", "hours", "price_per_hour_usd")
 OPTIONAL = ("currency",)
 
@@ -230,3 +232,79 @@ flagged AS (
     FROM current_payments p
 )
 SELECT payment_id, reasons FROM flagged WHERE len(reasons) > 0"""
+
+
+# Independent DuckDB statements of the export load: fields are extracted with
+# a quote-aware pattern instead of a split, then bound by header position.
+EXPORT_LINES_SQL_CTE = r"""
+headers AS (
+    SELECT file_name, string_split(line, ',') AS header
+    FROM payment_csv_lines WHERE line_number = 1
+),
+header_ok AS (
+    SELECT file_name, header,
+           list_has_all(header, ['payment_id', 'student_id', 'payment_ts', 'hours',
+                                 'price_per_hour_usd'])
+           AND len(list_distinct(header)) = len(header)
+           AND list_has_all(['payment_id', 'student_id', 'payment_ts', 'hours',
+                             'price_per_hour_usd', 'currency'], header) AS ok
+    FROM headers
+),
+fields AS (
+    SELECT l.file_name, l.line_number, l.line, h.header, COALESCE(h.ok, false) AS ok,
+           list_transform(regexp_extract_all(l.line, '(?:^|,)("[^"]*"|[^,]*)', 1),
+                          lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"')
+                                              AND ends_with(f, '"')
+                                         THEN f[2:length(f) - 1] ELSE f END) AS f
+    FROM payment_csv_lines l LEFT JOIN header_ok h USING (file_name)
+),
+bound AS (
+    SELECT *,
+           f[list_position(header, 'payment_id')] AS v_id,
+           f[list_position(header, 'student_id')] AS v_student,
+           f[list_position(header, 'payment_ts')] AS v_ts,
+           f[list_position(header, 'hours')] AS v_hours,
+           f[list_position(header, 'price_per_hour_usd')] AS v_price
+    FROM fields
+),
+typed AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(v_id, '[+-]?[0-9]+') THEN TRY_CAST(v_id AS BIGINT) END AS payment_id,
+           CASE WHEN regexp_full_match(v_student, '[+-]?[0-9]+') THEN TRY_CAST(v_student AS BIGINT) END AS student_id,
+           CASE WHEN regexp_full_match(v_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}')
+                THEN try_strptime(v_ts, '%Y-%m-%d %H:%M:%S.%g') END AS payment_ts,
+           CASE WHEN regexp_full_match(v_hours, '[+-]?[0-9]+') THEN TRY_CAST(v_hours AS BIGINT) END AS hours,
+           CASE WHEN regexp_full_match(v_price, '[0-9]+([.][0-9]{1,4})?')
+                THEN TRY_CAST(v_price AS DECIMAL(12, 4)) END AS price_per_hour_usd
+    FROM bound
+),
+classified AS (
+    SELECT *,
+           CASE WHEN NOT ok THEN 'bad_header'
+                WHEN line_number = 1 OR line = '' THEN NULL
+                WHEN len(f) <> len(header) THEN 'field_count'
+                WHEN (v_id <> '' AND payment_id IS NULL) OR (v_student <> '' AND student_id IS NULL)
+                  OR (v_ts <> '' AND payment_ts IS NULL) OR (v_hours <> '' AND hours IS NULL)
+                  OR (v_price <> '' AND price_per_hour_usd IS NULL) THEN 'bad_value'
+           END AS reason
+    FROM typed
+)"""
+
+LOAD_PAYMENT_CSV_SQL = f"""WITH {EXPORT_LINES_SQL_CTE}
+SELECT file_name, line_number, payment_id, student_id, payment_ts, hours, price_per_hour_usd
+FROM classified WHERE reason IS NULL AND line_number <> 1 AND line <> ''"""
+
+PAYMENT_CSV_REJECTS_SQL = f"""WITH {EXPORT_LINES_SQL_CTE}
+SELECT file_name, line_number, line, reason FROM classified WHERE reason IS NOT NULL"""
+
+MERGE_PAYMENT_SOURCES_SQL = f"""WITH {CURRENT_ROWS_SQL_CTE},{EXPORT_LINES_SQL_CTE},
+exported AS (
+    SELECT * FROM classified
+    WHERE reason IS NULL AND line_number <> 1 AND line <> '' AND payment_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY file_name DESC, line_number DESC) = 1
+)
+SELECT payment_id, student_id, payment_ts, hours, price_per_hour_usd, 'payments' AS source
+FROM current_payments
+UNION ALL
+SELECT payment_id, student_id, payment_ts, hours, price_per_hour_usd, 'export'
+FROM exported WHERE payment_id NOT IN (SELECT payment_id FROM current_payments)"""
