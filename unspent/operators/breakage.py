@@ -399,3 +399,26 @@ SELECT payment_id, payment_date, as_of_date,
        date_trunc('month', payment_date)::DATE AS payment_month,
        type, revenue, country_code, acquisition_channel, persona, first_subject AS subject_learned
 FROM rows"""
+
+
+def _mart_sql_at(as_of: str, loaded_until: str | None = None) -> str:
+    """The mart statement at another snapshot, optionally over rows loaded by a time."""
+    sql = BREAKAGE_MART_SQL.replace("DATE '2026-04-17'", f"DATE '{as_of}'")
+    if loaded_until:
+        cut = f"WHERE loaded_at <= TIMESTAMPTZ '{loaded_until}'"
+        sql = sql.replace("    FROM payments\n    QUALIFY", f"    FROM payments {cut}\n    QUALIFY")
+        sql = sql.replace("    FROM lessons\n    QUALIFY", f"    FROM lessons {cut}\n    QUALIFY")
+    return sql
+
+
+# Independent DuckDB statement of the restatements of the 2026-03-31 mart
+# published at 2026-04-01 06:00 UTC.
+LATE_RESTATEMENTS_SQL = f"""SELECT payment_id, p.type AS published_type, p.revenue AS published_revenue,
+       c.type AS current_type, c.revenue AS current_revenue,
+       COALESCE(c.revenue, 0) - COALESCE(p.revenue, 0) AS revenue_change
+FROM ({_mart_sql_at("2026-03-31", "2026-04-01 06:00:00+00")}) p
+FULL JOIN ({_mart_sql_at("2026-03-31")}) c USING (payment_id)
+WHERE p.payment_id IS NULL OR c.payment_id IS NULL
+   OR p.type IS DISTINCT FROM c.type
+   OR (p.revenue IS NULL) <> (c.revenue IS NULL)
+   OR abs(p.revenue - c.revenue) > 1e-9 * (1 + abs(p.revenue))"""
