@@ -75,6 +75,8 @@ CASES = {
     "stream_payment_csv_ingest": (stream_jobs.stream_payment_csv_ingest, payment_exports.LOAD_PAYMENT_CSV_SQL),
     "merge_payment_sources": (jobs.merge_payment_sources, payment_exports.MERGE_PAYMENT_SOURCES_SQL),
     "late_restatements": (jobs.late_restatements, breakage.LATE_RESTATEMENTS_SQL),
+    "pace_curve": (jobs.pace_curve, profiles.PACE_CURVE_SQL),
+    "check_report": (jobs.check_report, checks.CHECK_REPORT_SQL),
     # Loads and streams must end equal to the full build they maintain.
     "incremental_payment_load": (jobs.incremental_payment_load, staging.CURRENT_PAYMENTS_SQL),
     "incremental_lesson_load": (jobs.incremental_lesson_load, staging.CURRENT_LESSONS_SQL),

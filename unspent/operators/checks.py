@@ -276,3 +276,40 @@ SELECT l.lesson_id, l.student_id, l.booking_ts, l.hours_booked,
 FROM current_lessons l
 LEFT JOIN first_start f USING (student_id)
 WHERE l.lesson_id NOT IN (SELECT lesson_id FROM lesson_cycle_attribution)"""
+
+CHECK_REPORT_SQL = f"""WITH {BREAKAGE_SQL_CTE},
+repeats AS (
+    SELECT 'unique_stg_students_student_id' AS check_name, count(*) AS failures
+    FROM (SELECT student_id FROM students WHERE student_id IS NOT NULL
+          GROUP BY student_id HAVING count(*) > 1)
+    UNION ALL SELECT 'unique_stg_payments_payment_id', count(*)
+    FROM (SELECT payment_id FROM payments WHERE payment_id IS NOT NULL
+          GROUP BY payment_id HAVING count(*) > 1)
+    UNION ALL SELECT 'unique_stg_lessons_lesson_id', count(*)
+    FROM (SELECT lesson_id FROM lessons WHERE lesson_id IS NOT NULL
+          GROUP BY lesson_id HAVING count(*) > 1)
+    UNION ALL SELECT 'unique_mart_breakage_revenue_payment_id', count(*)
+    FROM (SELECT payment_id FROM mart WHERE payment_id IS NOT NULL
+          GROUP BY payment_id HAVING count(*) > 1)
+),
+nulls AS (
+    SELECT 'not_null_stg_students_student_id' AS check_name,
+           count(*) FILTER (WHERE student_id IS NULL) AS failures FROM students
+    UNION ALL SELECT 'not_null_stg_payments_payment_id', count(*) FILTER (WHERE payment_id IS NULL) FROM payments
+    UNION ALL SELECT 'not_null_stg_payments_student_id', count(*) FILTER (WHERE student_id IS NULL) FROM payments
+    UNION ALL SELECT 'not_null_stg_lessons_lesson_id', count(*) FILTER (WHERE lesson_id IS NULL) FROM lessons
+    UNION ALL SELECT 'not_null_stg_lessons_student_id', count(*) FILTER (WHERE student_id IS NULL) FROM lessons
+    UNION ALL SELECT 'not_null_mart_breakage_revenue_payment_id', count(*) FILTER (WHERE payment_id IS NULL) FROM mart
+    UNION ALL SELECT 'not_null_mart_breakage_revenue_type', count(*) FILTER (WHERE type IS NULL) FROM mart
+),
+others AS (
+    SELECT 'accepted_values_mart_breakage_revenue_type' AS check_name, count(DISTINCT type) AS failures
+    FROM mart WHERE type IS NOT NULL AND type NOT IN ('actual', 'predicted')
+    UNION ALL
+    SELECT 'coverage_stg_payments_mart_breakage_revenue', count(*)
+    FROM payments p
+    WHERE p.payment_id IS NULL
+       OR p.payment_id NOT IN (SELECT payment_id FROM mart WHERE payment_id IS NOT NULL)
+),
+all_checks AS (SELECT * FROM repeats UNION ALL SELECT * FROM nulls UNION ALL SELECT * FROM others)
+SELECT check_name, failures, failures = 0 AS passed FROM all_checks"""

@@ -513,3 +513,20 @@ def _profile_sql(table: str, columns) -> str:
 RAW_PROFILE_SQL = "\nUNION ALL\n".join(
     _profile_sql(name, schema.fieldNames()) for name, schema in SCHEMAS.items()
 )
+
+PACE_CURVE_SQL = f"""WITH {CYCLE_MODEL_SQL_CTE}{_TRAINING_SQL},
+long_cycles AS (
+    SELECT payment_id, hours_purchased, cycle_start_ts FROM training
+    WHERE epoch_us(cycle_end_ts) - epoch_us(cycle_start_ts) >= CAST(2419200000000 AS BIGINT)
+),
+days AS (SELECT CAST(unnest(range(0, 29)) AS BIGINT) AS day),
+per_cycle AS (
+    SELECT d.day, c.payment_id,
+           COALESCE(sum(COALESCE(a.hours_booked, 0)), 0) / c.hours_purchased AS f
+    FROM long_cycles c CROSS JOIN days d
+    LEFT JOIN lesson_cycle_attribution a
+      ON a.payment_id = c.payment_id AND a.booking_ts < c.cycle_start_ts + d.day * INTERVAL 1 DAY
+    GROUP BY d.day, c.payment_id, c.hours_purchased
+)
+SELECT d.day, (SELECT count(*) FROM long_cycles) AS cycle_count, avg(p.f) AS mean_booked_fraction
+FROM days d LEFT JOIN per_cycle p USING (day) GROUP BY d.day"""
