@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unspent.llm import language, quality, sharding
+from unspent.llm import byte_bpe, language, licenses, packing, quality, sharding, simhash
 
 SHARDS = 40
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 3, 1
 QUALITY_FOLDS, QUALITY_HELD_OUT = 4, 2
 GOOD_FROM = 0.7
+SHINGLE_WORDS, SIMHASH_BITS = 3, 3
+SEQUENCE_TOKENS = 2048
+LICENSE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +69,56 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", in_fold(QUALITY_FOLDS, QUALITY_HELD_OUT).alias("held_out"), quality.scored(model, F.col("text")).alias("score")
     ).withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
+    docs = table(spark, data_dir, "documents")
+    groups = simhash.near_duplicates(docs, "doc_id", "text", SHINGLE_WORDS, SIMHASH_BITS)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, and digests of its ids and of the bytes they decode to."""
+    lines = byte_bpe.read_vocabulary()
+    docs = table(spark, data_dir, "documents")
+    tokens = docs.select("doc_id", byte_bpe.encoded(spark, lines, F.col("text")).alias("ids"))
+    return tokens.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded(spark, lines, F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(docs: DataFrame) -> DataFrame:
+    """The pieces of all documents, packed into sequences of at most 2,048 tokens."""
+    tokens = packing.token_ids(docs.sparkSession, packing.read_tokenizer(), F.col("text"))
+    pieces = packing.cut(docs.select("doc_id", tokens.alias("ids")), "doc_id", "ids", SEQUENCE_TOKENS)
+    stored = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint()
+    return packing.packed(stored, "doc_id", "length", SEQUENCE_TOKENS)
+
+
+def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    return packed_documents(table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and licences named in every document."""
+    docs = table(spark, data_dir, "documents")
+    found = docs.select("doc_id", licenses.scanned(F.col("text"), LICENSE_PHRASES).alias("found")).select("doc_id", "found.*")
+    named = lambda column: F.array_distinct(F.transform(column, lambda m: m["label"]))
+    joined = lambda labels: F.array_join(F.array_sort(labels), ",")
+    starts = F.transform("phrases", lambda m: m["start"])
+    score = F.array_max(F.transform(F.concat("phrases", "licenses"), lambda m: m["score"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        joined(named("phrases")).alias("base_labels"),
+        joined(F.array_union(named("phrases"), named("licenses"))).alias("labels"),
+        F.coalesce(score, F.lit(0.0)).alias("score"),
+    )

@@ -9,42 +9,18 @@ Only built-in column functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Row numbers are given out bucket by bucket; the table of bucket sizes has at most this many rows.
+from unspent.llm.numbering import numbered
+
+#: Row numbers are given out bucket by bucket, each sorted by one task.
 BUCKETS = 4096
 ROUNDS = 6
 #: Longest walk through positions outside the table; see ``permuted``.
 WALK = 32
 
 
-def row_numbers(df: DataFrame, key: str) -> DataFrame:
-    """Add ``row_number`` (from 0, without gaps) and ``n_rows`` to every row.
-
-    The number depends on the set of keys alone, not on files or partitions.  Rows are
-    dealt into hash buckets, numbered by key inside their bucket, and moved up by the sizes
-    of the buckets before it, so no task sees more than one bucket.  Rows that share a key
-    (or have none) take neighbouring numbers in any order.
-    """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS))
-    sizes = df.select(bucket.alias("bucket")).groupBy("bucket").count()
-    ordered = Window.partitionBy(F.lit(0)).orderBy("bucket")
-    offsets = sizes.select(
-        "bucket",
-        (F.sum("count").over(ordered) - F.col("count")).alias("before"),
-        F.sum("count").over(Window.partitionBy(F.lit(0))).alias("n_rows"),
-    )
-    inside = F.row_number().over(Window.partitionBy("bucket").orderBy(key))
-    return (
-        df.withColumn("bucket", bucket)
-        .withColumn("inside", inside)
-        .join(F.broadcast(offsets), "bucket")
-        .withColumn("row_number", F.col("before") + F.col("inside") - 1)
-        .drop("bucket", "inside", "before")
-    )
-
-
 def permuted(x: Column, n: Column, seed: int) -> Column:
     """The image of ``x`` under a seeded permutation of 0 to n - 1.
 
@@ -87,10 +63,10 @@ def shuffled_shards(df: DataFrame, key: str, shards: int, seed: int = 0) -> Data
     they are shuffled once.  Columns of ``df`` named like the added ones are replaced; an
     empty table gives an empty result.
     """
-    numbered = row_numbers(df.drop("shard", "slot", "row_number", "n_rows", "bucket", "inside", "before"), key)
+    rows = numbered(df.drop("shard", "slot", "place", "row_number", "n_rows", "bucket", "inside", "before"), key, BUCKETS)
     place = permuted(F.col("row_number"), F.col("n_rows"), seed)
     return (
-        numbered.withColumn("place", place)
+        rows.withColumn("place", place)
         .withColumn("shard", (F.col("place") % shards).cast("int"))
         .withColumn("slot", ((F.col("place") - F.col("place") % shards) / shards).cast("long"))
         .drop("place", "row_number", "n_rows")
