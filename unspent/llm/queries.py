@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unspent.llm import byte_bpe, language, licenses, packing, quality, sharding, simhash
+from unspent.llm import byte_bpe, language, licenses, lines, near_vectors, packing, quality, sharding, simhash, top_k
 
 SHARDS = 40
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 3, 1
@@ -13,6 +13,7 @@ QUALITY_FOLDS, QUALITY_HELD_OUT = 4, 2
 GOOD_FROM = 0.7
 SHINGLE_WORDS, SIMHASH_BITS = 3, 3
 SEQUENCE_TOKENS = 2048
+QUERY_EVERY = 100
 LICENSE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
@@ -122,3 +123,24 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         joined(F.array_union(named("phrases"), named("licenses"))).alias("labels"),
         F.coalesce(score, F.lit(0.0)).alias("score"),
     )
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier line of any document."""
+    return lines.deduplicated(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector with all others, in 1/1024 steps."""
+    rows = table(spark, data_dir, "embeddings").where(top_k.usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
+    best = top_k.top_inner_products(rows.select(F.col("vec_id").alias("id"), steps.alias("vector")), F.col("id") % QUERY_EVERY == 0)
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of vectors whose cosine is 0.9 or more; one of each group is kept."""
+    rows = table(spark, data_dir, "embeddings")
+    vector = F.when(top_k.usable(F.col("embedding")), F.col("embedding").cast("array<double>"))
+    groups = near_vectors.near_groups(rows.select(F.col("vec_id").alias("id"), vector.alias("vector")))
+    return groups.withColumnRenamed("id", "vec_id").withColumn("kept", F.col("vec_id") == F.col("component_id"))
