@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 from unspent.llm.batches import runs, vectors
 from unspent.llm.components import components, forest
 
-#: Filters that a pair at the limit of similarity shares on average; it misses all with a chance near exp(-SHARED).
-SHARED = 12
+#: Filters that a pair at the limit of similarity shares on average.
+SHARED = 16
 #: Vectors that pass a filter by chance, on average.
 CROWD = 256
 #: Vectors of a filter that are compared in one task at a time.
 PART = 2_000
-#: Blocks of components of the product code.
-BLOCKS = 3
+#: Blocks of components of a product code, and the number of codes.  Directions of one code
+#: share codewords, so a pair that misses one of them is likely to miss more; those of
+#: differently rotated codes are independent.
+BLOCKS, CODES = 2, 8
 
 
 def cap(n: int, size: int, similarity: float) -> tuple[float, int]:
@@ -52,27 +54,35 @@ def cap(n: int, size: int, similarity: float) -> tuple[float, int]:
 
 
 class Filters:
-    """A random product code for vectors of ``size`` components."""
+    """Random product codes for vectors of ``size`` components."""
 
     def __init__(self, size: int, height: float, count: int, seed: int = 0):
         rng = np.random.default_rng(seed)
         blocks = min(BLOCKS, size)
-        self.words = ceil(count ** (1 / blocks))
+        self.words = ceil((count / CODES) ** (1 / blocks))
         self.height = height
-        self.turn = np.linalg.qr(rng.normal(size=(size, size)))[0]
         self.parts = np.array_split(np.arange(size), blocks)
-        # A codeword's length is that of a block of a random unit vector.
-        self.code = [rng.normal(size=(self.words, len(p))) for p in self.parts]
-        self.code = [c / np.linalg.norm(c, axis=1, keepdims=True) * np.sqrt(len(p) / size) for c, p in zip(self.code, self.parts, strict=True)]
+        self.codes = [(np.linalg.qr(rng.normal(size=(size, size)))[0], [self._words(rng, len(p), size) for p in self.parts]) for _ in range(CODES)]
+
+    def _words(self, rng: np.random.Generator, part: int, size: int) -> np.ndarray:
+        """Codewords as long as a block of a random unit vector."""
+        words = rng.normal(size=(self.words, part))
+        return words / np.linalg.norm(words, axis=1, keepdims=True) * np.sqrt(part / size)
 
     def passed(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row and filter for every filter that the rows of ``x`` (unit vectors) pass."""
-        turned = x @ self.turn
-        scores = [turned[:, p] @ c.T for p, c in zip(self.parts, self.code, strict=True)]
+        found = [self._decode(x @ turn, code, i) for i, (turn, code) in enumerate(self.codes)]
+        rows, names = zip(*found, strict=True)
+        return np.concatenate(rows), np.concatenate(names)
+
+    def _decode(self, turned: np.ndarray, code: list[np.ndarray], first: int) -> tuple[np.ndarray, np.ndarray]:
+        """Extend partial sums block by block while the height can still be reached."""
+        scores = [turned[:, p] @ c.T for p, c in zip(self.parts, code, strict=True)]
         reach = np.cumsum([s.max(axis=1) for s in scores][::-1], axis=0)[::-1]
-        rows, total, name = np.arange(len(x)), np.zeros(len(x)), np.zeros(len(x), np.int64)
+        n = len(turned)
+        rows, total, name = np.arange(n), np.zeros(n), np.full(n, first, np.int64)
         for i, s in enumerate(scores):
-            later = reach[i + 1] if i + 1 < len(scores) else np.zeros(len(x))
+            later = reach[i + 1] if i + 1 < len(scores) else np.zeros(n)
             sums = total[:, None] + s[rows]
             at, word = np.nonzero(sums + later[rows, None] >= self.height)
             rows, total, name = rows[at], sums[at, word], name[at] * self.words + word
@@ -136,8 +146,9 @@ def near_groups(rows: DataFrame, similarity: float = 0.9) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part["first"], part["copies"], part["unit"], lists], names=["id", "copies", "unit", "filters"])
 
     passed = distinct.select("first", "copies", "unit").mapInArrow(assign, "id bigint, copies bigint, unit array<double>, filters array<bigint>")
-    entries = passed.select("id", "copies", "unit", "filters", F.explode("filters").alias("filter")).persist()
-    sizes = entries.groupBy("filter").count().where("count > 1")
+    passed = passed.persist()
+    entries = passed.select("id", "copies", "unit", "filters", F.explode("filters").alias("filter"))
+    sizes = passed.select(F.explode("filters").alias("filter")).groupBy("filter").count().where("count > 1")
     parts = F.ceil(F.col("count") / PART).cast("int")
     own = F.pmod(F.xxhash64("id"), parts).cast("int")
     dealt = entries.join(sizes, "filter").select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
@@ -157,7 +168,7 @@ def near_groups(rows: DataFrame, similarity: float = 0.9) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[busy], links[busy], ids[root[busy]])], names=["id", "links", "root"])
 
     found = dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(join, "id bigint, links bigint, root bigint").checkpoint()
-    entries.unpersist()
+    passed.unpersist()
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     classes = (
