@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unspent.llm import byte_bpe, language, licenses, lines, near_vectors, packing, quality, sharding, simhash, top_k
+from unspent.sources.checkpoints import ensure_checkpoint_folder
 
 SHARDS = 40
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 3, 1
@@ -18,6 +19,8 @@ LICENSE_PHRASES = {"mit license": "mit", "apache license": "apache", "general pu
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder; operators that iterate need the session's checkpoint folder."""
+    ensure_checkpoint_folder(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
