@@ -14,29 +14,28 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from unspent.functions.columns import check_mode, unique_dates
 from unspent.operators import cycles as C
 from unspent.operators import staging as S
 from unspent.operators.rates import with_students
+from unspent.sources.checkpoints import ensure_checkpoint_folder
 from unspent.sources.tables import RawTables
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several readers: rows kept on executors, memory then disk."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Compute ``df`` once for several readers and store it in the checkpoint folder.
 
+    Rows persisted in the session would be found again by later jobs over the same folder,
+    even after new files have landed there; a checkpoint belongs to its own job.
+    """
+    ensure_checkpoint_folder(df.sparkSession)
+    return df.checkpoint()
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Store ``df`` and read it back without its lineage.
 
-    A reliable checkpoint into the session's checkpoint folder when one is
-    configured; otherwise the rows are persisted, memory then disk.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` and read it back without its lineage."""
     return materialize(df)
 
 
@@ -108,9 +107,6 @@ class BreakageModel:
         return self.usage(snapshots, mode)
 
     def release(self) -> None:
-        """Drop the persisted intermediates of this model."""
-        for df in self._usage.values():
-            df.unpersist()
+        """Forget the stored intermediates; Spark removes their files when nothing uses them."""
         self._usage.clear()
-        if "cycles_with_next" in self.__dict__:
-            self.__dict__.pop("cycles_with_next").unpersist()
+        self.__dict__.pop("cycles_with_next", None)
