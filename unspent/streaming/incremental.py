@@ -213,18 +213,21 @@ def refresh_mart(
     return state.mart()
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def even_watermarks(raw_tables, runs: int) -> list[dt.datetime]:
     """``runs`` evenly spaced watermarks from the first to the last ``loaded_at``."""
     bounds = None
     for df in raw_tables:
-        row = df.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
+        # Microseconds since the epoch: a collected timestamp would be in the driver's local time.
+        row = df.agg(F.unix_micros(F.min("loaded_at")).alias("lo"), F.unix_micros(F.max("loaded_at")).alias("hi")).first()
         if row["lo"] is None:
             continue
-        lo, hi = row["lo"], row["hi"]
+        lo, hi = (EPOCH + dt.timedelta(microseconds=row[k]) for k in ("lo", "hi"))
         bounds = (lo, hi) if bounds is None else (min(bounds[0], lo), max(bounds[1], hi))
     if bounds is None:
         return []
     lo, hi = bounds
     step = (hi - lo) / runs
-    marks = [lo + step * (i + 1) for i in range(runs - 1)] + [hi]
-    return [m.replace(tzinfo=dt.timezone.utc) if m.tzinfo is None else m for m in marks]
+    return [lo + step * (i + 1) for i in range(runs - 1)] + [hi]
