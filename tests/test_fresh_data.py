@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
 
 from unspent.plans import jobs
+from unspent.streaming.incremental import even_watermarks
 
 
 def test_new_payment_files_are_seen(spark, sf001, tmp_path):
@@ -20,3 +22,15 @@ def test_new_payment_files_are_seen(spark, sf001, tmp_path):
     assert before < jobs.payment_cycles(spark, str(tmp_path)).count() == current
     assert jobs.breakage_mart(spark, str(tmp_path)).count() > before
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_watermarks_do_not_depend_on_the_local_zone(spark, monkeypatch):
+    rows = spark.sql("select timestamp '2025-01-01 00:00:00' as loaded_at union all select timestamp '2025-01-03 12:00:00'")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        marks = even_watermarks([rows], 2)
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert [m.isoformat() for m in marks] == ["2025-01-02T06:00:00+00:00", "2025-01-03T12:00:00+00:00"]
