@@ -90,3 +90,19 @@ def test_stream_export_ingest_loads_each_file_once(spark, small, tmp_path):
     second = SJ.stream_payment_csv_ingest(spark, small, state_dir=root)
     expected = jobs.load_payment_csv(spark, small)
     assert same_rows(first, expected) and same_rows(second, expected)
+
+
+def test_stream_export_ingest_with_repeated_and_split_files(spark, small, tmp_path):
+    lines = RawTables(spark, small).payment_csv_lines
+    data = str(tmp_path / "payment_csv_lines.parquet")
+    root = str(tmp_path / "ingest")
+    # Headers arrive last; every line of the second delivery is a repeat.
+    for part in (F.col("line_number") > 40, F.col("line_number").between(2, 40), F.col("line_number") == 1):
+        lines.where(part).coalesce(1).write.mode("append").parquet(data)
+        SJ.ingest_payment_exports(spark, str(tmp_path), root)
+    lines.unionByName(lines).coalesce(1).write.mode("append").parquet(data)
+    store = SJ.ingest_payment_exports(spark, str(tmp_path), root)
+    assert same_rows(store.table("payments"), jobs.load_payment_csv(spark, small))
+    assert same_rows(SJ.ingested_rejects(store), jobs.payment_csv_rejects(spark, small))
+    once = SJ.stream_payment_csv_ingest(spark, str(tmp_path), state_dir=str(tmp_path / "at_once"))
+    assert same_rows(once, jobs.load_payment_csv(spark, small))

@@ -86,3 +86,22 @@ def test_merge_prefers_main_source_then_latest_line(spark):
     assert merged[7001].source == "payments" and merged[7001].hours == 5
     assert merged[7101].source == "export"
     assert merged[7002].price_per_hour_usd == Decimal("12.5000")
+
+
+def test_quotes_are_read_from_the_left(spark):
+    head = "payment_id,student_id,payment_ts,hours,price_per_hour_usd"
+    start = "1,2,2025-04-01 10:00:00.000,3,"
+    rows = [
+        head,
+        start + '"12',  # unclosed, after all commas: five fields, one of them no number
+        '"1,2,2025-04-01 10:00:00.000,3,12',  # unclosed from the start: a single field
+        start + "12\r",
+        start + "12.",
+        start + '"' * 100_000,
+        start + '"c',
+    ]
+    lines = spark.createDataFrame([("q.csv", i + 1, r) for i, r in enumerate(rows)], X.LINES_SCHEMA)
+    assert {r.line_number: r.reason for r in X.payment_csv_rejects(lines).collect()} == {
+        2: "bad_value", 3: "field_count", 4: "bad_value", 6: "bad_value", 7: "bad_value",
+    }
+    assert [(r.line_number, r.price_per_hour_usd) for r in X.load_payment_csv(lines).collect()] == [(5, Decimal("12"))]

@@ -196,12 +196,7 @@ def load_payment_exports(spark: SparkSession, data_dir: str, database: str = "br
     lines = RawTables(spark, data_dir).payment_csv_lines
     classified = X.classify_lines(lines).persist()
     try:
-        good = classified.where((F.col("_kind") == "data") & F.col("reason").isNull()).select(
-            *X.EXPORT_COLUMNS
-        )
-        bad = classified.where(F.col("reason").isNotNull()).select(
-            "file_name", "line_number", "line", "reason"
-        )
+        good, bad = X.good_lines(classified), X.rejected_lines(classified)
         return {
             "payments": write_table(good, database, "export_payments", "Typed payments from export files."),
             "quarantine": write_table(

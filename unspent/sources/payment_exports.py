@@ -25,12 +25,11 @@ from unspent.operators.staging import CURRENT_ROWS_SQL_CTE
 REQUIRED = ("payment_id", "student_id", "payment_ts", "hours", "price_per_hour_usd")
 OPTIONAL = ("currency",)
 
-# Split on commas outside double quotes (an even number of quotes follows).
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-INTEGER = r"^[+-]?[0-9]+$"
-TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+# \z is the very end of the text; $ would also match before a final carriage return.
+INTEGER = r"^[+-]?[0-9]+\z"
+TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-PRICE = r"^[0-9]+(\.[0-9]{1,4})?$"
+PRICE = r"^[0-9]+(\.[0-9]{0,4})?\z"
 
 LINES_SCHEMA = "file_name string, line_number bigint, line string"
 
@@ -46,9 +45,23 @@ EXPORT_COLUMNS = (
 
 
 def _fields(line: Column) -> Column:
-    """Fields of a line; quotes enclosing a whole field are removed."""
+    """Fields of a line, split on commas outside quotes; quotes enclosing a whole field are removed.
+
+    The pieces between quotes lie outside and inside quotes in turn, and hold no quote
+    themselves.  So a quote followed by ``c`` can stand for a splitting comma and one
+    followed by ``q`` for a quote of the line, whatever the text is.  An unclosed quote
+    reaches to the end of the line.
+    """
+    pieces = F.split(line, '"', -1)
+    marked = F.array_join(
+        F.transform(
+            pieces,
+            lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit('"c'))).otherwise(piece),
+        ),
+        '"q',
+    )
     return F.transform(
-        F.split(line, FIELD_SPLIT, -1),
+        F.transform(F.split(marked, '"c', -1), lambda f: F.replace(f, F.lit('"q'), F.lit('"'))),
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.substring(f, F.lit(2), F.length(f) - 2),
@@ -57,7 +70,7 @@ def _fields(line: Column) -> Column:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header names and whether the header is acceptable."""
+    """One row per file, however often its header was delivered: names and acceptability."""
     names = F.split(F.col("line"), ",", -1)
     allowed = F.array(*[F.lit(c) for c in REQUIRED + OPTIONAL])
     ok = (
@@ -65,9 +78,8 @@ def _headers(lines: DataFrame) -> DataFrame:
         & (F.size(F.array_distinct(names)) == F.size(names))
         & F.forall(names, lambda n: F.array_contains(allowed, n))
     )
-    return lines.where(F.col("line_number") == 1).select(
-        "file_name", names.alias("_header"), ok.alias("_header_ok")
-    )
+    first = lines.where(F.col("line_number") == 1).groupBy("file_name").agg(F.min("line").alias("line"))
+    return first.select("file_name", names.alias("_header"), ok.alias("_header_ok"))
 
 
 def _typed(fields: Column, header: Column) -> tuple[dict[str, Column], Column]:
@@ -101,12 +113,13 @@ def _typed(fields: Column, header: Column) -> tuple[dict[str, Column], Column]:
     return values, good
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
     """Every line with its file's header, its typed values and a ``reason`` (NULL = good).
 
-    ``_kind`` is 'header', 'empty' or 'data'.
+    ``_kind`` is 'header', 'empty' or 'data'.  ``header_lines`` holds the first lines of
+    the files where they did not arrive together with ``lines``.
     """
-    headers = _headers(lines)
+    headers = _headers(lines if header_lines is None else header_lines)
     rows = lines.join(headers, on="file_name", how="left")
     fields = _fields(F.col("line"))
     rows = rows.withColumn("_fields", fields)
@@ -138,26 +151,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def load_payment_csv(lines: DataFrame) -> DataFrame:
     """Typed payments from the good data lines; a line sent twice yields two rows."""
-    classified = classify_lines(lines)
-    return classified.where(
-        (F.col("_kind") == "data") & F.col("reason").isNull()
-    ).select(
-        "file_name",
-        "line_number",
-        "payment_id",
-        "student_id",
-        "payment_ts",
-        "hours",
-        F.col("price_per_hour_usd").cast("decimal(12,4)").alias("price_per_hour_usd"),
-    )
+    return good_lines(classify_lines(lines))
+
+
+def good_lines(classified: DataFrame) -> DataFrame:
+    """The typed payments among classified lines."""
+    return classified.where((F.col("_kind") == "data") & F.col("reason").isNull()).select(*EXPORT_COLUMNS)
+
+
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The unchanged text of rejected lines, with the reason."""
+    return classified.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
 
 
 def payment_csv_rejects(lines: DataFrame) -> DataFrame:
-    return (
-        classify_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("file_name", "line_number", "line", "reason")
-    )
+    return rejected_lines(classify_lines(lines))
 
 
 def merge_payment_sources(current_payments: DataFrame, exported: DataFrame) -> DataFrame:
@@ -274,7 +282,7 @@ typed AS (
            CASE WHEN regexp_full_match(v_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}')
                 THEN try_strptime(v_ts, '%Y-%m-%d %H:%M:%S.%g') END AS payment_ts,
            CASE WHEN regexp_full_match(v_hours, '[+-]?[0-9]+') THEN TRY_CAST(v_hours AS BIGINT) END AS hours,
-           CASE WHEN regexp_full_match(v_price, '[0-9]+([.][0-9]{1,4})?')
+           CASE WHEN regexp_full_match(v_price, '[0-9]+([.][0-9]{0,4})?')
                 THEN TRY_CAST(v_price AS DECIMAL(12, 4)) END AS price_per_hour_usd
     FROM bound
 ),

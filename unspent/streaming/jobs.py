@@ -121,41 +121,52 @@ def stream_breakage_mart(
 def ingest_payment_exports(
     spark: SparkSession, data_dir: str, root: str, files_per_trigger: int | None = None
 ) -> StateStore:
-    """Type and quarantine export lines file by file; a file name is loaded once."""
+    """Type and quarantine export lines as they land; each line of a file counts once.
+
+    Lines are known by (file_name, line_number), so a file delivered again adds nothing and
+    one whose lines arrive in several micro-batches is loaded in full.  Lines that arrive
+    before their file's header wait for it.
+    """
     store = StateStore(spark, root)
+    line_key = ["file_name", "line_number"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        last = store.last_commit()
-        if _already_done(last, batch_id):
+        if _already_done(store.last_commit(), batch_id):
             return
-        lines = batch.persist()
-        seen = store.table("files")
-        fresh = lines if seen is None else lines.join(seen, on="file_name", how="left_anti")
-        classified = X.classify_lines(fresh).persist()
-        good = classified.where((F.col("_kind") == "data") & F.col("reason").isNull()).select(
-            *X.EXPORT_COLUMNS
-        )
-        rejects = classified.where(F.col("reason").isNotNull()).select(
-            "file_name", "line_number", "line", "reason"
-        )
-        files = fresh.select("file_name").distinct()
-        appended = {
-            "payments": store.write(good, "payments"),
-            "rejects": store.write(rejects, "rejects"),
-            "files": store.write(files, "files"),
-        }
-        store.commit_paths({}, {"batch": batch_id}, appended)
-        classified.unpersist()
-        lines.unpersist()
+        lines = batch.dropDuplicates(line_key)
+        seen, headers, waiting = (store.table(t) for t in ("lines", "headers", "waiting"))
+        if seen is not None:
+            lines = lines.join(seen.select(*line_key), on=line_key, how="left_anti")
+        added = {"lines": store.write(lines, "lines")}
+        fresh = spark.read.parquet(added["lines"])
+        added["headers"] = store.write(fresh.where(F.col("line_number") == 1), "headers")
+        new_headers = spark.read.parquet(added["headers"])
+        headers = new_headers if headers is None else headers.unionByName(new_headers)
+        pending = fresh if waiting is None else fresh.unionByName(waiting)
+        ready = pending.join(headers.select("file_name"), on="file_name", how="left_semi")
+        classified = X.classify_lines(ready, headers)
+        added["payments"] = store.write(X.good_lines(classified), "payments")
+        added["rejects"] = store.write(X.rejected_lines(classified), "rejects")
+        held = pending.join(headers.select("file_name"), on="file_name", how="left_anti")
+        store.commit_paths({"waiting": store.write(held, "waiting")}, {"batch": batch_id}, added)
 
     stream = read_raw_stream(spark, data_dir, "payment_csv_lines", files_per_trigger)
     _run(stream, handle, f"{root}/_stream")
     return store
 
 
+def ingested_rejects(store: StateStore) -> DataFrame | None:
+    """The quarantine of an ingest; lines still without a header count as ``bad_header``."""
+    rejects = store.table("rejects")
+    if rejects is None:
+        return None
+    return rejects.unionByName(X.payment_csv_rejects(store.table("waiting")))
+
+
 def stream_payment_csv_ingest(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
+    """Typed payments of all export files that have landed, equal to a load of them at once."""
     root = state_dir or new_job_folder(spark, "stream_payment_csv_ingest")
     store = ingest_payment_exports(spark, data_dir, root)
     typed = store.table("payments")

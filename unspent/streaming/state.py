@@ -21,24 +21,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def work_root(spark: SparkSession) -> str:
-    """The shared folder named by the session: its checkpoint folder, else its warehouse."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "no shared folder: set spark.checkpoint.dir to a folder on the cluster's "
-                "shared file system"
-            )
-        root = f"{warehouse.rstrip('/')}/_unspent_state"
-    return root.rstrip("/")
+from unspent.sources.checkpoints import ensure_checkpoint_folder
 
 
 def new_job_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` below the shared work root."""
-    return f"{work_root(spark)}/unspent/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of ``job`` below the session's checkpoint folder."""
+    return f"{ensure_checkpoint_folder(spark).rstrip('/')}/unspent/{job}/{uuid.uuid4().hex}"
 
 
 class StateStore:
@@ -50,22 +38,34 @@ class StateStore:
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
+    def _steps(self) -> list[int]:
+        """Numbers of the commit folders, newest first (a stopped step may leave an empty one)."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self._commits)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        return sorted((int(f.getPath().getName()) for f in fs.listStatus(folder)), reverse=True)
+
     def last_commit(self) -> dict | None:
         """The newest commit record, or None before the first commit."""
-        try:
-            rows = self.spark.read.option("recursiveFileLookup", "true").text(self._commits).collect()
-        except Exception as exc:  # the folder does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        records = [json.loads(r.value) for r in rows if r.value.strip()]
-        return max(records, key=lambda r: r["seq"]) if records else None
+        for step in self._steps():
+            rows = self.spark.read.text(f"{self._commits}/{step:012d}").collect()
+            if rows:
+                return json.loads(rows[0].value)
+        return None
 
     def table(self, name: str) -> DataFrame | None:
         commit = self.last_commit()
-        if commit is None or name not in commit["tables"]:
+        if commit is None:
             return None
-        return self.spark.read.parquet(*commit["tables"][name])
+        if name in commit["tables"]:
+            return self.spark.read.parquet(commit["tables"][name])
+        # A table that only grows: each record names the folder that its own step added.
+        records = self.spark.read.option("recursiveFileLookup", "true").text(self._commits)
+        added = records.select(F.get_json_object("value", f"$.appended.{name}").alias("path"))
+        paths = [r.path for r in added.where("path is not null").collect()]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def write(self, df: DataFrame, name: str) -> str:
         """Write ``df`` to a fresh folder (not yet part of any commit); returns its path."""
@@ -78,15 +78,12 @@ class StateStore:
     ) -> dict:
         """Record already written folders (and the step's marker) in one commit.
 
-        ``paths`` replace a table's folders; ``appended`` add one to them.
+        ``paths`` replace a table's folder; ``appended`` add one to those of earlier steps.
         """
         last = self.last_commit()
-        tables = {k: list(v) for k, v in last["tables"].items()} if last else {}
-        for name, path in paths.items():
-            tables[name] = [path]
-        for name, path in (appended or {}).items():
-            tables[name] = tables.get(name, []) + [path]
-        record = {"seq": (last["seq"] + 1) if last else 1, "tables": tables, **marker}
+        tables = {**(last["tables"] if last else {}), **paths}
+        step = max(self._steps(), default=0) + 1
+        record = {"seq": step, "tables": tables, "appended": appended or {}, **marker}
         # One small text file per commit; a step that never gets here leaves
         # no record, so its folders are never read.
         self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode(
