@@ -33,6 +33,19 @@ def test_build_fails_on_checks_and_keeps_offenders(spark, tmp_path):
     assert [r.payment_id for r in missing] == [1]
 
 
+def test_offenders_follow_the_newest_build(spark, tmp_path):
+    # A payment without a student, corrected before the second build.
+    bad = write_tables(spark, str(tmp_path / "bad"), payments=payment_rows([(1, None, "2026-01-01 00:00:00", 10, "10")]))
+    report = build.build_mart_report(spark, bad, database="rebuilt")
+    assert not report.where("check_name = 'not_null_stg_payments_student_id'").first().passed
+    kept = spark.table("rebuilt.check_failures_not_null").first()
+    assert (kept.table_name, kept.column_name) == ("stg_payments", "student_id") and '"payment_id":1' in kept.row
+    good = build.build_mart_report(spark, write_tables(spark, str(tmp_path / "good")), database="rebuilt")
+    assert good.where("not passed").count() == 0 and report.where("not passed").count() > 0
+    assert spark.table("rebuilt.check_failures_not_null").count() == 0
+    assert spark.table("rebuilt.int_breakage_actual").schema["breakage_usd"].metadata.get("comment")
+
+
 def test_history_replaces_only_recomputed_snapshots(spark, tmp_path):
     d = write_tables(spark, str(tmp_path / "raw"))
     name = build.write_estimate_history(spark, d, "hist", [D(2026, 2, 15), D(2026, 4, 17)])

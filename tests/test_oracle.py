@@ -11,8 +11,8 @@ import os
 import pytest
 
 from tests.oracle_compare import assert_same
-from unspent.operators import backtest, breakage, checks, cycles, models, profiles, rates, staging
-from unspent.plans import jobs
+from unspent.operators import backtest, breakage, checks, cycles, dashboard, models, profiles, rates, staging
+from unspent.plans import build, jobs
 from unspent.streaming import jobs as stream_jobs
 from unspent.sources import payment_exports
 
@@ -77,6 +77,10 @@ CASES = {
     "late_restatements": (jobs.late_restatements, breakage.LATE_RESTATEMENTS_SQL),
     "pace_curve": (jobs.pace_curve, profiles.PACE_CURVE_SQL),
     "check_report": (jobs.check_report, checks.CHECK_REPORT_SQL),
+    "build_mart_report": (build.build_mart_report, checks.CHECK_REPORT_SQL),
+    "conformed_students": (jobs.conformed_students, staging.CONFORMED_STUDENTS_SQL),
+    "revenue_dashboard_cube": (jobs.revenue_dashboard_cube, dashboard.REVENUE_CUBE_SQL),
+    "estimate_revision_bridge": (jobs.estimate_revision_bridge, dashboard.REVISION_BRIDGE_SQL),
     # Loads and streams must end equal to the full build they maintain.
     "incremental_payment_load": (jobs.incremental_payment_load, staging.CURRENT_PAYMENTS_SQL),
     "incremental_lesson_load": (jobs.incremental_lesson_load, staging.CURRENT_LESSONS_SQL),

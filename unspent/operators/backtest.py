@@ -20,7 +20,6 @@ All snapshots run in one plan keyed by ``as_of_date``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +40,7 @@ from unspent.operators.rates import (
     global_rates,
     training_cycles,
 )
+from unspent.sources.checkpoints import ensure_checkpoint_folder
 
 EVALUABLE_COLUMNS = (
     "payment_id",
@@ -253,18 +253,19 @@ def error_by_country(preds_with_country: DataFrame) -> DataFrame:
     )
 
 
-def _scaled_estimate(scale) -> Column:
-    rate = F.least(F.lit(1.0), F.lit(float(scale)) * F.col("rate"))
+def _scaled_estimate(scale: Column) -> Column:
+    rate = F.least(F.lit(1.0), scale * F.col("rate"))
     _, _, usd = rate_estimate(
         F.col("hours_purchased"), F.col("hours_booked_to_date"), F.col("price_per_hour_usd"), rate
     )
-    return usd
+    return F.when(scale.isNotNull(), usd)
 
 
-def calibrate_scale(
-    lookup: DataFrame, tolerance: float = 1e-7, max_steps: int = 200
-) -> DataFrame:
-    """Smallest factor s on the global rate whose pooled estimate reaches the actual total.
+def calibrate_scale(lookup: DataFrame, by_snapshot: bool = False, max_steps: int = 200) -> DataFrame:
+    """Smallest factor s on the global rate whose estimates reach the actual total.
+
+    One row over all snapshots together, or one per snapshot.  The scale is NULL when no
+    factor reaches the actual total or there is none.
 
     With r = min(1, s x g), a row's estimate is price x min(purchased x r,
     remaining) (the guard switches exactly where the two branches meet), so
@@ -272,65 +273,97 @@ def calibrate_scale(
     k_i = remaining / (purchased x g): concave and piecewise linear.  Newton
     steps from s = 0 stay below the root and reach it exactly once they land
     on its linear piece; each step is one aggregate over the checkpointed
-    rows and returns three numbers to the driver.
+    rows and returns three numbers per snapshot to the driver.
     """
+    group = F.col("as_of_date") if by_snapshot else F.lit(0)
+    p = F.col("hours_purchased").cast("double")
+    b = F.col("hours_booked_to_date").cast("double")
+    price = F.col("price_per_hour_usd").cast("double")
+    g = F.col("rate")
+    linear = F.coalesce((p > 0) & (g > 0) & price.isNotNull(), F.lit(False))
     rows = lookup.where(F.col("cohort_strategy") == "global_only").select(
+        "as_of_date",
+        group.alias("_group"),
         "hours_purchased",
         "hours_booked_to_date",
         "price_per_hour_usd",
         "rate",
         F.col("actual_breakage_usd").alias("actual_usd"),
-    )
-    p = F.col("hours_purchased").cast("double")
-    b = F.col("hours_booked_to_date").cast("double")
-    price = F.col("price_per_hour_usd").cast("double")
-    g = F.col("rate")
-    linear = (p > 0) & (g > 0) & price.isNotNull()
-    rem = F.greatest(F.lit(0.0), p - b)
-    rows = rows.select(
-        "*",
-        linear.alias("_lin"),
         F.when(linear, price * p * g).alias("_c"),
-        F.when(linear, rem / (p * g)).alias("_k"),
-        F.when(~F.coalesce(linear, F.lit(False)), _scaled_estimate(1.0)).alias("_const"),
+        F.when(linear, F.greatest(F.lit(0.0), p - b) / (p * g)).alias("_k"),
+        F.when(~linear, _scaled_estimate(F.lit(1.0))).alias("_const"),
     )
     # Every Newton step scans these rows: store them once.
-    if rows.sparkSession.sparkContext.getCheckpointDir():
-        rows = rows.checkpoint(eager=True)
-    else:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_folder(rows.sparkSession)
+    rows = rows.checkpoint()
+
+    totals = rows.groupBy("_group").agg(F.sum("actual_usd").alias("a")).collect()
+    target = {r["_group"]: r["a"] for r in totals if r["a"] is not None}
+    scales: dict = dict.fromkeys(target, 0.0)
+    searching = set(target)
 
-    totals = rows.agg(F.sum("actual_usd").alias("a"), F.count(F.lit(1)).alias("n")).first()
-    spark = rows.sparkSession
-    schema = "scale double, total_actual_usd double, total_estimated_usd double, wape double"
-    if totals["n"] == 0:
-        return spark.createDataFrame([(None, None, None, None)], schema)
-    target = totals["a"] or 0.0
+    def scale() -> Column:
+        found = F.lit(None).cast("double")
+        for k, s in scales.items():
+            found = F.when(F.col("_group") == F.lit(k), F.lit(s).cast("double")).otherwise(found)
+        return found
 
-    s = 0.0
     for _ in range(max_steps):
-        below = F.col("_k") <= F.lit(s)
-        step = rows.agg(
+        if not searching:
+            break
+        below = F.col("_k") <= scale()
+        steps = rows.where(F.col("_group").isin(*searching)).groupBy("_group").agg(
             (
                 F.coalesce(F.sum(F.when(below, F.col("_c") * F.col("_k"))), F.lit(0.0))
                 + F.coalesce(F.sum("_const"), F.lit(0.0))
             ).alias("k"),
             F.coalesce(F.sum(F.when(~below, F.col("_c"))), F.lit(0.0)).alias("c"),
-        ).first()
-        reached = step["k"] + s * step["c"]
-        if reached >= target or step["c"] <= 0:
-            break
-        nxt = (target - step["k"]) / step["c"]
-        if nxt - s <= tolerance * max(nxt, 1e-300):
-            s = nxt
-            break
-        s = nxt
-    est = _scaled_estimate(s)
-    return rows.agg(
-        F.lit(s).alias("scale"),
-        F.sum("actual_usd").alias("total_actual_usd"),
-        F.sum(est).alias("total_estimated_usd"),
-        pooled_wape(F.sum(F.abs(est - F.col("actual_usd"))), F.sum("actual_usd")).alias("wape"),
+        )
+        for r in steps.collect():
+            key, s = r["_group"], scales[r["_group"]]
+            missing = target[key] - (r["k"] + s * r["c"])
+            if missing <= 1e-9 * abs(target[key]):  # reached, up to rounding of the sums
+                searching.discard(key)
+            elif r["c"] <= 0:
+                scales[key] = None
+                searching.discard(key)
+            else:
+                scales[key] = (target[key] - r["k"]) / r["c"]
+    else:
+        raise RuntimeError(f"the rate scale has not converged after {max_steps} steps")
+    est = F.col("_est")
+    return (
+        rows.withColumn("_scale", scale())
+        .withColumn("_est", _scaled_estimate(F.col("_scale")))
+        .groupBy(*(["as_of_date"] if by_snapshot else []))
+        .agg(
+            F.max("_scale").alias("scale"),
+            F.sum("actual_usd").alias("total_actual_usd"),
+            F.sum(est).alias("total_estimated_usd"),
+            F.when(
+                F.max("_scale").isNotNull(),
+                pooled_wape(F.sum(F.abs(est - F.col("actual_usd"))), F.sum("actual_usd")),
+            ).alias("wape"),
+        )
+    )
+
+
+def published_accuracy(published: DataFrame, final: DataFrame) -> DataFrame:
+    """Score estimates as published at each snapshot against the breakage known at the end."""
+    final = final.select("payment_id", F.col("breakage_usd").alias("_a"), F.lit(True).alias("_settled"))
+    rows = published.join(final, on="payment_id", how="left")
+    e, a = F.col("estimated_breakage_usd"), F.col("_a")
+    both = e.isNotNull() & a.isNotNull()
+    err = F.when(both, e - a)
+    return rows.groupBy("as_of_date").agg(
+        F.count(F.lit(1)).alias("published_count"),
+        F.count("_settled").alias("settled_count"),
+        F.sum(F.when(both, e)).alias("total_estimated_usd"),
+        F.sum(F.when(both, a)).alias("total_actual_usd"),
+        F.avg(err).alias("mean_error_usd"),
+        F.avg(F.abs(err)).alias("mae_usd"),
+        # A NULL total must stay NULL, and greatest() skips NULLs.
+        F.when(F.count(err) > 0, pooled_wape(F.sum(F.abs(err)), F.sum(F.when(both, a)))).alias("wape"),
     )
 
 

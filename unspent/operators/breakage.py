@@ -320,17 +320,11 @@ def restatements(published: DataFrame, current: DataFrame) -> DataFrame:
         F.lit(True).alias("_in_c"),
     )
     both = p.join(c, on="payment_id", how="full")
-    a, b = F.col("published_revenue"), F.col("current_revenue")
-    # Revenue is a double; sums taken in another order may differ in the last
-    # bits, which is not a restatement.
-    revenue_differs = (a.isNull() != b.isNull()) | (
-        F.abs(a - b) > F.lit(1e-9) * (F.lit(1.0) + F.abs(a))
-    )
     differs = (
         F.col("_in_p").isNull()
         | F.col("_in_c").isNull()
         | ~F.col("published_type").eqNullSafe(F.col("current_type"))
-        | F.coalesce(revenue_differs, F.lit(False))
+        | ~F.col("published_revenue").eqNullSafe(F.col("current_revenue"))
     )
     return both.where(differs).select(
         "payment_id",
@@ -412,7 +406,8 @@ def _mart_sql_at(as_of: str, loaded_until: str | None = None) -> str:
 
 
 # Independent DuckDB statement of the restatements of the 2026-03-31 mart
-# published at 2026-04-01 06:00 UTC.
+# published at 2026-04-01 06:00 UTC.  Its rates are means of doubles, whose last bits depend
+# on the order of the rows; hence the tolerance.
 LATE_RESTATEMENTS_SQL = f"""SELECT payment_id, p.type AS published_type, p.revenue AS published_revenue,
        c.type AS current_type, c.revenue AS current_revenue,
        COALESCE(c.revenue, 0) - COALESCE(p.revenue, 0) AS revenue_change

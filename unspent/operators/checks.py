@@ -77,6 +77,21 @@ def not_null(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).withColumn("passed", F.col("null_rows") == 0)
 
 
+def null_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every row with a NULL in a declared column, as JSON, once per such column."""
+    frames = []
+    for t in dict.fromkeys(t for t, _ in NOT_NULL_KEYS):
+        missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), c) for tt, c in NOT_NULL_KEYS if tt == t]))
+        frames.append(
+            tables[t].select(
+                F.lit(t).alias("table_name"),
+                F.explode(missing).alias("column_name"),
+                F.to_json(F.struct("*")).alias("row"),
+            )
+        )
+    return _union(frames)
+
+
 def accepted_values(mart: DataFrame) -> DataFrame:
     return (
         mart.where(F.col("type").isNotNull() & ~F.col("type").isin(*ACCEPTED_TYPES))

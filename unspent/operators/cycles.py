@@ -7,9 +7,9 @@ is attributed by time to the cycle of its student that contains it.
 
 Both steps are ordered scans per student.  A single account can hold a large
 share of all rows, so neither step partitions by student alone: rows are
-partitioned by ``(student_id, UTC day)`` and the little state that crosses a
-day boundary (the first payment of the next day, the last cycle opened on an
-earlier day) is computed from one-row-per-day summaries, whose size per
+partitioned by ``(student_id, hour)`` and the little state that crosses a
+boundary (the first payment of the next slice, the last cycle opened in an
+earlier slice) is computed from one-row-per-slice summaries, whose size per
 student is bounded by the calendar rather than by the data volume.
 """
 
@@ -42,18 +42,18 @@ CYCLE_COLUMNS = (
 SLICE_UNITS = ("DAY", "HOUR")
 
 
-def time_slice(ts: Column, unit: str = "DAY") -> Column:
+def time_slice(ts: Column, unit: str = "HOUR") -> Column:
     """The slice of an instant that partitions per-student ordered scans.
 
-    One UTC day by default; "HOUR" splits an account that concentrates its
-    rows in a few days.  Any width gives the same results.
+    One hour by default, so that no task sorts a whole day of an account that holds a large
+    share of all rows; "DAY" keeps fewer slices.  Any width gives the same results.
     """
     if unit not in SLICE_UNITS:
         raise ValueError(f"slice unit must be one of {SLICE_UNITS}, got {unit!r}")
     return F.date_trunc(unit, ts)
 
 
-def _next_payment(payments: DataFrame, unit: str = "DAY") -> DataFrame:
+def _next_payment(payments: DataFrame, unit: str = "HOUR") -> DataFrame:
     """Add ``_next`` = struct(payment_ts, payment_id) of the student's next payment.
 
     Within a (student, slice) the next payment comes from ``lead``; the last
@@ -87,7 +87,7 @@ def _next_payment(payments: DataFrame, unit: str = "DAY") -> DataFrame:
     )
 
 
-def payment_cycles_with_next(current_payments: DataFrame, unit: str = "DAY") -> DataFrame:
+def payment_cycles_with_next(current_payments: DataFrame, unit: str = "HOUR") -> DataFrame:
     """Cycles plus ``next_payment_id`` (the payment whose instant ends the cycle)."""
     p = _next_payment(
         current_payments.select(
@@ -111,17 +111,17 @@ def payment_cycles_with_next(current_payments: DataFrame, unit: str = "DAY") ->
     )
 
 
-def payment_cycles(current_payments: DataFrame, unit: str = "DAY") -> DataFrame:
+def payment_cycles(current_payments: DataFrame, unit: str = "HOUR") -> DataFrame:
     return payment_cycles_with_next(current_payments, unit).select(*CYCLE_COLUMNS)
 
 
-def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame, unit: str = "DAY") -> DataFrame:
+def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame, unit: str = "HOUR") -> DataFrame:
     """Pair each lesson with the cycle that contains it (an as-of join).
 
     A student's cycles never overlap, so a lesson belongs to the cycle with
     the latest ``(start, payment_id)`` at or before its instant, provided the
     lesson falls before that cycle's end.  Cycles and lessons are merged into
-    one stream per (student, slice) -- a UTC day unless ``unit`` says otherwise
+    one stream per (student, slice) -- an hour unless ``unit`` says otherwise
     -- and the open cycle is carried forward; a lesson whose slice has no
     earlier cycle start takes the last cycle opened in an earlier slice.  No pairs are formed, so a hot account costs a sort, not
     a product.
@@ -224,7 +224,7 @@ ATTRIBUTION_COLUMNS = ("lesson_id", "payment_id", "student_id", "booking_ts", "h
 
 
 def lesson_cycle_attribution(
-    cycles: DataFrame, current_lessons: DataFrame, unit: str = "DAY"
+    cycles: DataFrame, current_lessons: DataFrame, unit: str = "HOUR"
 ) -> DataFrame:
     return attribute_lessons(cycles, current_lessons, unit).select(*ATTRIBUTION_COLUMNS)
 

@@ -105,161 +105,108 @@ def student_level_estimate(estimated: DataFrame, student_rates: DataFrame, glob:
 
 # --- pace model ----------------------------------------------------------------------
 
-# Days into the cycle at which closed cycles are observed for training.
-PACE_GRID = (0, 2, 4, 7, 10, 14, 17, 21, 24, 27)
+# Closed cycles are observed at every third day, for as long as they lasted.
+PACE_STEP_DAYS = 3
 # Width of a booking-pace band (share of bought hours booked so far).
 PACE_BAND = 0.1
-# Cells with fewer observations back off to a coarser cell.
-MIN_CELL = 20
 
 
-def _grid_day(days: Column) -> Column:
-    """The largest grid day at or below ``days`` (days past the grid use its last point)."""
-    g = F.lit(PACE_GRID[0])
-    for d in PACE_GRID[1:]:
-        g = F.when(days >= d, F.lit(d)).otherwise(g)
-    return g
+def _pace_band(booked: Column, purchased: Column) -> Column:
+    """Band of the share booked so far; from 100 % on nothing remains, so one band holds the rest."""
+    return F.least(F.floor(safe_ratio(booked, purchased) / PACE_BAND), F.lit(round(1 / PACE_BAND))).cast("int")
 
 
-def _pace_band(booked: Column, purchased: Column) -> Column:
-    u = safe_ratio(booked, purchased)
-    return F.least(F.floor(u / F.lit(PACE_BAND)), F.lit(int(1.5 / PACE_BAND))).cast("int")
+def _days_until_seen(ts: Column, start_date: Column, mode: str) -> Column:
+    """The first day of the cycle at whose cutoff ``ts`` counts as past (``within_cutoff``)."""
+    days = F.datediff(F.to_date(ts), start_date)
+    if mode == "date":
+        return days
+    return F.when(ts > F.date_trunc("DAY", ts), days + 1).otherwise(days)
 
 
-def pace_training(
-    usage: DataFrame,
-    attributed: DataFrame,
-    students: DataFrame,
-    snapshots,
-    mode: str,
-) -> DataFrame:
-    """Observations (as_of_date, day, band, persona, share) from cycles closed at each snapshot.
+def pace_cells(usage: DataFrame, attributed: DataFrame, snapshots, mode: str) -> DataFrame:
+    """Observed shares per (as_of_date, day, band, persona): their sum ``total`` and number ``n``.
 
-    Each closed cycle with hours bought is observed at the grid days it was
-    still running; ``share`` is the part of the hours unbooked at that day
-    that stayed unbooked.  Only bookings on or before the snapshot exist at
-    training time, and a closed cycle's bookings all are.
+    Each closed cycle with hours bought is observed every few days while it was open, with the
+    bookings that the same cutoff would have shown on that day; its share is the part of the
+    hours unbooked then that stayed unbooked.  A cycle closed at one snapshot is closed at all
+    later ones, so it is counted once, at the first, and the small table of counts is added up
+    over the snapshots.
     """
-    closed_at = F.filter(
-        snapshot_array(snapshots), lambda s: within_cutoff(F.col("cycle_end_ts"), s, mode)
-    )
+    closed_at = F.filter(snapshot_array(snapshots), lambda s: within_cutoff(F.col("cycle_end_ts"), s, mode))
     start_date = F.to_date("cycle_start_ts")
-    length = F.datediff(F.to_date("cycle_end_ts"), start_date)
-    cycles = usage.where(
-        (F.col("hours_purchased") > 0) & F.col("cycle_start_ts").isNotNull()
-    ).select(
+    cycles = usage.where((F.col("hours_purchased") > 0) & F.col("cycle_start_ts").isNotNull()).select(
         "payment_id",
-        "student_id",
+        "persona",
         "hours_purchased",
         "hours_booked_in_cycle",
-        length.alias("_len"),
-        F.explode(closed_at).alias("as_of_date"),
+        (_days_until_seen(F.col("cycle_end_ts"), start_date, mode) - 1).alias("_last_day"),
+        F.array_min(closed_at).alias("closed_by"),
+    ).where(F.col("closed_by").isNotNull() & (F.col("_last_day") >= 0))
+    # Bookings per cycle and day, then one short list per cycle: no longer than the cycle has days.
+    seen = _days_until_seen(F.col("booking_ts"), start_date, mode)
+    per_day = attributed.groupBy("payment_id", seen.alias("seen")).agg(
+        F.coalesce(F.sum("hours_booked"), F.lit(0)).cast("double").alias("hours")
     )
-    running_days = F.filter(F.array(*[F.lit(d) for d in PACE_GRID]), lambda d: d < F.col("_len"))
-    observed = cycles.select("*", F.explode(running_days).alias("day"))
-    # Hours booked by the end of each grid day: lessons summed per (cycle, day
-    # offset) first, then spread to the grid days at or after that offset.
-    offset = F.datediff(F.to_date("booking_ts"), F.to_date("cycle_start_ts"))
-    per_offset = attributed.groupBy("payment_id", offset.alias("_off")).agg(
-        F.sum(F.coalesce("hours_booked", F.lit(0))).alias("_h")
+    booked = per_day.groupBy("payment_id").agg(F.collect_list(F.struct("seen", "hours")).alias("_booked"))
+    observed = cycles.join(booked, on="payment_id", how="left").select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("_last_day"), F.lit(PACE_STEP_DAYS))).alias("day")
     )
-    spread = per_offset.select(
-        "payment_id",
-        "_h",
-        F.explode(
-            F.filter(F.array(*[F.lit(d) for d in PACE_GRID]), lambda d: d >= F.col("_off"))
-        ).alias("day"),
+    so_far = F.aggregate(
+        F.coalesce("_booked", F.array().cast("array<struct<seen:int,hours:double>>")),
+        F.lit(0.0),
+        lambda total, b: total + F.when(b["seen"] <= F.col("day"), b["hours"]).otherwise(0.0),
     )
-    booked_by = spread.groupBy("payment_id", "day").agg(F.sum("_h").alias("_booked"))
-    rows = observed.join(booked_by, on=["payment_id", "day"], how="left").withColumn(
-        "_booked", F.coalesce(F.col("_booked"), F.lit(0))
-    )
-    remaining = floor0(F.col("hours_purchased") - F.col("_booked")).cast("double")
+    rows = observed.withColumn("_so_far", so_far)
+    remaining = F.col("hours_purchased") - F.col("_so_far")
     final = floor0(F.col("hours_purchased") - F.col("hours_booked_in_cycle")).cast("double")
-    share = F.least(F.lit(1.0), F.greatest(F.lit(0.0), final / remaining))
-    persona = students.select("student_id", "persona")
-    return (
+    counts = (
         rows.where(remaining > 0)
-        .join(persona, on="student_id", how="left")
-        .select(
-            "as_of_date",
-            "day",
-            _pace_band(F.col("_booked"), F.col("hours_purchased")).alias("band"),
-            "persona",
-            share.alias("share"),
-        )
+        .groupBy("closed_by", "day", _pace_band(F.col("_so_far"), F.col("hours_purchased")).alias("band"), "persona")
+        .agg(F.sum(F.least(F.lit(1.0), final / remaining)).alias("total"), F.count(F.lit(1)).alias("n"))
     )
-
-
-def pace_cells(training: DataFrame) -> DataFrame:
-    """Mean share per (snapshot, day, band, persona) with its count, plus coarser levels.
-
-    Returns one table with ``level`` 0 (day, band, persona), 1 (day, band),
-    2 (day) and 3 (snapshot only); NULL keys mark the dropped dimensions.
-    """
-    agg = [F.avg("share").alias("share"), F.count(F.lit(1)).alias("n")]
-    cube = training.groupBy("as_of_date", "day", "band", "persona").agg(*agg).select(
-        "as_of_date", "day", "band", "persona", F.lit(0).alias("level"), "share", "n"
-    )
-    by_band = training.groupBy("as_of_date", "day", "band").agg(*agg).select(
-        "as_of_date", "day", "band", F.lit(None).cast("string").alias("persona"), F.lit(1).alias("level"), "share", "n"
-    )
-    by_day = training.groupBy("as_of_date", "day").agg(*agg).select(
-        "as_of_date", "day", F.lit(None).cast("int").alias("band"), F.lit(None).cast("string").alias("persona"),
-        F.lit(2).alias("level"), "share", "n",
-    )
-    overall = training.groupBy("as_of_date").agg(*agg).select(
-        "as_of_date", F.lit(None).cast("int").alias("day"), F.lit(None).cast("int").alias("band"),
-        F.lit(None).cast("string").alias("persona"), F.lit(3).alias("level"), "share", "n",
+    later = F.filter(snapshot_array(snapshots), lambda s: s >= F.col("closed_by"))
+    return (
+        counts.select("*", F.explode(later).alias("as_of_date"))
+        .groupBy("as_of_date", "day", "band", "persona")
+        .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
     )
-    return cube.unionByName(by_band).unionByName(by_day).unionByName(overall)
 
 
-def pace_predict(open_rows: DataFrame, cells: DataFrame) -> DataFrame:
+def pace_predict(open_rows: DataFrame, cells: DataFrame, k: float = DEFAULT_PRIOR_CYCLES) -> DataFrame:
     """Estimated unbooked hours for open rows (keyed by as_of_date) from the learned cells.
 
+    The share of a snapshot, of its day, of its day and band, and of its day, band and persona
+    are each shrunk toward the one before with weight ``k``, so a small cell counts for as much
+    as it holds.  A snapshot with no closed cycle gives NULL.
+
     ``open_rows`` need payment_id, as_of_date, hours_purchased,
     hours_booked_to_date, price_per_hour_usd, persona and cycle_start_date
     (or cycle_start_ts).
     """
-    if "cycle_start_date" in open_rows.columns:
-        start_date = F.col("cycle_start_date")
-    else:
-        start_date = F.to_date("cycle_start_ts")
-    days = F.greatest(F.lit(0), F.datediff(F.col("as_of_date"), start_date))
+    start = "cycle_start_date" if "cycle_start_date" in open_rows.columns else "cycle_start_ts"
+    days = F.greatest(F.lit(0), F.datediff(F.col("as_of_date"), F.to_date(start)))
     rows = open_rows.select(
         "*",
-        _grid_day(days).alias("_day"),
-        _pace_band(F.col("hours_booked_to_date"), F.col("hours_purchased")).alias("_band"),
-    )
-
-    def level(n: int, keys: list[str]) -> DataFrame:
-        c = cells.where((F.col("level") == n) & (F.col("n") >= MIN_CELL))
-        renamed = {"day": "_day", "band": "_band", "persona": "persona"}
-        return c.select(
-            "as_of_date",
-            *[F.col(k).alias(renamed[k]) for k in keys],
-            F.col("share").alias(f"_s{n}"),
-        )
-
-    rows = (
-        rows.join(level(0, ["day", "band", "persona"]), on=["as_of_date", "_day", "_band", "persona"], how="left")
-        .join(level(1, ["day", "band"]), on=["as_of_date", "_day", "_band"], how="left")
-        .join(level(2, ["day"]), on=["as_of_date", "_day"], how="left")
-        .join(
-            cells.where(F.col("level") == 3).select("as_of_date", F.col("share").alias("_s3")),
-            on="as_of_date",
-            how="left",
-        )
+        (days - days % PACE_STEP_DAYS).alias("day"),
+        _pace_band(F.col("hours_booked_to_date"), F.col("hours_purchased")).alias("band"),
     )
-    share = F.coalesce("_s0", "_s1", "_s2", "_s3")
+    share = None
+    for level, keys in enumerate(([], ["day"], ["day", "band"], ["day", "band", "persona"])):
+        total, n = f"_total{level}", f"_n{level}"
+        known = cells.groupBy("as_of_date", *keys).agg(F.sum("total").alias(total), F.sum("n").alias(n))
+        rows = rows.join(known, on=["as_of_date", *keys], how="left")
+        if share is None:
+            share = F.col(total) / F.col(n)
+        else:
+            share = (F.coalesce(total, F.lit(0.0)) + k * share) / (F.coalesce(n, F.lit(0)) + k)
     remaining = floor0(F.col("hours_purchased") - F.col("hours_booked_to_date")).cast("double")
-    hours = remaining * share
+    hours = remaining * F.least(F.lit(1.0), share)
     return rows.select(
-        "*",
-        hours.alias("estimated_unbooked_hours"),
-        (hours * F.col("price_per_hour_usd").cast("double")).alias("estimated_breakage_usd"),
-    ).drop("_day", "_band", "_s0", "_s1", "_s2", "_s3")
+        *open_rows.columns,
+        F.when(share.isNotNull(), hours).alias("estimated_unbooked_hours"),
+        F.when(share.isNotNull(), hours * F.col("price_per_hour_usd").cast("double")).alias("estimated_breakage_usd"),
+    )
 
 
 # Independent DuckDB statements at 2026-04-17 (date mode) with k = 10 cycles.

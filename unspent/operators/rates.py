@@ -66,9 +66,12 @@ def training_cycles(enriched: DataFrame, snapshots, mode: str = "date") -> DataF
 
 
 def _rate_aggs() -> list[Column]:
+    """Cycle count and mean fraction.  A decimal sum is the same in any order of the rows, so
+    equal training sets give equal rates to the last bit."""
+    total = F.sum(F.col("pct_unbooked").cast("decimal(28,18)")).cast("double")
     return [
         F.count(F.lit(1)).alias("cycle_count"),
-        F.avg("pct_unbooked").alias("avg_pct_unbooked"),
+        F.try_divide(total, F.count("pct_unbooked").cast("double")).alias("avg_pct_unbooked"),
     ]
 
 

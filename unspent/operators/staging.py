@@ -90,6 +90,50 @@ def student_dimension(raw_students: DataFrame) -> DataFrame:
     )
 
 
+
+def clean_student_text(students: DataFrame) -> DataFrame:
+    """Student rows with text in one spelling, so that equal values compare equal.
+
+    Campaign tags after the first ``|`` of a channel are cut, outer white space goes, countries
+    become upper case (GB is written UK), the rest lower case, and empty text becomes NULL.
+    """
+    def trimmed(text: Column) -> Column:
+        return F.btrim(text, F.lit(" \t\r\n"))
+
+    country = F.upper(trimmed(F.col("country_code")))
+    cleaned = {
+        "country_code": F.when(country == "GB", "UK").otherwise(country),
+        "acquisition_channel": F.lower(trimmed(F.substring_index("acquisition_channel", "|", 1))),
+        "persona": F.lower(trimmed(F.col("persona"))),
+        "first_subject": F.lower(trimmed(F.col("first_subject"))),
+    }
+    return students.select(
+        "student_id", "join_ts", *[F.nullif(c, F.lit("")).alias(name) for name, c in cleaned.items()]
+    )
+
+
+def conformed_students(students: DataFrame) -> DataFrame:
+    """One row per student: each cleaned attribute where all rows that give one agree.
+
+    A column whose rows disagree is NULL and named in ``conflicts``.  Smallest and largest
+    value tell both, so the aggregate combines map-side whatever a student's number of rows.
+    """
+    columns = ("join_ts", *STUDENT_ATTRIBUTES)
+    bounds = clean_student_text(students).groupBy("student_id").agg(
+        *[f(c).alias(f"_{f.__name__}_{c}") for c in columns for f in (F.min, F.max)]
+    )
+
+    def agree(c: str) -> Column:
+        return F.col(f"_min_{c}") == F.col(f"_max_{c}")
+
+    conflicts = F.array_compact(F.array(*[F.when(~agree(c), c) for c in sorted(columns)]))
+    return bounds.select(
+        "student_id",
+        *[F.when(agree(c), F.col(f"_min_{c}")).alias(c) for c in columns],
+        conflicts.alias("conflicts"),
+    )
+
+
 # Independent DuckDB statements of the staging queries, over the raw tables
 # registered as views; used to cross-check the DataFrame plans.  Instants are
 # normalised to naive UTC so dates do not depend on the connection's zone.
@@ -130,3 +174,28 @@ FROM payments"""
 STAGE_LESSONS_SQL = """SELECT CAST(timezone('UTC', booking_ts) AS DATE) AS booking_date, lesson_id,
        student_id, timezone('UTC', booking_ts) AS booking_ts, hours_booked
 FROM lessons"""
+
+# Independent DuckDB statement of the conformed students.
+CONFORMED_STUDENTS_SQL = """WITH cleaned AS (
+    SELECT student_id, join_ts,
+           nullif(regexp_replace(upper(trim(country_code, e' \\t\\r\\n')), '^GB$', 'UK'), '') AS country_code,
+           nullif(lower(trim(split_part(acquisition_channel, '|', 1), e' \\t\\r\\n')), '') AS acquisition_channel,
+           nullif(lower(trim(persona, e' \\t\\r\\n')), '') AS persona,
+           nullif(lower(trim(first_subject, e' \\t\\r\\n')), '') AS first_subject
+    FROM students
+)
+SELECT student_id,
+       CASE WHEN count(DISTINCT join_ts) = 1 THEN any_value(join_ts) END AS join_ts,
+       CASE WHEN count(DISTINCT country_code) = 1 THEN any_value(country_code) END AS country_code,
+       CASE WHEN count(DISTINCT acquisition_channel) = 1 THEN any_value(acquisition_channel) END
+           AS acquisition_channel,
+       CASE WHEN count(DISTINCT persona) = 1 THEN any_value(persona) END AS persona,
+       CASE WHEN count(DISTINCT first_subject) = 1 THEN any_value(first_subject) END AS first_subject,
+       list_filter([
+           CASE WHEN count(DISTINCT acquisition_channel) > 1 THEN 'acquisition_channel' END,
+           CASE WHEN count(DISTINCT country_code) > 1 THEN 'country_code' END,
+           CASE WHEN count(DISTINCT first_subject) > 1 THEN 'first_subject' END,
+           CASE WHEN count(DISTINCT join_ts) > 1 THEN 'join_ts' END,
+           CASE WHEN count(DISTINCT persona) > 1 THEN 'persona' END
+       ], lambda x: x IS NOT NULL) AS conflicts
+FROM cleaned GROUP BY student_id"""

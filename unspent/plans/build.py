@@ -84,6 +84,35 @@ MART_COLUMN_DOCS = {
 }
 
 
+CYCLE_COLUMN_DOCS = {
+    "payment_id": "Payment key; one row per payment",
+    "student_id": "Paying student",
+    "payment_date": "UTC date of the payment",
+    "cycle_start_date": "UTC date on which the cycle starts",
+    "cycle_end_date": "UTC date on which the cycle ends",
+    "as_of_date": "Snapshot date",
+    "days_into_cycle": "Days from the cycle's start to the snapshot",
+    "days_remaining": "Days from the snapshot to the cycle's end",
+    "hours_purchased": "Hours bought",
+    "hours_booked_in_cycle": "Hours booked over the whole cycle",
+    "hours_booked_to_date": "Hours booked up to the snapshot",
+    "hours_unbooked": "Hours never booked",
+    "hours_remaining": "Hours not booked yet at the snapshot",
+    "price_per_hour_usd": "Price of one hour in USD",
+    "breakage_usd": "Unbooked hours x price",
+    "utilization_pct": "Share of the bought hours booked so far",
+    "expected_booking_pct": "Share that students book on average: 1 - unbooked rate",
+    "is_above_booking_pace": "Whether more than the expected share is booked already",
+    "estimation_method": "'remaining_hours' above the pace, else 'global_rate'",
+    "estimated_unbooked_hours": "Hours expected to stay unbooked",
+    "estimated_breakage_usd": "Estimated unbooked hours x price",
+    "country_code": "Student country",
+    "acquisition_channel": "Student acquisition channel",
+    "persona": "Student persona",
+    "first_subject": "First subject of the student",
+}
+
+
 class ChecksFailed(RuntimeError):
     """Raised by ``build_mart`` when a data check finds offending rows."""
 
@@ -100,27 +129,30 @@ def build_mart(
     Returns the check report (one row per assertion).
     """
     raw = RawTables(spark, data_dir)
+    # One listing of the input files for staging and mart alike, should new ones land meanwhile.
+    m = BreakageModel(raw.students, raw.payments, raw.lessons)
     staged = {
-        "stg_students": S.stage_students(raw.students),
-        "stg_payments": S.stage_payments(raw.payments),
-        "stg_lessons": S.stage_lessons(raw.lessons),
+        "stg_students": S.stage_students(m.raw_students),
+        "stg_payments": S.stage_payments(m.raw_payments),
+        "stg_lessons": S.stage_lessons(m.raw_lessons),
     }
     for name, df in staged.items():
         desc, docs = STAGING_DOCS[name]
         write_table(df, database, name, desc, docs)
 
-    m = BreakageModel(raw.students, raw.payments, raw.lessons)
     actual_name = write_table(
         jobs.breakage_actual_of(m, [as_of]),
         database,
         "int_breakage_actual",
         "Actual breakage of cycles closed at the snapshot (UTC end date <= as_of).",
+        CYCLE_COLUMN_DOCS,
     )
     estimated_name = write_table(
         jobs.breakage_estimated_of(m, [as_of]),
         database,
         "int_breakage_estimated",
         "Estimated breakage of cycles open at the snapshot whose student is known.",
+        CYCLE_COLUMN_DOCS,
     )
     mart = K.breakage_mart(spark.table(actual_name), spark.table(estimated_name))
     mart_name = write_table(mart, database, Q.MART, MART_DOC, MART_COLUMN_DOCS)
@@ -130,25 +162,61 @@ def build_mart(
     return run_checks(spark, tables, database, fail_on_checks)
 
 
+def build_mart_report(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, database: str = "breakage"
+) -> DataFrame:
+    """Build and check all tables; failed checks show in the report and raise no error."""
+    return build_mart(spark, data_dir, database, as_of, fail_on_checks=False)
+
+
 def run_checks(
     spark: SparkSession, tables: dict[str, DataFrame], database: str, fail: bool = True
 ) -> DataFrame:
-    """Run the assertions; write offending rows of failed ones; raise when asked."""
-    report = Q.report(tables)
-    report_name = write_table(report, database, "check_report", "Data checks after the build.")
-    failed = [r.check_name for r in spark.table(report_name).where(~F.col("passed")).collect()]
+    """Run the assertions, keep the offending rows of each kind, and raise when asked.
+
+    The tables of offending rows are rebuilt each time, so a passing check leaves an empty one.
+    """
+    report_name = write_table(Q.report(tables), database, "check_report", "Data checks after the build.")
+    # One row per assertion, detached from the table, which the next build replaces.
+    rows = spark.table(report_name).collect()
     offenders = {
         "unique": Q.unique(tables),
-        "not_null": Q.not_null(tables).where(~F.col("passed")),
+        "not_null": Q.null_rows(tables),
         "accepted_values": Q.accepted_values(tables[Q.MART]),
         "coverage": Q.coverage(tables["stg_payments"], tables[Q.MART]),
     }
-    for kind, rows in offenders.items():
-        if any(name.startswith(kind) for name in failed):
-            write_table(rows, database, f"check_failures_{kind}", f"Offending rows of the {kind} checks.")
+    for kind, found in offenders.items():
+        write_table(found, database, f"check_failures_{kind}", f"Offending rows of the {kind} checks.")
+    failed = sorted(r.check_name for r in rows if not r.passed)
     if failed and fail:
-        raise ChecksFailed(f"{len(failed)} data checks failed: {', '.join(sorted(failed))}")
-    return spark.table(report_name)
+        raise ChecksFailed(f"{len(failed)} data checks failed: {', '.join(failed)}")
+    return spark.createDataFrame(rows, "check_name string, failures bigint, passed boolean")
+
+
+def write_dashboard_cube(
+    spark: SparkSession, data_dir: str, database: str = "breakage", as_of=DEFAULT_AS_OF, grain: str = "month"
+) -> str:
+    """Rebuild the dashboard's table of revenue under every filter."""
+    return write_table(
+        jobs.revenue_dashboard_cube(spark, data_dir, as_of, grain),
+        database,
+        "revenue_dashboard_cube",
+        "Breakage revenue per period and type under every filter on student attributes.",
+    )
+
+
+def write_combined_mart(
+    spark: SparkSession, data_dir: str, database: str = "breakage", as_of=DEFAULT_AS_OF
+) -> str:
+    """Rebuild the mart over both billing sources, setting rejected export lines aside."""
+    load_payment_exports(spark, data_dir, database)
+    return write_table(
+        jobs.combined_source_mart(spark, data_dir, as_of),
+        database,
+        "mart_breakage_revenue_combined",
+        "Breakage revenue per payment over both billing sources.",
+        {**MART_COLUMN_DOCS, "source": "'payments' or 'export': where the payment came from"},
+    )
 
 
 def write_backtest(

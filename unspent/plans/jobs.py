@@ -8,6 +8,7 @@ the action (``collect``, ``write`` ...).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from unspent.functions.columns import (
     HISTORY_SNAPSHOTS,
     check_mode,
     date_lit,
+    unique_dates,
     within_cutoff,
 )
 from unspent.operators import backtest as B
@@ -27,6 +29,7 @@ from unspent.operators import breakage as K
 from unspent.operators import checks as Q
 from unspent.operators import models as M
 from unspent.operators import cycles as C
+from unspent.operators import dashboard as D
 from unspent.operators import profiles as P
 from unspent.operators import staging as S
 from unspent.operators.rates import COHORT_KEYS, cohort_rates as _cohort_rates
@@ -72,6 +75,10 @@ def student_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return model(spark, data_dir).students
 
 
+def conformed_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.conformed_students(RawTables(spark, data_dir).students)
+
+
 # --- cycles and usage ----------------------------------------------------------
 
 
@@ -202,6 +209,16 @@ def revenue_rollup(
     return K.revenue_rollup(breakage_mart(spark, data_dir, as_of), grain, split)
 
 
+def revenue_dashboard_cube(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, grain: str = "month"
+) -> DataFrame:
+    return D.revenue_cube(breakage_mart(spark, data_dir, as_of), grain)
+
+
+def estimate_revision_bridge(spark: SparkSession, data_dir: str, snapshots=HISTORY_SNAPSHOTS) -> DataFrame:
+    return D.revision_bridge(estimate_history(spark, data_dir, snapshots), snapshots)
+
+
 # --- backtest ------------------------------------------------------------------------
 
 
@@ -349,6 +366,37 @@ def calibrate_rate_scale(
     return B.calibrate_scale(lookup)
 
 
+def rate_scale_by_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots=DEFAULT_SNAPSHOTS,
+    dataset_end=DEFAULT_DATASET_END,
+) -> DataFrame:
+    """The calibrating factor on the global rate of each snapshot: below 1, its estimates ran high."""
+    _, lookup, _ = backtest_rows(model(spark, data_dir), snapshots, dataset_end, "instant")
+    return B.calibrate_scale(lookup, by_snapshot=True)
+
+
+def published_estimate_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots=DEFAULT_SNAPSHOTS,
+    dataset_end=DEFAULT_DATASET_END,
+) -> DataFrame:
+    """Score each snapshot's estimates as they could be published: from rows loaded by that day."""
+    raw = RawTables(spark, data_dir)
+    students, payments, lessons = raw.students, raw.payments, raw.lessons
+    published = []
+    for day in unique_dates(snapshots):
+        loaded = F.to_date("loaded_at") <= date_lit(day)
+        then = BreakageModel(students, payments.where(loaded), lessons.where(loaded))
+        published.append(
+            breakage_estimated_of(then, [day]).select("as_of_date", "payment_id", "estimated_breakage_usd")
+        )
+    final = breakage_actual_of(BreakageModel(students, payments, lessons), [dataset_end])
+    return B.published_accuracy(reduce(DataFrame.unionByName, published), final)
+
+
 def global_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production rate as computed on every day of the data (date mode)."""
     m = model(spark, data_dir)
@@ -520,6 +568,14 @@ def merge_payment_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.merge_payment_sources(m.current_payments, exported)
 
 
+def combined_source_mart(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The mart over both billing sources: payments of either end cycles and use up lessons."""
+    raw = RawTables(spark, data_dir)
+    merged = cut_lineage(merge_payment_sources(spark, data_dir))
+    m = BreakageModel(raw.students, raw.payments, raw.lessons, current_payments=merged)
+    return breakage_mart_of(m, [as_of]).join(merged.select("payment_id", "source"), on="payment_id")
+
+
 def payment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
     return X.payment_quarantine(m.current_payments, m.raw_students)
@@ -619,8 +675,9 @@ def student_level_estimate(
 
 def pace_model_of(m: BreakageModel, open_rows: DataFrame, snapshots, mode: str) -> DataFrame:
     """Pace-model estimates for open rows keyed by ``as_of_date``, trained per snapshot."""
-    training = M.pace_training(m.usage(snapshots, mode), m.attributed, m.students, snapshots, mode)
-    return M.pace_predict(open_rows, M.pace_cells(training))
+    # A few counts per day, band and persona: stored once, as each level of the estimate reads them.
+    cells = cut_lineage(M.pace_cells(m.usage(snapshots, mode), m.attributed, snapshots, mode))
+    return M.pace_predict(open_rows, cells)
 
 
 def pace_model_estimate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

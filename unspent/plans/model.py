@@ -43,8 +43,15 @@ class BreakageModel:
     """Intermediates of the breakage model over one set of raw tables."""
 
     def __init__(
-        self, students: DataFrame, payments: DataFrame, lessons: DataFrame, slice_unit: str = "DAY"
+        self,
+        students: DataFrame,
+        payments: DataFrame,
+        lessons: DataFrame,
+        slice_unit: str = "HOUR",
+        current_payments: DataFrame | None = None,
     ):
+        """``current_payments`` takes the place of the newest loads of ``payments`` where given."""
+        self._given_payments = current_payments
         self.slice_unit = slice_unit
         self.raw_students = students
         self.raw_payments = payments
@@ -62,6 +69,8 @@ class BreakageModel:
 
     @cached_property
     def current_payments(self) -> DataFrame:
+        if self._given_payments is not None:
+            return self._given_payments
         return S.current_payments(self.raw_payments)
 
     @cached_property

@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from unspent.sources.checkpoints import ensure_checkpoint_folder
+
 
 def ensure_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    """Create the database where it is missing.
+
+    An in-memory catalog forgets its tables with the session, but their files would stay in the
+    warehouse and block the next session's; there the database gets a folder of its own.
+    """
+    location = ""
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
+        folder = f"{ensure_checkpoint_folder(spark).rstrip('/')}/unspent/tables/{uuid.uuid4().hex}"
+        location = f" LOCATION '{_sql_text(folder)}'"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
 
 
 def _sql_text(text: str) -> str:
