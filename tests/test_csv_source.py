@@ -41,9 +41,34 @@ def test_csv_round_trip_gives_the_same_mart(spark, tmp_path):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_reordered_header_fails(spark, tmp_path):
+def test_columns_bind_by_header_name(spark, tmp_path):
     parquet = write_tables(spark, str(tmp_path / "p"))
     csv = str(tmp_path / "c")
-    to_csv(spark, parquet, csv, "payments", ["student_id", "payment_id", "payment_ts", "hours", "price_per_hour_usd", "loaded_at"])
+    to_csv(spark, parquet, csv, "payments", ["student_id", "price_per_hour_usd", "payment_id", "payment_ts", "hours"])
+    got, expected = RawTables(spark, csv).payments, RawTables(spark, parquet).payments
+    assert got.columns == expected.columns and got.where("loaded_at is null").count() == 0
+    assert got.drop("loaded_at").exceptAll(expected.drop("loaded_at")).count() == 0
+
+
+def test_missing_column_and_bad_value_fail(spark, tmp_path):
+    parquet = write_tables(spark, str(tmp_path / "p"))
+    to_csv(spark, parquet, str(tmp_path / "c"), "payments", ["payment_id", "payment_ts", "hours"])
+    with pytest.raises(ValueError, match="student_id"):
+        RawTables(spark, str(tmp_path / "c")).payments
+    (tmp_path / "d").mkdir()
+    (tmp_path / "d" / "lessons.csv").write_text(
+        "lesson_id,student_id,booking_ts,hours_booked\n1,2,2026-01-01 00:00:00.000,one\n"
+    )
     with pytest.raises(Exception):
-        RawTables(spark, csv, "csv").payments.collect()
+        RawTables(spark, str(tmp_path / "d")).lessons.collect()
+
+
+def test_text_comes_through_unchanged(spark, tmp_path):
+    # Made-up text: quotes, commas, line breaks, white space, an empty text and a NULL.
+    (tmp_path / "students.csv").write_text(
+        "persona,student_id,join_ts,country_code,acquisition_channel,first_subject\n"
+        '"a ""b"", c\nd",1,,"", x ,"fran\u00e7ais "\n', encoding="utf-8"
+    )
+    r = RawTables(spark, str(tmp_path)).students.first()
+    assert (r.persona, r.student_id, r.join_ts) == ('a "b", c\nd', 1, None)
+    assert (r.country_code, r.acquisition_channel, r.first_subject) == ("", " x ", "fran\u00e7ais ")

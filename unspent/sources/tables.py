@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HOURS = T.DecimalType(12, 2)
@@ -68,38 +69,59 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw table ``name`` (``<name>.parquet`` or ``<name>.csv``, file or folder)."""
-    if fmt == "csv":
-        return read_raw_csv(spark, os.path.join(data_dir, f"{name}.csv"), name)
-    path = os.path.join(data_dir, f"{name}.parquet")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read raw table ``name`` (``<name>.parquet`` or ``<name>.csv``, file or folder).
+
+    With no ``fmt`` the CSV extract is read where the folder holds one and no Parquet table.
+    """
+    parquet, csv = (os.path.join(data_dir, f"{name}.{kind}") for kind in ("parquet", "csv"))
+    if fmt == "csv" or (fmt is None and not _status(spark, parquet) and _status(spark, csv)):
+        return read_raw_csv(spark, csv, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(parquet)
+
+
+# Extracts quote text as RFC 4180 does.  An empty field is NULL and a quoted empty one is empty
+# text: the reader tells them apart only if NULL has a spelling that no field has.
+CSV_OPTIONS = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    "nullValue": "\0NULL\0",
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSS]",
+}
+# Load time of rows from an extract without one: each row there is current.
+ALWAYS_CURRENT = "1970-01-01 00:00:00"
 
 
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headered CSV extract of raw table ``name`` with its declared schema.
+    """Read a headered CSV extract of raw table ``name`` with its declared types.
 
-    The header is checked against the schema's column names (a reordered or
-    renamed column fails instead of being bound by position), and a value that
-    does not parse fails the read.
+    Values go to columns by header name.  A missing column raises (``loaded_at`` may be left
+    out, when the extract holds current rows only), and a value that does not parse fails the
+    read.  Files of one extract must share one header.
     """
-    return (
-        spark.read.schema(SCHEMAS[name])
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSS]")
-        .csv(path)
-    )
+    declared = SCHEMAS[name]
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    missing = [c for c in declared.fieldNames() if c not in header and c != "loaded_at"]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    types = {f.name: f.dataType for f in declared.fields}
+    schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    if "loaded_at" in types and "loaded_at" not in header:
+        rows = rows.withColumn("loaded_at", F.lit(ALWAYS_CURRENT).cast("timestamp"))
+    return rows.select(*declared.fieldNames())
 
 
 class RawTables:
     """The raw tables of one folder, read lazily with declared schemas.
 
-    ``fmt`` is "parquet" (default) or "csv" for headered CSV extracts.
+    ``fmt`` is "parquet", "csv" for headered CSV extracts, or None for whichever is there.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str | None = None):
         use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
@@ -125,11 +147,11 @@ class RawTables:
         return self._read("payment_csv_lines")
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+def _status(spark: SparkSession, path: str):
+    """The file system's entry of ``path``, or None where there is none."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
 
 
 def read_raw_stream(
@@ -145,6 +167,6 @@ def read_raw_stream(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if _is_directory(spark, path):
+    if _status(spark, path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
