@@ -67,7 +67,7 @@ def _next_payment(payments: DataFrame, unit: str = "HOUR") -> DataFrame:
     p = p.withColumn("_next", F.lead(F.struct("payment_ts", "payment_id")).over(in_day)).withColumn(
         "_pos", F.row_number().over(in_day)
     )
-    # The first payment of each (student, day) slice, from the same window.
+    # The first payment of each (student, slice), from the same window.
     firsts = p.where(F.col("_pos") == 1).select(
         "student_id", "_day", F.struct("payment_ts", "payment_id").alias("_first")
     )
@@ -170,7 +170,7 @@ def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame, unit: str =
 
     # The last cycle opened on any earlier day, for each (student, lesson day),
     # from two small inputs that never pass through the lesson window: the
-    # last cycle start of each (student, day) and the distinct lesson days.
+    # last cycle start of each (student, slice) and the distinct slices with lessons.
     latest_first = Window.partitionBy("student_id", "_day").orderBy(
         F.col("_ts").desc(), F.col("payment_id").desc()
     )
