@@ -119,20 +119,22 @@ def near_groups(rows: DataFrame, similarity: float = 0.9) -> DataFrame:
     """(id, n_links, component_id) for every row of (id, vector array<double>).
 
     Rows link when the cosine of their vectors is at least ``similarity``.  ``n_links``
-    counts linked rows; ``component_id`` is the smallest id reachable over links.  A NULL or
-    zero vector links with nothing.  Equal vectors are compared as one.
+    counts linked rows, copies of the row itself among them; ``component_id`` is the smallest
+    id reachable over links.  A NULL or zero vector and a row without an id link with nothing.
+    Shorter vectors count as ending in zeros.  Equal vectors are compared as one.
     """
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     whole = rows.select("id", "vector", norm.alias("norm"))
     distinct = (
-        whole.where("norm > 0 and norm < double('infinity')")
+        whole.where("id is not null and norm > 0 and norm < double('infinity')")
         .groupBy(F.transform("vector", lambda x: x + 0.0).alias("vector"))
         .agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.first("norm").alias("norm"))
         .select("first", "copies", F.transform("vector", lambda x: x / F.col("norm")).alias("unit"), "vector")
         .checkpoint()
     )
     n, size = distinct.agg(F.count("*"), F.max(F.size("unit"))).first()
-    filters = Filters(size or 1, *cap(n, size or 1, similarity))
+    size = size or 1
+    filters = Filters(size, *cap(n, size, similarity))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +147,8 @@ def near_groups(rows: DataFrame, similarity: float = 0.9) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(name[order]))
                 yield pa.RecordBatch.from_arrays([part["first"], part["copies"], part["unit"], lists], names=["id", "copies", "unit", "filters"])
 
-    passed = distinct.select("first", "copies", "unit").mapInArrow(assign, "id bigint, copies bigint, unit array<double>, filters array<bigint>")
+    padded = F.concat("unit", F.array_repeat(F.lit(0.0), F.lit(size) - F.size("unit")))
+    passed = distinct.select("first", "copies", padded.alias("unit")).mapInArrow(assign, "id bigint, copies bigint, unit array<double>, filters array<bigint>")
     passed = passed.persist()
     entries = passed.select("id", "copies", "unit", "filters", F.explode("filters").alias("filter"))
     sizes = passed.select(F.explode("filters").alias("filter")).groupBy("filter").count().where("count > 1")
@@ -175,7 +178,7 @@ def near_groups(rows: DataFrame, similarity: float = 0.9) -> DataFrame:
         distinct.withColumnRenamed("first", "id").join(counts, "id", "left").join(groups, "id", "left")
         .select(F.col("vector").alias("same"), F.coalesce("links", F.lit(0)).alias("links"), "copies", F.coalesce("component", "id").alias("component"))
     )
-    plain = whole.withColumn("same", F.transform("vector", lambda x: x + 0.0))
+    plain = whole.withColumn("same", F.when(F.col("id").isNotNull(), F.transform("vector", lambda x: x + 0.0)))
     return plain.join(classes, "same", "left").select(
         "id", F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )

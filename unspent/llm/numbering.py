@@ -12,7 +12,8 @@ def numbered(df: DataFrame, key: str, buckets: int, group: list[str] | None = No
     Rows are dealt into hash buckets of their key, numbered by key inside their bucket and
     moved up by the sizes of the buckets before it.  The number depends on the keys alone,
     not on files or partitions.  Rows that share a key (or have none) take neighbouring
-    numbers in any order.  Also adds ``n_rows``, the size of the group.
+    numbers in any order.  Also adds ``n_rows``, the size of the group.  Callers keep columns
+    of unknown names in a struct, where they can't clash with those made here.
     """
     group = group or []
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("bucket")

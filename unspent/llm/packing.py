@@ -177,7 +177,8 @@ def packed(items: DataFrame, key: str, length: str, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to items whose length is from 1 to ``capacity``.
 
     ``items`` is read twice and must not change in between: pass stored rows.  Bins are
-    filled from offset 0 without gaps.
+    filled from offset 0 without gaps.  Columns of ``items`` named like the added ones are
+    replaced.
     """
     counts = {r[length]: r["count"] for r in items.groupBy(length).count().collect()}
     plan = planned(counts, capacity)
@@ -197,10 +198,9 @@ def packed(items: DataFrame, key: str, length: str, capacity: int) -> DataFrame:
             out[1, rows] = found[:, 2]
         return pa.StructArray.from_arrays([pa.array(out[0]), pa.array(out[1])], names=["sequence_id", "offset"])
 
-    rows = numbered(items, key, BUCKETS, group=[length], to="number")
-    return rows.withColumn("place", place(length, "number")).select(
-        *[F.col(c) for c in items.columns], "place.sequence_id", "place.offset"
-    )
+    rows = items.drop("sequence_id", "offset").select(F.struct("*").alias("item"), F.col(key).alias("key"), F.col(length).alias("length"))
+    rows = numbered(rows, "key", BUCKETS, group=["length"], to="number")
+    return rows.withColumn("place", place("length", "number")).select("item.*", "place.sequence_id", "place.offset")
 
 
 @lru_cache(maxsize=1)

@@ -63,11 +63,11 @@ def shuffled_shards(df: DataFrame, key: str, shards: int, seed: int = 0) -> Data
     they are shuffled once.  Columns of ``df`` named like the added ones are replaced; an
     empty table gives an empty result.
     """
-    rows = numbered(df.drop("shard", "slot", "place", "row_number", "n_rows", "bucket", "inside", "before"), key, BUCKETS)
+    rows = numbered(df.drop("shard", "slot").select(F.struct("*").alias("row"), F.col(key).alias("key")), "key", BUCKETS)
     place = permuted(F.col("row_number"), F.col("n_rows"), seed)
     return (
         rows.withColumn("place", place)
         .withColumn("shard", (F.col("place") % shards).cast("int"))
         .withColumn("slot", ((F.col("place") - F.col("place") % shards) / shards).cast("long"))
-        .drop("place", "row_number", "n_rows")
+        .select("row.*", "shard", "slot")
     )

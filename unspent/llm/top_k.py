@@ -101,9 +101,10 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int = 10, lead: int
     """(query_id, rank, id, score): each query's ``k`` best among all other rows.
 
     ``rows`` has (id bigint, vector array<double>) with usable vectors only; shorter vectors
-    count as ending in zeros.  Equal scores rank by id.  Sums of whole numbers are exact up
-    to 2 ** 53.
+    count as ending in zeros.  Equal scores rank by id.  Rows without an id take no part, and
+    copies of a row count once.  Sums of whole numbers are exact up to 2 ** 53.
     """
+    rows = rows.where("id is not null")
     size = rows.agg(F.max(F.size("vector"))).first()[0] or 1
     padded = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(size) - F.size("vector")))
     rows = rows.select("id", padded.alias("vector"), is_query.alias("is_query"))
@@ -121,7 +122,7 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int = 10, lead: int
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pieces in groupby(runs(batches, ["block", "stripe"]), key=lambda r: r[0]):
             asked: list[pa.RecordBatch] = []
-            best = None
+            best, last = None, None
             for (is_query,), piece in runs((p for _, p in pieces), ["is_query"]):
                 if is_query:
                     asked.append(piece)
@@ -130,8 +131,13 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int = 10, lead: int
                     break
                 if best is None:
                     table = pa.Table.from_batches(asked).combine_chunks().to_batches()[0]
-                    best = Best(table["id"].to_numpy(), vectors(table["vector"]), turn, min(lead, size), k)
+                    names, at = np.unique(table["id"].to_numpy(), return_index=True)
+                    best = Best(names, vectors(table["vector"])[at], turn, min(lead, size), k)
                 ids, found = piece["id"].to_numpy(), vectors(piece["vector"])
+                new = np.r_[ids[0] != last, ids[1:] != ids[:-1]]  # copies follow each other
+                last = ids[-1]
+                if not new.all():
+                    ids, found = ids[new], found[new]
                 step = max(1, PAIRS // len(best.ids))
                 if not all(best.offer(ids[i : i + step], found[i : i + step]) for i in range(0, len(ids), step)):
                     break
@@ -143,6 +149,6 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int = 10, lead: int
 
     keys = ["block", "stripe"]
     dealt = queries.union(candidates).repartition(*keys)
-    found = dealt.sortWithinPartitions(*keys, F.desc("is_query"), F.desc("length")).mapInArrow(search, "query_id bigint, id bigint, score double")
+    found = dealt.sortWithinPartitions(*keys, F.desc("is_query"), F.desc("length"), "id").mapInArrow(search, "query_id bigint, id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
