@@ -36,7 +36,7 @@ def spark():
 
 @pytest.fixture(scope="module", autouse=True)
 def drop_cached_intermediates(spark):
-    """Jobs persist their shared intermediates; drop them between test modules."""
+    """Tests start without rows that an earlier module has cached."""
     yield
     spark.catalog.clearCache()
 

@@ -12,6 +12,7 @@ from unspent.plans import jobs
 from unspent.sources.tables import RawTables
 from unspent.streaming import incremental as I
 from unspent.streaming import jobs as SJ
+from unspent.streaming import state
 from unspent.streaming.state import StateStore
 
 
@@ -24,13 +25,15 @@ def small(sf001):
     return sf001
 
 
-def test_load_resumes_and_repeats_cleanly(spark, small, tmp_path):
+@pytest.mark.parametrize("folders", [1, 16])
+def test_load_resumes_and_repeats_cleanly(spark, small, tmp_path, monkeypatch, folders):
+    monkeypatch.setattr(state, "FOLDERS", folders)
     raw = RawTables(spark, small).payments
     marks = I.even_watermarks([raw], 4)
     root = str(tmp_path / "state")
     I.load_current(spark, raw, "payment_id", marks[:2], root)
     # A step that wrote its table but stopped before committing.
-    StateStore(spark, root).write(raw.limit(3), "current")
+    StateStore(spark, root).write(raw.limit(3), "loaded")
     resumed = I.load_current(spark, raw, "payment_id", marks, root)
     again = I.load_current(spark, raw, "payment_id", marks, root)
     full = jobs.current_payments(spark, small)
@@ -72,13 +75,15 @@ def split_by_load(spark, src, dst, name, parts=3):
         raw.where(cond).coalesce(1).write.mode("append").parquet(out)
 
 
-def test_stream_usage_over_several_batches_and_restart(spark, small, tmp_path):
+@pytest.mark.parametrize("folders", [2, 16])
+def test_stream_usage_over_several_batches_and_restart(spark, small, tmp_path, monkeypatch, folders):
+    monkeypatch.setattr(state, "FOLDERS", folders)  # with 2, changes are combined on the way
     data = str(tmp_path / "data")
     for name in ("students", "payments", "lessons"):
         split_by_load(spark, small, data, name)
     root = str(tmp_path / "stream")
-    state = SJ.maintain_breakage(spark, data, root, files_per_trigger=1)
-    assert state.last_commit()["batch"] >= 2
+    first = SJ.maintain_breakage(spark, data, root, files_per_trigger=1)
+    assert first.last_commit()["batch"] >= 2
     again = SJ.maintain_breakage(spark, data, root, files_per_trigger=1)
     got = again.usage().select("payment_id", "student_id", "hours_booked_in_cycle", "lesson_count")
     assert same_rows(got, jobs.hours_booked_in_cycle(spark, small))
@@ -106,3 +111,17 @@ def test_stream_export_ingest_with_repeated_and_split_files(spark, small, tmp_pa
     assert same_rows(SJ.ingested_rejects(store), jobs.payment_csv_rejects(spark, small))
     once = SJ.stream_payment_csv_ingest(spark, str(tmp_path), state_dir=str(tmp_path / "at_once"))
     assert same_rows(once, jobs.load_payment_csv(spark, small))
+
+
+def test_step_follows_moved_payments_and_writes_only_changes(spark, tmp_path):
+    """Rows made up for this test: a correction moves payment 1 from student 7 to student 8."""
+    at = lambda day: dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+    schema = "payment_id long, student_id long, payment_ts timestamp, hours long, price_per_hour_usd decimal(12,4), loaded_at timestamp"
+    rows = lambda *r: spark.createDataFrame([(p, s, at(day), 4, None, at(load)) for p, s, day, load in r], schema)
+    kept = I.IncrementalBreakage(spark, str(tmp_path / "s"))
+    kept.apply({"n": 1}, payments=rows((1, 7, 1, 1), (2, 9, 1, 1), (3, None, 2, 1)))
+    kept.apply({"n": 2}, payments=rows((1, 8, 1, 2)))
+    kept.apply({"n": 3}, payments=rows((4, 7, 3, 3)))
+    assert {(r["payment_id"], r["student_id"]) for r in kept.usage().collect()} == {(1, 8), (2, 9), (3, None), (4, 7)}
+    last = spark.read.parquet(kept.store.folders("usage")[-1])
+    assert [r["payment_id"] for r in last.collect()] == [4]

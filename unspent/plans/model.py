@@ -3,11 +3,8 @@
 ``BreakageModel`` builds each intermediate once per instance.  The cycle
 table and the usage table feed several branches of most jobs (actual rows,
 training rates, open rows, backtest lookups); Catalyst would re-plan such a
-shared subtree in every branch with different pruning, so both are persisted
-(memory, then local disk) and every branch reads the stored rows.  Spark's
-cache manager matches persisted plans, so later jobs of the same session over
-the same tables reuse them too; ``release`` drops them.  Lost blocks are
-recomputed from lineage, which is short here (raw tables -> cycles -> usage).
+shared subtree in every branch with different pruning, so both are stored in
+the checkpoint folder and every branch reads the stored rows.
 """
 
 from __future__ import annotations

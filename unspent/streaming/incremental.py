@@ -3,17 +3,18 @@
 Raw rows arrive in batches (by load watermark, or as streaming micro-batches).
 Each batch is merged into the committed state in one step:
 
-1. current payments and lessons: newest ``loaded_at`` per key wins;
-2. affected students: those named by a new row, or by the previous version
+1. payments and lessons: the batch is added; the newest ``loaded_at`` per key counts;
+2. affected students: those named by a new row, or by an earlier version
    of a re-delivered row (a correction can move a row to another student);
 3. usage (cycles with booked hours) is recomputed for affected students only
    -- the window over payments and the lesson attribution run on their rows
-   alone -- and replaces their previous usage rows;
+   alone -- and added under the step's number; a student's latest step counts, so
+   cycles that no longer exist disappear;
 4. the mart is derived from usage and the student dimension; the global rate
    is an aggregate over usage, so every open estimate follows a new rate.
 
-A step commits all changed tables together (``StateStore``), so a stopped or
-repeated step leaves the same state as one clean step.
+A step writes what it changed and commits it together (``StateStore``), so a
+stopped or repeated step leaves the same state as one clean step.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ from unspent.streaming.state import StateStore, newer_than
 KEYS = {"payments": "payment_id", "lessons": "lesson_id"}
 
 
-def _merge(previous: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
-    rows = batch if previous is None else previous.unionByName(batch)
-    return newest_by_key(rows, key).select(*batch.columns)
+def _newest(key: str):
+    """Combines the versions of each row of a keyed table."""
+    return lambda rows: newest_by_key(rows, key).select(*rows.columns)
 
 
 def _touched_students(previous: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
@@ -53,9 +54,22 @@ def _of_students(df: DataFrame, students: DataFrame) -> DataFrame:
     return df.join(s, on=df["student_id"].eqNullSafe(s["_sid"]), how="left_semi")
 
 
-def _not_of_students(df: DataFrame, students: DataFrame) -> DataFrame:
-    s = students.select(F.col("student_id").alias("_sid")).distinct()
-    return df.join(s, on=df["student_id"].eqNullSafe(s["_sid"]), how="left_anti")
+def _current_of(versions: DataFrame, key: str, students: DataFrame) -> DataFrame:
+    """Current rows of some students; a row's newest version may have left them for another."""
+    keys = _of_students(versions, students).select(key).distinct()
+    return _of_students(_newest(key)(versions.join(keys, key, "left_semi").select(*versions.columns)), students)
+
+
+def _latest_steps(affected: DataFrame) -> DataFrame:
+    """(student_id, step): the last step that recomputed each student."""
+    return affected.groupBy("student_id").agg(F.max("step").alias("step"))
+
+
+def _latest_usage(usage: DataFrame, affected: DataFrame) -> DataFrame:
+    """Usage rows of each student's latest step."""
+    latest = _latest_steps(affected)
+    same = usage["student_id"].eqNullSafe(latest["student_id"]) & (usage["step"] == latest["step"])
+    return usage.join(latest, same, "left_semi")
 
 
 class IncrementalBreakage:
@@ -89,49 +103,51 @@ class IncrementalBreakage:
         and is stored in the commit record.
         """
         store = self.store
-        prev = {n: self.table(n) for n in ("payments", "lessons", "students", "usage")}
-        paths: dict[str, str] = {}
+        last = store.last_commit()
+        step = last["seq"] + 1 if last else 1
+        folders: dict[str, list[str]] = {}
         touched = []
-        current = {"payments": prev["payments"], "lessons": prev["lessons"]}
+        versions = {name: store.table(name) for name in KEYS}
         for name, batch in (("payments", payments), ("lessons", lessons)):
             if batch is None:
                 continue
-            touched.append(_touched_students(prev[name], batch, KEYS[name]))
-            paths[name] = store.write(_merge(prev[name], batch, KEYS[name]), name)
-            current[name] = self.spark.read.parquet(paths[name])
+            touched.append(_touched_students(versions[name], batch, KEYS[name]))
+            folders[name] = store.extended(name, batch, _newest(KEYS[name]))
+            versions[name] = self.spark.read.parquet(*folders[name])
         if students is not None:
-            rows = students if prev["students"] is None else prev["students"].unionByName(students)
-            paths["students"] = store.write(rows, "students")
+            folders["students"] = store.extended("students", students)
 
-        if touched and current["payments"] is not None:
+        if touched and versions["payments"] is not None:
             affected = touched[0]
             for t in touched[1:]:
                 affected = affected.unionByName(t)
-            affected = self.spark.read.parquet(store.write(affected.distinct(), "affected"))
-            pay = _of_students(current["payments"], affected)
+            path = store.write(affected.distinct().withColumn("step", F.lit(step)), "affected")
+            affected = self.spark.read.parquet(path)
+            pay = _current_of(versions["payments"], "payment_id", affected)
             les = (
-                _of_students(current["lessons"], affected)
-                if current["lessons"] is not None
+                _current_of(versions["lessons"], "lesson_id", affected)
+                if versions["lessons"] is not None
                 else self.spark.createDataFrame([], LESSONS_SCHEMA)
             )
             cyc = C.payment_cycles(pay)
             fresh = C.cycle_usage(cyc, C.attribute_lessons(cyc, les), [self._as_of], "date")
-            usage = (
-                fresh
-                if prev["usage"] is None
-                else _not_of_students(prev["usage"], affected).unionByName(fresh)
+            folders["affected"] = store.extended("affected", affected, _latest_steps)
+            steps = self.spark.read.parquet(*folders["affected"])
+            folders["usage"] = store.extended(
+                "usage", fresh.withColumn("step", F.lit(step)), lambda rows: _latest_usage(rows, steps)
             )
-            paths["usage"] = store.write(usage, "usage")
-        return store.commit_paths(paths, marker)
+        return store.commit(folders, marker)
 
     # -- results --------------------------------------------------------------------
 
     def usage(self) -> DataFrame:
-        return self.table("usage")
+        """Cycles with booked hours of all students; None before the first payments."""
+        usage = self.table("usage")
+        return None if usage is None else _latest_usage(usage, self.table("affected")).drop("step")
 
     def mart(self) -> DataFrame:
         """breakage_mart at ``as_of`` over everything merged so far."""
-        usage = self.table("usage")
+        usage = self.usage()
         if usage is None:
             raise RuntimeError("no payments merged yet")
         students = self.table("students")
@@ -180,10 +196,9 @@ def load_current(
     low = parse_watermark(last["watermark"]) if last else None
     for w in pending_watermarks(watermarks, low):
         batch = newer_than(raw, "loaded_at", low, w)
-        current = _merge(store.table("current"), batch, key)
-        store.commit({"current": current}, {"watermark": w.isoformat()})
+        store.commit({"loaded": store.extended("loaded", batch, _newest(key))}, {"watermark": w.isoformat()})
         low = w
-    return store.table("current") if store.last_commit() else raw.limit(0)
+    return _newest(key)(store.table("loaded")) if store.last_commit() else raw.limit(0)
 
 
 def refresh_mart(

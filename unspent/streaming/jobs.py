@@ -134,21 +134,23 @@ def ingest_payment_exports(
         if _already_done(store.last_commit(), batch_id):
             return
         lines = batch.dropDuplicates(line_key)
-        seen, headers, waiting = (store.table(t) for t in ("lines", "headers", "waiting"))
+        seen, waiting = (store.table(t) for t in ("lines", "waiting"))
         if seen is not None:
-            lines = lines.join(seen.select(*line_key), on=line_key, how="left_anti")
-        added = {"lines": store.write(lines, "lines")}
-        fresh = spark.read.parquet(added["lines"])
-        added["headers"] = store.write(fresh.where(F.col("line_number") == 1), "headers")
-        new_headers = spark.read.parquet(added["headers"])
-        headers = new_headers if headers is None else headers.unionByName(new_headers)
+            lines = lines.join(seen, on=line_key, how="left_anti")
+        fresh = spark.read.parquet(store.write(lines, "new_lines"))
+        folders = {
+            "lines": store.extended("lines", fresh.select(*line_key)),
+            "headers": store.extended("headers", fresh.where(F.col("line_number") == 1)),
+        }
+        headers = spark.read.parquet(*folders["headers"])
         pending = fresh if waiting is None else fresh.unionByName(waiting)
         ready = pending.join(headers.select("file_name"), on="file_name", how="left_semi")
         classified = X.classify_lines(ready, headers)
-        added["payments"] = store.write(X.good_lines(classified), "payments")
-        added["rejects"] = store.write(X.rejected_lines(classified), "rejects")
+        folders["payments"] = store.extended("payments", X.good_lines(classified))
+        folders["rejects"] = store.extended("rejects", X.rejected_lines(classified))
         held = pending.join(headers.select("file_name"), on="file_name", how="left_anti")
-        store.commit_paths({"waiting": store.write(held, "waiting")}, {"batch": batch_id}, added)
+        folders["waiting"] = [store.write(held, "waiting")]
+        store.commit(folders, {"batch": batch_id})
 
     stream = read_raw_stream(spark, data_dir, "payment_csv_lines", files_per_trigger)
     _run(stream, handle, f"{root}/_stream")

@@ -1,13 +1,15 @@
 """Committed state for incremental and streaming jobs.
 
-A ``StateStore`` keeps a few tables that change together (current payments,
-current lessons, usage ...).  Each step writes the new version of every
-changed table to a fresh folder and then appends one commit record naming
-those folders and the step's marker (a load watermark or a micro-batch id).
-A step that stops before its commit record is written leaves the previous
-state in force, so rerunning it gives the same result as one clean run;
-readers always follow the latest commit.  Folders of unfinished steps are
-never read.
+A ``StateStore`` keeps a few tables that change together (payments, lessons,
+usage ...).  A step writes only its own changes, each to a fresh folder, and then
+one commit record: the folders of every table and the step's marker (a load
+watermark or a micro-batch id).  A step that stops before its commit record is
+written leaves the previous state in force, so rerunning it gives the same result
+as one clean run; readers follow the latest commit.  Folders of unfinished steps
+are never read.
+
+Once a table has ``FOLDERS`` of changes, they are combined into one.  So commit
+records stay small, and a table is rewritten once in that many steps.
 
 All paths live under a folder on the cluster's shared file system, by default
 below the session's checkpoint folder (``spark.checkpoint.dir``).
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,10 @@ from pyspark.sql import functions as F
 from unspent.sources.checkpoints import ensure_checkpoint_folder
 
 
+#: Folders of changes that a table may have before they are combined.
+FOLDERS = 16
+
+
 def new_job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the session's checkpoint folder."""
     return f"{ensure_checkpoint_folder(spark).rstrip('/')}/unspent/{job}/{uuid.uuid4().hex}"
@@ -55,17 +62,14 @@ class StateStore:
                 return json.loads(rows[0].value)
         return None
 
-    def table(self, name: str) -> DataFrame | None:
+    def folders(self, name: str) -> list[str]:
         commit = self.last_commit()
-        if commit is None:
-            return None
-        if name in commit["tables"]:
-            return self.spark.read.parquet(commit["tables"][name])
-        # A table that only grows: each record names the folder that its own step added.
-        records = self.spark.read.option("recursiveFileLookup", "true").text(self._commits)
-        added = records.select(F.get_json_object("value", f"$.appended.{name}").alias("path"))
-        paths = [r.path for r in added.where("path is not null").collect()]
-        return self.spark.read.parquet(*paths) if paths else None
+        return commit["tables"].get(name, []) if commit else []
+
+    def table(self, name: str) -> DataFrame | None:
+        """All committed changes of a table, or None before the first."""
+        folders = self.folders(name)
+        return self.spark.read.parquet(*folders) if folders else None
 
     def write(self, df: DataFrame, name: str) -> str:
         """Write ``df`` to a fresh folder (not yet part of any commit); returns its path."""
@@ -73,17 +77,24 @@ class StateStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit_paths(
-        self, paths: dict[str, str], marker: dict, appended: dict[str, str] | None = None
-    ) -> dict:
-        """Record already written folders (and the step's marker) in one commit.
+    def extended(
+        self, name: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> list[str]:
+        """Write ``changes``; returns the table's folders with them, for ``commit``.
 
-        ``paths`` replace a table's folder; ``appended`` add one to those of earlier steps.
+        ``combine`` drops the rows of a table that later changes have replaced.
         """
+        folders = [*self.folders(name), self.write(changes, name)]
+        if len(folders) <= FOLDERS:
+            return folders
+        rows = self.spark.read.parquet(*folders)
+        return [self.write(combine(rows) if combine else rows, name)]
+
+    def commit(self, tables: dict[str, list[str]], marker: dict) -> dict:
+        """Record the folders of changed tables and the step's marker."""
         last = self.last_commit()
-        tables = {**(last["tables"] if last else {}), **paths}
         step = max(self._steps(), default=0) + 1
-        record = {"seq": step, "tables": tables, "appended": appended or {}, **marker}
+        record = {"seq": step, "tables": {**(last["tables"] if last else {}), **tables}, **marker}
         # One small text file per commit; a step that never gets here leaves
         # no record, so its folders are never read.
         self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode(
@@ -91,10 +102,6 @@ class StateStore:
         ).text(f"{self._commits}/{record['seq']:012d}")
         return record
 
-    def commit(self, tables: dict[str, DataFrame], marker: dict) -> dict:
-        """Write every table to a fresh folder, then record them in one commit."""
-        return self.commit_paths({n: self.write(df, n) for n, df in tables.items()}, marker)
-
 
 def newer_than(df: DataFrame, column: str, low, high) -> DataFrame:
     """Rows with low < column <= high (low None means no lower bound)."""
