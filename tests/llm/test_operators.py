@@ -82,10 +82,16 @@ def test_repeated_lines(spark):
     texts = [f"{long[0]}\nshort\n{long[1]}", f"short\n {long[0]} \n{long[2]}", f"{near}\n{long[3]}\n{long[3]}", None, "", long[4]]
     docs = docs_of(spark, texts).withColumn("line", F.lit("clash"))
     kept = {r["doc_id"]: r["text"] for r in lines.deduplicated(docs).collect()}
-    assert kept == {0: texts[0], 1: f"short\n{long[2]}", 2: long[3], 3: None, 4: "", 5: long[4]}
+    assert kept == {0: texts[0], 1: long[2], 2: long[3], 3: None, 4: "", 5: long[4]}
     assert lines.deduplicated(docs.limit(0)).collect() == []
 
 
+def test_short_lines_repeat_and_blank_lines_stay(spark):
+    texts = ["Menu\n\n}\n今日は雨です。\n \t\nMenus", "\tMenu\r\n\r\n今日は雨です。\n\n}\n \t\n\u3000\nnew"]
+    kept = {r["doc_id"]: r["text"] for r in lines.deduplicated(docs_of(spark, texts)).collect()}
+    assert kept == {0: texts[0], 1: "\r\n\n \t\n\u3000\nnew"}
+
+
 def test_similar_lines_connect_like_all_pairs():
     texts = [prose(1, 50)] + [prose(1, 50).replace("stone", "stove", k) for k in range(4)] + [prose(9, 50)]
     sets = [{t[i : i + 8] for i in range(len(t) - 7)} for t in texts]
