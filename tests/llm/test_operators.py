@@ -92,9 +92,22 @@ def test_short_lines_repeat_and_blank_lines_stay(spark):
     assert kept == {0: texts[0], 1: "\r\n\n \t\n\u3000\nnew"}
 
 
+def test_lines_with_one_changed_word_are_near_copies(spark):
+    # Sentences made up for this test, of 49 to 78 characters.
+    pairs = [
+        ("Seven lamps burned all night in a house by a lake", "Seven lamps burned all night in a house by x lake"),
+        ("De un queezmill del cióníído que no tajabo queta en en del.", "De un queezmill del cióníído que se tajabo queta en en del."),
+        ("Every morning the baker carries two warm loaves up the hill to old Marta.", "Every morning the baker carries six warm loaves up the hill to old Marta."),
+        ("Our ferry leaves the north quay at noon and will be back before it gets dark.", "Our ferry leaves the south quay at noon and will be back before it gets dark."),
+    ]
+    others = ["Seven goats slept all day in a barn near the lake", "Every evening the baker counts his coins and closes the shop by the mill."]
+    kept = {r["doc_id"]: r["text"] for r in lines.deduplicated(docs_of(spark, [line for p in pairs for line in p] + others)).collect()}
+    assert kept == {i: line for i, line in enumerate(t for a, _ in pairs for t in (a, ""))} | dict(enumerate(others, 8))
+
+
 def test_similar_lines_connect_like_all_pairs():
     texts = [prose(1, 50)] + [prose(1, 50).replace("stone", "stove", k) for k in range(4)] + [prose(9, 50)]
-    sets = [{t[i : i + 8] for i in range(len(t) - 7)} for t in texts]
+    sets = [{t[i : i + 5] for i in range(len(t) - 4)} for t in texts]
     pairs = [(i, j) for i in range(6) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
     assert groups(range(6), lines.similar(texts)) == groups(range(6), pairs)
 
