@@ -210,6 +210,22 @@ def test_compression_classifiers(spark):
     assert [r[0] for r in new.limit(1).select(quality.scored(nothing, F.col("text"))).collect()] == [0.5]
 
 
+def test_texts_in_a_language_never_learned_are_rejected(spark):
+    # Word lists and texts made up for this test.
+    words = {
+        "de": "der alte fluss wandert unter hellen brücken und jede stille ecke leuchtet mit sieben laternen".split(),
+        "en": "the old river walks under bright bridges while every quiet corner shines with seven lanterns".split(),
+        "es": "el viejo río camina bajo puentes claros mientras cada rincón tranquilo brilla con siete faroles".split(),
+    }
+    rows = [(i, label, " ".join(random.Random(i).choices(words[label], k=150))) for i in range(90) for label in [sorted(words)[i % 3]]]
+    docs = spark.createDataFrame(rows, "doc_id long, label string, text string")
+    for missing in words:
+        model = language.fit(docs.where((F.col("label") != missing) & (F.col("doc_id") < 60)).select("doc_id", "label"), docs)
+        judge = language.Classifier(model)
+        found = [(label, *judge(text, language.MARGIN)) for i, label, text in rows if i >= 60]
+        assert all(rejected if label == missing else best == label and not rejected for label, best, _, rejected in found)
+
+
 @needs_vocabulary
 def test_pipeline_keeps_documents_whole(spark, data_root):
     folder = os.path.join(data_root, "odd")
