@@ -210,6 +210,14 @@ def test_compression_classifiers(spark):
     assert [r[0] for r in new.limit(1).select(quality.scored(nothing, F.col("text"))).collect()] == [0.5]
 
 
+def test_dictionaries_hold_the_whole_sample(spark):
+    docs = docs_of(spark, [" ".join(f"{i}x{j}" for j in range(700)) for i in range(2000)])
+    content = language.fit(docs.select("doc_id", F.lit("en").alias("label")), docs).content["en"].decode()
+    # The first and last word of a passage may be cut.
+    tokens = [t.split("x") for passage in content.split("\n") for t in passage.split()[1:-1]]
+    assert len({i for i, _ in tokens}) > 480 and max(int(j) for _, j in tokens) > 650
+
+
 def test_texts_in_a_language_never_learned_are_rejected(spark):
     # Word lists and texts made up for this test.
     words = {

@@ -25,15 +25,10 @@ def shared_lines(passages: Iterable[str]) -> set[str]:
     return {line for line, n in seen.items() if n > 1}
 
 
-def dictionary(passages: list[str], size: int, without: set[str]) -> bytes:
-    """Passages joined up to ``size`` bytes, leaving out the lines in ``without``."""
-    parts, total = [], 0
-    for p in passages:
-        own = "\n".join(line for line in p.split("\n") if line not in without).encode("utf-8", "replace")
-        if own and total < size:
-            parts.append(own)
-            total += len(own)
-    return b"\n".join(parts)[:size]
+def dictionary(passages: list[str], without: set[str]) -> bytes:
+    """All passages joined, leaving out the lines in ``without``."""
+    own = ("\n".join(line for line in p.split("\n") if line not in without) for p in passages)
+    return "\n".join(filter(None, own)).encode("utf-8", "replace")
 
 
 class Measure:

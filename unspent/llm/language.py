@@ -19,7 +19,7 @@ from unspent.llm.samples import labelled_sample
 
 UNKNOWN = "und"
 #: The least a language must save over the runner-up, as a share of the compressed text.  Of labelled
-#: documents kept out of learning about 1 % save less; of those in a language never learned, 98 %.
+#: documents kept out of learning about 1 % save less; of those in a language never learned, 97 %.
 MARGIN = 0.05
 RESULT = "language string, score double, rejected boolean"
 
@@ -32,17 +32,17 @@ class LanguageModel:
     slice_bytes: int = 4096
 
 
-def fit(labelled: DataFrame, docs: DataFrame, per_language: int = 512, dictionary_bytes: int = 400_000) -> LanguageModel:
+def fit(labelled: DataFrame, docs: DataFrame, per_language: int = 512) -> LanguageModel:
     """Learn from (doc_id, label) rows and the texts of ``docs``.
 
-    The sample is bounded: ``per_language`` passages and ``dictionary_bytes`` of each
-    language.  Case carries no information here and is removed.
+    The sample is bounded: ``per_language`` passages of at most 1,024 characters.  Case carries
+    no information here and is removed.
     """
     passages: dict[str, list[str]] = {}
     for label, text in labelled_sample(labelled, docs, per_language, passage=1024):
         passages.setdefault(label, []).append(f" {text.lower()}")
     shared = shared_lines(text for texts in passages.values() for text in texts)
-    return LanguageModel({label: dictionary(texts, dictionary_bytes, shared) for label, texts in sorted(passages.items())})
+    return LanguageModel({label: dictionary(texts, shared) for label, texts in sorted(passages.items())})
 
 
 class Classifier:

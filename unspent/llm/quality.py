@@ -60,7 +60,7 @@ def logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, floa
     return float(weights[0] / scale), float(weights[1])
 
 
-def fit(labelled: DataFrame, docs: DataFrame, per_label: int = 1500, dictionary_bytes: int = 400_000) -> QualityModel:
+def fit(labelled: DataFrame, docs: DataFrame, per_label: int = 1500) -> QualityModel:
     """Learn from (doc_id, label) rows, label 1 good and 0 bad, and the texts of ``docs``.
 
     The sample is bounded: ``per_label`` passages of each label.  Two thirds fill the
@@ -72,7 +72,7 @@ def fit(labelled: DataFrame, docs: DataFrame, per_label: int = 1500, dictionary_
         sample.setdefault(label, []).append(text)
     learn = {label: [t for i, t in enumerate(texts) if i % 3] for label, texts in sample.items()}
     shared = shared_lines(t for texts in sample.values() for t in texts)
-    model = QualityModel(*(dictionary(learn[k], dictionary_bytes, shared) for k in ("1", "0")))
+    model = QualityModel(*(dictionary(learn[k], shared) for k in ("1", "0")))
     held = [(t, int(label)) for label in ("0", "1") for t in sample[label][::3]]
     if not sample["0"] or not sample["1"]:
         odds = np.log((len(sample["1"]) + 1) / (len(sample["0"]) + 1))
