@@ -38,7 +38,7 @@ document_jobs = [
     queries.document_licenses,
     queries.document_lines,
 ]
-token_jobs = [queries.document_tokens, queries.document_sequences]
+token_jobs = [queries.document_tokens, queries.document_sequences, queries.document_alignments]
 needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 all_document_jobs = [*document_jobs, *[pytest.param(j, marks=needs_vocabulary) for j in token_jobs]]
 

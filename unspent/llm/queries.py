@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unspent.llm import byte_bpe, language, licenses, lines, near_vectors, packing, quality, sharding, simhash, top_k
+from unspent.llm import (
+    alignment,
+    byte_bpe,
+    fingerprints,
+    language,
+    licenses,
+    lines,
+    near_vectors,
+    packing,
+    quality,
+    ranked_search,
+    sharding,
+    simhash,
+    top_k,
+)
 from unspent.sources.checkpoints import ensure_checkpoint_folder
 
 SHARDS = 40
@@ -147,3 +161,37 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     vector = F.when(top_k.usable(F.col("embedding")), F.col("embedding").cast("array<double>"))
     groups = near_vectors.near_groups(rows.select(F.col("vec_id").alias("id"), vector.alias("vector")))
     return groups.withColumnRenamed("id", "vec_id").withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.aligned(table(spark, data_dir, "documents"), alignment.read_tokenizers())
+
+
+def document_likeness(versions: DataFrame) -> DataFrame:
+    """Fingerprints of texts and their edited versions, and how alike they and the next texts are.
+
+    ``versions`` has (doc_id, text, edited, following).
+    """
+    found = versions.select(
+        "doc_id",
+        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        *[fingerprints.fingerprinted(F.col(c)).alias(c) for c in ("text", "edited", "following")],
+    )
+    return found.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.lower(F.hex("text")).alias("fingerprint"),
+        F.lower(F.hex("edited")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("text"), F.col("edited")).alias("near_edited"),
+        fingerprints.likeness(F.col("text"), F.col("following")).alias("near_next"),
+    )
+
+
+def benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    items = table(spark, data_dir, "benchmark").select(F.col("item_id").alias("id"), "text")
+    found = ranked_search.ranked(items, table(spark, data_dir, "documents"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
