@@ -1,4 +1,4 @@
-"""Sorted Arrow batches as runs of equal keys."""
+"""Arrow batches in the pieces that operators work on."""
 
 from __future__ import annotations
 
@@ -26,3 +26,17 @@ def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[t
         bounds = [0, *(np.flatnonzero(change) + 1).tolist(), batch.num_rows]
         for a, b in zip(bounds, bounds[1:]):
             yield tuple(c[a].item() for c in columns), batch.slice(a, b - a)
+
+
+def text_blocks(texts: pa.Array, size: int) -> Iterator[list[str | None]]:
+    """Texts in lists that hold little more than ``size`` characters, or one text of any length."""
+    held: list[str | None] = []
+    total = 0
+    for text in texts:
+        held.append(text.as_py())
+        total += len(held[-1] or "")
+        if total > size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held

@@ -12,13 +12,13 @@ both.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from unspent.llm.batches import text_blocks
+
 CELLS = 128
 #: Names count from this level of phrases on; those below are too short to tell texts apart.
 LEVEL = 2
@@ -115,19 +115,12 @@ def fingerprinted(text: Column) -> Column:
     """Fingerprints of whole texts as binary; NULL counts as empty, whose fingerprint has no bytes."""
 
     @F.arrow_udf("binary")
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            texts = [t.as_py() or "" for t in batch]
-            found: list[bytes] = []
-            while len(found) < len(texts):
-                part, size = [], 0
-                for text in texts[len(found) :]:
-                    if part and size + len(text) > STEP:
-                        break
-                    part.append(text)
-                    size += len(text)
-                found += [row.tobytes() if text else b"" for row, text in zip(fingerprints(part), part, strict=True)]
-            yield pa.array(found, pa.binary())
+    def compute(column: pa.Array) -> pa.Array:
+        found: list[bytes] = []
+        for texts in text_blocks(column, STEP):
+            texts = [t or "" for t in texts]
+            found += [row.tobytes() if text else b"" for row, text in zip(fingerprints(texts), texts, strict=True)]
+        return pa.array(found, pa.binary())
 
     return compute(text)
 
@@ -135,18 +128,11 @@ def fingerprinted(text: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """How much of two fingerprinted texts is common to both, from 0 to 1.
 
-    Equal fingerprints give 1.  An empty text has nothing in common with others.
+    ``a`` and ``b`` are columns that hold fingerprints, not calls that make them.  Equal
+    fingerprints give 1.  An empty text has nothing in common with others.
     """
-
-    @F.arrow_udf("double")
-    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        found = np.zeros(len(a))
-        for i, (x, y) in enumerate(zip(a.to_pylist(), b.to_pylist(), strict=True)):
-            if x == y:
-                found[i] = 1
-            elif x and y:
-                same = np.count_nonzero(np.frombuffer(x, np.uint8) == np.frombuffer(y, np.uint8)) / CELLS
-                found[i] = max(0.0, (same - 1 / 256) / (1 - 1 / 256))  # bytes also agree by chance
-        return pa.array(found)
-
-    return compare(a, b)
+    cells = F.sequence(F.lit(1), F.lit(CELLS))
+    same = F.size(F.filter(cells, lambda i: F.substr(a, i, F.lit(1)) == F.substr(b, i, F.lit(1)))) / CELLS
+    # Bytes also agree by chance.
+    corrected = F.greatest((same - 1 / 256) / (1 - 1 / 256), F.lit(0.0))
+    return F.when(a == b, 1.0).when((F.length(a) == 0) | (F.length(b) == 0), 0.0).otherwise(corrected)
