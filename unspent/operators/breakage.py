@@ -182,11 +182,19 @@ def _to_mart(rows: DataFrame, kind: str, revenue: str) -> DataFrame:
     )
 
 
+def actual_revenue(actual: DataFrame) -> DataFrame:
+    """Mart rows of closed cycles."""
+    return _to_mart(actual, "actual", "breakage_usd")
+
+
+def predicted_revenue(estimated: DataFrame) -> DataFrame:
+    """Mart rows of open cycles."""
+    return _to_mart(estimated, "predicted", "estimated_breakage_usd")
+
+
 def breakage_mart(actual: DataFrame, estimated: DataFrame) -> DataFrame:
     """Actual rows then predicted rows; revenue is bucketed by payment date."""
-    return _to_mart(actual, "actual", "breakage_usd").unionByName(
-        _to_mart(estimated, "predicted", "estimated_breakage_usd")
-    )
+    return actual_revenue(actual).unionByName(predicted_revenue(estimated))
 
 
 GRAINS = {"year": "payment_year", "quarter": "payment_quarter", "month": "payment_month"}

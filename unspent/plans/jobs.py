@@ -562,10 +562,12 @@ def payment_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.payment_csv_rejects(RawTables(spark, data_dir).payment_csv_lines)
 
 
-def merge_payment_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model(spark, data_dir)
-    exported = X.load_payment_csv(RawTables(spark, data_dir).payment_csv_lines)
-    return X.merge_payment_sources(m.current_payments, exported)
+def merge_payment_sources(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Payments of both billing sources, merged into a stored table (in ``state_dir`` to keep it)."""
+    merged = I.MergedPayments(spark, state_dir or new_job_folder(spark, "merge_payment_sources"))
+    merged.merge(payments=model(spark, data_dir).current_payments)
+    merged.merge(exported=X.load_payment_csv(RawTables(spark, data_dir).payment_csv_lines))
+    return merged.rows()
 
 
 def combined_source_mart(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -10,8 +10,9 @@ Each batch is merged into the committed state in one step:
    -- the window over payments and the lesson attribution run on their rows
    alone -- and added under the step's number; a student's latest step counts, so
    cycles that no longer exist disappear;
-4. the mart is derived from usage and the student dimension; the global rate
-   is an aggregate over usage, so every open estimate follows a new rate.
+4. the stored mart is changed by payment: rows of closed cycles in the divisions
+   that the affected payments fall into, and all estimates, since they follow
+   the global rate.  The rate comes from sums kept with the closed cycles.
 
 A step writes what it changed and commits it together (``StateStore``), so a
 stopped or repeated step leaves the same state as one clean step.
@@ -20,6 +21,7 @@ stopped or repeated step leaves the same state as one clean step.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +29,9 @@ from pyspark.sql import functions as F
 from unspent.functions.columns import DEFAULT_AS_OF, as_date
 from unspent.operators import breakage as K
 from unspent.operators import cycles as C
-from unspent.operators.rates import with_students
+from unspent.operators.rates import pct_unbooked, with_students
 from unspent.operators.staging import newest_by_key, student_dimension
+from unspent.streaming.divided import DividedTable
 from unspent.streaming.state import StateStore, newer_than
 
 KEYS = {"payments": "payment_id", "lessons": "lesson_id"}
@@ -79,6 +82,14 @@ class IncrementalBreakage:
         self.spark = spark
         self.store = StateStore(spark, root)
         self._as_of = as_date(as_of)
+        # Mart rows of closed cycles, with the unbooked fraction of those that teach the rate.
+        fraction = F.col("pct_unbooked")
+        self._actual = DividedTable(
+            self.store,
+            "actual",
+            "payment_id",
+            {"fractions": F.sum(fraction.cast("decimal(28,18)")), "taught": F.count(fraction)},
+        )
 
     # -- state ------------------------------------------------------------------
 
@@ -115,6 +126,7 @@ class IncrementalBreakage:
             folders[name] = store.extended(name, batch, _newest(KEYS[name]))
             versions[name] = self.spark.read.parquet(*folders[name])
         if students is not None:
+            touched.append(students.select("student_id"))
             folders["students"] = store.extended("students", students)
 
         if touched and versions["payments"] is not None:
@@ -131,6 +143,8 @@ class IncrementalBreakage:
             )
             cyc = C.payment_cycles(pay)
             fresh = C.cycle_usage(cyc, C.attribute_lessons(cyc, les), [self._as_of], "date")
+            fresh = self.spark.read.parquet(store.write(fresh, "fresh_usage"))
+            folders |= self._changed_mart(fresh, affected, folders.get("students") or store.folders("students"))
             folders["affected"] = store.extended("affected", affected, _latest_steps)
             steps = self.spark.read.parquet(*folders["affected"])
             folders["usage"] = store.extended(
@@ -138,6 +152,37 @@ class IncrementalBreakage:
             )
         return store.commit(folders, marker)
 
+    def _changed_mart(self, fresh: DataFrame, affected: DataFrame, students: list[str]) -> dict:
+        """The mart's tables with the cycles of affected students as in ``fresh``.
+
+        Payments of their earlier cycles leave the mart unless they are in ``fresh``.
+        """
+        store, at = self.store, [self._as_of]
+        raw = self.spark.read.parquet(*students) if students else self.spark.createDataFrame([], STUDENTS_SCHEMA)
+        enriched = with_students(fresh, student_dimension(raw))
+        earlier = self.usage()
+        gone = fresh.select("payment_id")
+        if earlier is not None:
+            gone = gone.unionByName(_of_students(earlier, affected).select("payment_id"))
+        gone = self.spark.read.parquet(store.write(gone.distinct(), "changed_payments"))
+
+        closed = K.breakage_actual(enriched, at)
+        purchased = F.col("hours_purchased")
+        fraction = F.when(purchased > 0, pct_unbooked(purchased, F.col("hours_booked_in_cycle")))
+        fractions = closed.select("payment_id", fraction.alias("pct_unbooked"))
+        actual = self._actual.merged(K.actual_revenue(closed).join(fractions, "payment_id"), gone)
+
+        taught = int(self._actual.total("taught", actual))
+        rate = float(self._actual.total("fractions", actual)) / taught if taught else None
+        rates = self.spark.createDataFrame([(self._as_of, rate)], "as_of_date date, avg_pct_unbooked double")
+        open_ = K.open_cycles(enriched, at)
+        kept = self.table("open")
+        if kept is not None:
+            open_ = open_.unionByName(kept.join(gone, "payment_id", "left_anti"))
+        path = store.write(open_, "open")
+        estimated = K.estimate_open(self.spark.read.parquet(path), rates)
+        return {"actual": actual, "open": [path], "predicted": [store.write(K.predicted_revenue(estimated), "predicted")]}
+
     # -- results --------------------------------------------------------------------
 
     def usage(self) -> DataFrame:
@@ -146,18 +191,11 @@ class IncrementalBreakage:
         return None if usage is None else _latest_usage(usage, self.table("affected")).drop("step")
 
     def mart(self) -> DataFrame:
-        """breakage_mart at ``as_of`` over everything merged so far."""
-        usage = self.usage()
-        if usage is None:
+        """breakage_mart at ``as_of`` over everything merged so far, as it is stored."""
+        actual = self._actual.rows()
+        if actual is None:
             raise RuntimeError("no payments merged yet")
-        students = self.table("students")
-        if students is None:
-            students = self.spark.createDataFrame([], STUDENTS_SCHEMA)
-        enriched = with_students(usage, student_dimension(students))
-        snapshots = [self._as_of]
-        actual = K.breakage_actual(enriched, snapshots)
-        estimated = K.breakage_estimated(enriched, snapshots)
-        return K.breakage_mart(actual, estimated)
+        return actual.select(*K.MART_COLUMNS).unionByName(self.table("predicted"))
 
 
 LESSONS_SCHEMA = (
@@ -192,13 +230,49 @@ def load_current(
     before it is skipped, so a repeated run changes nothing.
     """
     store = StateStore(spark, root)
+    current = DividedTable(store, "current", key)
     last = store.last_commit()
     low = parse_watermark(last["watermark"]) if last else None
     for w in pending_watermarks(watermarks, low):
         batch = newer_than(raw, "loaded_at", low, w)
-        store.commit({"loaded": store.extended("loaded", batch, _newest(key))}, {"watermark": w.isoformat()})
+        store.commit({"current": current.merged(batch, newest=_newest(key))}, {"watermark": w.isoformat()})
         low = w
-    return _newest(key)(store.table("loaded")) if store.last_commit() else raw.limit(0)
+    store.tidy()
+    return current.rows() if store.last_commit() else raw.limit(0)
+
+
+MERGED_COLUMNS = ("payment_id", "student_id", "payment_ts", "hours", "price_per_hour_usd", "source")
+
+
+class MergedPayments:
+    """Payments of both billing sources in one stored table, changed by payment.
+
+    A payment of the main source counts before one from an export file, whichever comes first;
+    within the main source the newest load counts, among export lines the last one of the last
+    file.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = StateStore(spark, root)
+        self._table = DividedTable(self.store, "merged", "payment_id")
+
+    def merge(self, payments: DataFrame | None = None, exported: DataFrame | None = None) -> None:
+        """Bring in new rows of either source; only their payments change."""
+        given = []
+        if payments is not None:
+            given.append(payments.withColumns({"source": F.lit("payments"), "file_name": F.lit(None).cast("string"), "line_number": F.lit(None).cast("long")}))
+        if exported is not None:
+            given.append(exported.withColumns({"source": F.lit("export"), "loaded_at": F.lit(None).cast("timestamp")}))
+        columns = [*MERGED_COLUMNS, "loaded_at", "file_name", "line_number"]
+        rows = reduce(DataFrame.unionByName, [g.select(*columns) for g in given]).where("payment_id is not null")
+        rank = F.struct(F.col("source") == "payments", "loaded_at", "file_name", "line_number")
+        first = lambda versions: versions.groupBy("payment_id").agg(F.max_by(F.struct(*columns), rank).alias("row")).select("row.*")
+        self.store.commit({"merged": self._table.merged(rows, newest=first)}, {})
+        self.store.tidy()
+
+    def rows(self) -> DataFrame | None:
+        merged = self._table.rows()
+        return None if merged is None else merged.select(*MERGED_COLUMNS)
 
 
 def refresh_mart(
@@ -225,6 +299,7 @@ def refresh_mart(
             students=students if low is None else None,
         )
         low = w
+    state.store.tidy()
     return state.mart()
 
 

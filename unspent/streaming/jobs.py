@@ -99,6 +99,7 @@ def maintain_breakage(
         rows.unpersist()
 
     _run(_raw_stream(spark, data_dir, kinds, files_per_trigger), handle, f"{root}/_stream")
+    state.store.tidy()
     return state
 
 
@@ -154,6 +155,7 @@ def ingest_payment_exports(
 
     stream = read_raw_stream(spark, data_dir, "payment_csv_lines", files_per_trigger)
     _run(stream, handle, f"{root}/_stream")
+    store.tidy()
     return store
 
 

@@ -11,6 +11,8 @@ are never read.
 Once a table has ``FOLDERS`` of changes, they are combined into one.  So commit
 records stay small, and a table is rewritten once in that many steps.
 
+``tidy`` deletes the folders that a run wrote and that later steps replaced.
+
 All paths live under a folder on the cluster's shared file system, by default
 below the session's checkpoint folder (``spark.checkpoint.dir``).
 """
@@ -40,6 +42,7 @@ class StateStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     @property
     def _commits(self) -> str:
@@ -71,12 +74,28 @@ class StateStore:
         folders = self.folders(name)
         return self.spark.read.parquet(*folders) if folders else None
 
-    def write(self, df: DataFrame, name: str) -> str:
-        """Write ``df`` to a fresh folder (not yet part of any commit); returns its path."""
+    def write(self, df: DataFrame, name: str, by: str | None = None) -> str:
+        """Write ``df`` to a fresh folder (not yet part of any commit); returns its path.
+
+        ``by`` names a column whose values get folders of their own.
+        """
         path = f"{self.root}/data/{name}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=by)
+        self._written.add(path)
         return path
 
+    def tidy(self) -> None:
+        """Delete folders that this object wrote and the newest commit doesn't name.
+
+        Call it between steps: tables read before the newest commit may need such folders.
+        """
+        named = json.dumps((self.last_commit() or {}).get("tables", {}))
+        jvm = self.spark.sparkContext._jvm
+        for path in sorted(p for p in self._written if p not in named):
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            self._written.discard(path)
+
     def extended(
         self, name: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
     ) -> list[str]:
@@ -90,8 +109,8 @@ class StateStore:
         rows = self.spark.read.parquet(*folders)
         return [self.write(combine(rows) if combine else rows, name)]
 
-    def commit(self, tables: dict[str, list[str]], marker: dict) -> dict:
-        """Record the folders of changed tables and the step's marker."""
+    def commit(self, tables: dict[str, list[str] | dict], marker: dict) -> dict:
+        """Record the folders (or, of a divided table, the divisions) of changed tables and the step's marker."""
         last = self.last_commit()
         step = max(self._steps(), default=0) + 1
         record = {"seq": step, "tables": {**(last["tables"] if last else {}), **tables}, **marker}
