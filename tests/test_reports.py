@@ -8,7 +8,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from unspent.operators.published import published_estimates
+from unspent.operators.staging import student_dimension
 from unspent.plans import jobs
+from unspent.plans.model import BreakageModel
+from unspent.sources.tables import RawTables
 
 
 def test_approx_counts_within_five_percent(spark, sf01):
@@ -126,3 +130,17 @@ def test_shrinkage_backtest_keeps_the_base_strategies(spark, sf001):
         assert got[name].wape == pytest.approx(r.wape)
     counts = {r.payment_count for r in got.values()}
     assert len(counts) == 1
+
+
+def test_published_estimates_equal_a_build_for_each_day(spark, sf001):
+    """One plan for all snapshots gives what a separate model over the rows loaded by then gives."""
+    raw = RawTables(spark, sf001)
+    days = [dt.date(2025, 9, 15), dt.date(2025, 12, 15), dt.date(2026, 3, 15)]
+    columns = ["as_of_date", "payment_id", "hours_booked_to_date", "is_above_booking_pace", "estimated_breakage_usd"]
+    expected = []
+    for day in days:
+        loaded = F.to_date("loaded_at") <= F.lit(day)
+        then = BreakageModel(raw.students, raw.payments.where(loaded), raw.lessons.where(loaded))
+        expected += jobs.breakage_estimated_of(then, [day]).select(*columns).collect()
+    found = published_estimates(student_dimension(raw.students), raw.payments, raw.lessons, days).select(*columns).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, expected)) and len({r["as_of_date"] for r in found}) == 3

@@ -127,8 +127,10 @@ def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame, unit: str =
     a product.
 
     Returns lesson_id, payment_id, student_id, booking_ts, hours_booked and
-    the cycle's ``cycle_start_ts`` and ``cycle_end_ts``.
+    the cycle's ``cycle_start_ts`` and ``cycle_end_ts``.  Keys of payments and students may be
+    of any type that both tables share.
     """
+    payment_key = cycles.schema["payment_id"].dataType
     starts = cycles.where(
         F.col("student_id").isNotNull() & F.col("cycle_start_ts").isNotNull()
     ).select(
@@ -148,7 +150,7 @@ def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame, unit: str =
         time_slice(F.col("booking_ts"), unit).alias("_day"),
         F.col("booking_ts").alias("_ts"),
         F.lit(1).alias("_kind"),
-        F.lit(None).cast("long").alias("payment_id"),
+        F.lit(None).cast(payment_key).alias("payment_id"),
         F.lit(None).cast("timestamp").alias("cycle_end_ts"),
         "lesson_id",
         "hours_booked",
@@ -191,7 +193,7 @@ def attribute_lessons(cycles: DataFrame, current_lessons: DataFrame, unit: str =
             "_day",
             F.lit(0).alias("_k"),
             F.lit(None)
-            .cast("struct<payment_id:bigint,cycle_start_ts:timestamp,cycle_end_ts:timestamp>")
+            .cast(f"struct<payment_id:{payment_key.simpleString()},cycle_start_ts:timestamp,cycle_end_ts:timestamp>")
             .alias("_c"),
         )
     )

@@ -105,8 +105,8 @@ def student_level_estimate(estimated: DataFrame, student_rates: DataFrame, glob:
 
 # --- pace model ----------------------------------------------------------------------
 
-# Closed cycles are observed at every third day, for as long as they lasted.
-PACE_STEP_DAYS = 3
+# Closed cycles are observed on every day, for as long as they lasted.
+PACE_STEP_DAYS = 1
 # Width of a booking-pace band (share of bought hours booked so far).
 PACE_BAND = 0.1
 

@@ -1,14 +1,14 @@
 """End-to-end jobs: each takes ``(spark, data_dir, **params)`` and returns a DataFrame.
 
 ``data_dir`` holds the raw tables as ``<name>.parquet``.  Every job reads the
-whole tables with declared schemas and returns a lazy plan; the caller runs
-the action (``collect``, ``write`` ...).
+whole tables with declared schemas and leaves its last steps to the caller, who runs
+the action (``collect``, ``write`` ...).  Tables that several branches share, and stored
+tables, are written while the job is being built.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,6 @@ from unspent.functions.columns import (
     HISTORY_SNAPSHOTS,
     check_mode,
     date_lit,
-    unique_dates,
     within_cutoff,
 )
 from unspent.operators import backtest as B
@@ -32,6 +31,7 @@ from unspent.operators import cycles as C
 from unspent.operators import dashboard as D
 from unspent.operators import profiles as P
 from unspent.operators import staging as S
+from unspent.operators.published import published_estimates
 from unspent.operators.rates import COHORT_KEYS, cohort_rates as _cohort_rates
 from unspent.operators.rates import country_rates as _country_rates
 from unspent.operators.rates import global_rates as _global_rates
@@ -39,6 +39,7 @@ from unspent.operators.rates import pct_unbooked
 from unspent.operators.rates import training_cycles as _training_cycles
 from unspent.plans.model import BreakageModel, cut_lineage
 from unspent.sources import payment_exports as X
+from unspent.sources.checkpoints import ensure_checkpoint_folder
 from unspent.streaming import incremental as I
 from unspent.streaming.state import new_job_folder
 from unspent.sources.tables import RawTables
@@ -385,16 +386,11 @@ def published_estimate_accuracy(
 ) -> DataFrame:
     """Score each snapshot's estimates as they could be published: from rows loaded by that day."""
     raw = RawTables(spark, data_dir)
-    students, payments, lessons = raw.students, raw.payments, raw.lessons
-    published = []
-    for day in unique_dates(snapshots):
-        loaded = F.to_date("loaded_at") <= date_lit(day)
-        then = BreakageModel(students, payments.where(loaded), lessons.where(loaded))
-        published.append(
-            breakage_estimated_of(then, [day]).select("as_of_date", "payment_id", "estimated_breakage_usd")
-        )
-    final = breakage_actual_of(BreakageModel(students, payments, lessons), [dataset_end])
-    return B.published_accuracy(reduce(DataFrame.unionByName, published), final)
+    ensure_checkpoint_folder(spark)
+    dimension = S.student_dimension(raw.students)
+    published = published_estimates(dimension, raw.payments, raw.lessons, snapshots)
+    final = breakage_actual_of(BreakageModel(raw.students, raw.payments, raw.lessons), [dataset_end])
+    return B.published_accuracy(published.select("as_of_date", "payment_id", "estimated_breakage_usd"), final)
 
 
 def global_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,10 @@ class BreakageModel:
         return self.usage(snapshots, mode)
 
     def release(self) -> None:
-        """Forget the stored intermediates; Spark removes their files when nothing uses them."""
+        """Forget the stored intermediates.
+
+        Spark deletes their files once nothing refers to them, if the session was started with
+        ``spark.cleaner.referenceTracking.cleanCheckpoints=true``.
+        """
         self._usage.clear()
         self.__dict__.pop("cycles_with_next", None)
