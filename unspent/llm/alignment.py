@@ -7,7 +7,7 @@ such a stretch the decoded bytes of the tokens are laid side by side and cut aga
 both sides end at the same byte.  The groups between cuts link their tokens.
 
 Neither tokenizer joins a blank to what stands before it.  So texts are taken apart at single
-blanks, and the groups of each part are worked out once and remembered.
+blanks, and of many texts at a time each different part is tokenized once.
 
 How many documents link a pair of tokens is a matter of the whole corpus.  Documents are
 handled in chunks of a bounded number of links.  A chunk lists its different pairs once;
@@ -19,10 +19,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import cache, lru_cache
-from itertools import accumulate
+from itertools import chain, groupby, islice, pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -33,11 +32,19 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from unspent.llm.memo import Memo
+from unspent.llm.batches import text_blocks
 from unspent.sources.checkpoints import ensure_checkpoint_folder
 
 #: Linked pairs, counted once a document, after which a chunk is closed.
 CHUNK = 2_000_000
+#: Characters of text whose different parts are tokenized at once.
+STEP = 1 << 23
+#: Parts that are handed to a tokenizer at once.
+TEXTS = 10_000
+#: Parts that are laid side by side at once.
+PARTS = 200_000
+#: Links of a group above which its pairs are counted before they are laid out.
+LONG = 1_000
 #: A blank that follows something visible and isn't the end of the text.
 CUT = re.compile(r" (?<=\S )(?=.)", re.DOTALL)
 
@@ -67,30 +74,56 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-class Part(NamedTuple):
-    """The groups of one part of a text; ``pairs`` and ``times`` hold its links as 64-bit integers."""
+class Side(NamedTuple):
+    """One tokenizer's ids for many parts of texts, laid end to end.
 
-    sizes: bytes
+    ``ends`` are bytes from the start of each token's part; part i has the tokens from
+    ``stops[i]`` up to ``stops[i + 1]``.
+    """
+
+    ids: np.ndarray
+    ends: np.ndarray
+    stops: np.ndarray
+
+    def of(self, parts: np.ndarray) -> Side:
+        """The same for a sequence of these parts, as one text."""
+        first, counts = self.stops[parts], np.diff(self.stops)[parts]
+        stops = np.r_[0, np.cumsum(counts)]
+        at = np.arange(stops[-1]) + np.repeat(first - stops[:-1], counts)
+        lengths = self.ends[first + counts - 1]
+        return Side(self.ids[at], self.ends[at] + np.repeat(np.cumsum(lengths) - lengths, counts), stops)
+
+    @staticmethod
+    def joined(sides: list[Side]) -> Side:
+        ids, ends, stops = zip(*sides, strict=True)
+        return Side(np.concatenate(ids), np.concatenate(ends), np.r_[0, np.cumsum(np.concatenate([np.diff(s) for s in stops]))])
+
+
+class Document(NamedTuple):
+    """Numbers of tokens (left, right), groups and links; the groups as text; the different
+    linked pairs, in order, and how often each is linked."""
+
+    sizes: tuple[int, int, int, int]
     groups: str
-    pairs: bytes
-    times: bytes
+    pairs: np.ndarray
+    times: np.ndarray
 
 
-def ends(spans: list[tuple[int, int]], shift: int) -> dict[int, int]:
-    """How many tokens lie before each character at which one ends and the next begins.
+NOTHING = Document((0, 0, 0, 0), "", np.zeros(0, np.int64), np.zeros(0, np.int64))
 
-    Tokens that share a character all report it, or all but the last report nothing.
-    """
-    following = [begin for begin, _ in spans[1:]] + [spans[-1][1]]
-    return {end + shift: i for i, ((begin, end), after) in enumerate(zip(spans, following), 1) if begin < end <= after}
 
+def byte_ends(spans: np.ndarray, own: np.ndarray, starts: np.ndarray, bytes_before: np.ndarray, decoded: np.ndarray) -> np.ndarray:
+    """The byte of its text at which each token ends.
 
-def cuts(left: list[bytes], right: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Numbers of tokens on both sides before each byte at which both end."""
-    reached = {end: i for i, end in enumerate(accumulate(map(len, right)), 1)}
-    for i, end in enumerate(accumulate(map(len, left)), 1):
-        if end in reached:
-            yield i, reached[end]
+    ``spans`` are the characters that tokens of the text ``own`` cover, ``starts`` the first
+    characters of the texts among all of them and ``bytes_before`` the bytes before each
+    character.  Where a token ends with a character, its span tells the byte.  Of tokens inside
+    a character, all report it or all but the last report nothing; there ``decoded`` counts,
+    the bytes that the text's tokens decode to so far.
+    """
+    begin, end = spans.T + starts[own]
+    after = np.r_[begin[1:], end[-1:]]
+    return np.where((begin < end) & (end <= after), bytes_before[end] - bytes_before[starts[own]], decoded)
 
 
 class Aligner:
@@ -104,70 +137,157 @@ class Aligner:
         self._right = SentencePieceProcessor(model_proto=tokenizers.pieces)
         letters = byte_letters()
         names = self._left.get_vocab(with_added_tokens=False)
-        self._left_bytes = {i: bytes(map(letters.__getitem__, name)) for name, i in names.items()}
-        self._right_bytes = [self._piece_bytes(i) for i in range(self._right.get_piece_size())]
-        self.parts: Memo[Part] = Memo(self._aligned, size=lambda part: 160 + sum(map(len, part)))
+        self.left_bytes = [b""] * (max(names.values()) + 1)
+        for name, i in names.items():
+            self.left_bytes[i] = bytes(map(letters.__getitem__, name))
+        self.right_bytes = [self._piece_bytes(i) for i in range(self._right.get_piece_size())]
+        # Each id as text, followed by what can stand behind it.
+        self._written = [f"{i}{mark}" for i in range(max(len(self.left_bytes), len(self.right_bytes))) for mark in ",|;"]
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self._right.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._right.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def groups(self, text: str, left: object, right: dict) -> list[tuple[list[int], list[int]]]:
-        """Groups of ids over a blank and the text; none where a tokenizer changed the text."""
-        a, b = left.ids, right["ids"]
-        x, y = [self._left_bytes[i] for i in a], [self._right_bytes[i] for i in b]
-        whole = b" " + text.encode("utf-8", "replace")
-        if b"".join(x) != whole or b"".join(y) != whole:
-            return []
+    def ids(self, text: str) -> tuple[list[int], list[int]]:
+        """The ids of both tokenizers for a text behind a blank."""
+        return self._left.encode(" " + text, add_special_tokens=False).ids, self._right.encode(text)
+
+    def _ids_and_spans(self, texts: list[str], spaced: list[str]) -> Iterator[tuple[list[list[int]], np.ndarray | None]]:
+        """Each tokenizer's ids for each text, and the characters that every token covers.
+
+        In ASCII texts a token covers as many characters as it has bytes, so spans aren't asked for.
+        """
+        if spaced[0].isascii():
+            yield [e.ids for e in self._left.encode_batch_fast(spaced, add_special_tokens=False)], None
+            yield self._right.encode(texts, num_threads=1), None
+            return
+        flat = lambda spans: np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64).reshape(-1, 2)
+        left = self._left.encode_batch(spaced, add_special_tokens=False)
+        yield [e.ids for e in left], flat(e.offsets for e in left)
+        right = self._right.encode(texts, return_type="offset_mapping", num_threads=1)  # puts the blank there itself
+        yield [e["ids"] for e in right], flat(e["offsets"] for e in right) + 1
+
+    def _tokenized(self, parts: list[str], together: int = 100) -> tuple[Side, Side, np.ndarray]:
+        """Both sides of parts behind a blank, and whether both tokenizers keep each part as it is.
+
+        The parts are all ASCII or all not.  Tokenizers get some ``together``, as they would
+        stand in a text.
+        """
+        lines: list[list[str]] = []
+        for part in parts:
+            if not lines or len(lines[-1]) == together or lines[-1][-1][-1].isspace():
+                lines.append([])
+            lines[-1].append(part)
+        texts = [" ".join(line) for line in lines]
+        spaced = [" " + t for t in texts]
+        whole = "".join(spaced)
+        points = np.frombuffer(whole.encode("utf-32-le", "replace"), "<u4")
+        bytes_before = np.r_[0, np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))]
+        starts = np.r_[0, np.cumsum([len(t) for t in spaced])]
+        edges = bytes_before[starts]
+        part_edges = bytes_before[np.r_[0, np.cumsum([len(p) + 1 for p in parts])]]
+        raw = whole.encode("utf-8", "replace")
+        sides, same = [], np.ones(len(texts), bool)
+        for (ids, spans), decoded in zip(self._ids_and_spans(texts, spaced), (self.left_bytes, self.right_bytes), strict=True):
+            stops = np.r_[0, np.cumsum([len(i) for i in ids])]
+            flat = list(chain.from_iterable(ids))
+            tokens = [decoded[i] for i in flat]
+            if b"".join(tokens) != raw:
+                same &= [b"".join(tokens[a:b]) == raw[c:d] for a, b, c, d in zip(stops, stops[1:], edges, edges[1:])]
+                if together > 1 and not same.all():
+                    return self._tokenized(parts, 1)  # to tell which part it is
+            ends = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))
+            own = np.repeat(np.arange(len(texts)), np.diff(stops))
+            ends -= np.r_[0, ends][stops[own]]
+            if spans is not None:
+                ends = byte_ends(spans, own, starts, bytes_before, ends)
+            if together > 1:
+                ends += edges[own]
+                stops = np.searchsorted(ends, part_edges, side="right")
+                ends -= np.repeat(part_edges[:-1], np.diff(stops))
+            sides.append(Side(np.array(flat, np.int64), ends, stops))
+        return *sides, np.repeat(same, [len(line) for line in lines])
+
+    def _tokenized_all(self, texts: list[str]) -> tuple[Side, Side, np.ndarray]:
+        """The same for texts of which those in ASCII come last, a bounded number at a time."""
         found = []
-        i = j = 0
-        stops = ends(right["offsets"], 1)
-        for end, p in ends(left.offsets, 0).items():
-            q = stops.get(end)
-            if q is None:
-                continue
-            if p - i == 1 or q - j == 1:
-                found.append((a[i:p], b[j:q]))
-            else:
-                s, t = i, j
-                for u, v in cuts(x[i:p], y[j:q]):
-                    found.append((a[s : i + u], b[t : j + v]))
-                    s, t = i + u, j + v
-            i, j = p, q
-        return found
-
-    def _aligned(self, texts: list[str]) -> list[Part]:
-        left = self._left.encode_batch([" " + t for t in texts], add_special_tokens=False)
-        right = self._right.encode(texts, return_type="offset_mapping", num_threads=1)
-        return [self._part(self.groups(*t)) for t in zip(texts, left, right, strict=True)]
+        for _, group in groupby(texts, key=str.isascii):
+            while some := list(islice(group, TEXTS)):
+                found.append(self._tokenized(some))
+        left, right, same = zip(*found, strict=True)
+        return Side.joined(left), Side.joined(right), np.concatenate(same)
+
+    def __call__(self, texts: list[str | None]) -> Iterator[Document]:
+        """Aligned texts; NULL, an empty text and one that a tokenizer changes have no tokens."""
+        cut = [CUT.split(t) if t else [] for t in texts]
+        numbers = {part: i for i, part in enumerate(sorted(set(chain.from_iterable(cut)), key=str.isascii))}
+        if not numbers:
+            yield from (NOTHING for _ in texts)
+            return
+        left, right, same = self._tokenized_all(list(numbers))
+        parts = [np.fromiter(map(numbers.__getitem__, c), np.int64, len(c)) for c in cut]
+        parts = [p if same[p].all() else p[:0] for p in parts]
+        sizes = np.cumsum([len(p) for p in parts])
+        for block in np.split(np.arange(len(parts)), np.flatnonzero(np.diff(sizes // PARTS)) + 1):
+            yield from self._aligned(left, right, [parts[i] for i in block])
+
+    def _aligned(self, left: Side, right: Side, texts: list[np.ndarray]) -> Iterator[Document]:
+        """Documents from the numbers of their parts."""
+        sizes = np.cumsum([len(t) for t in texts])
+        if not sizes[-1]:
+            yield from (NOTHING for _ in texts)
+            return
+        parts = np.concatenate(texts)
+        a, a_ends, a_stops = left.of(parts)
+        b, b_ends, _ = right.of(parts)
+        # Groups end where tokens of both sides do.
+        at = np.searchsorted(b_ends, a_ends)
+        shared = np.flatnonzero(b_ends[at] == a_ends)
+        p, q = np.r_[0, shared + 1], np.r_[0, at[shared] + 1]
+        of_text = np.r_[0, np.searchsorted(p, a_stops[sizes])]
+        links = np.r_[0, np.cumsum(np.diff(p) * np.diff(q))]
+        text = self._text(a, b, p, q)
+        for g, h in pairwise(of_text):
+            pairs, times = linked(a, b, p[g : h + 1], q[g : h + 1])
+            groups = "".join(map(self._written.__getitem__, text[p[g] + q[g] : p[h] + q[h]].tolist()))
+            yield Document((p[h] - p[g], q[h] - q[g], h - g, links[h] - links[g]), groups[:-1], pairs, times)
 
     @staticmethod
-    def _part(groups: list[tuple[list[int], list[int]]]) -> Part:
-        pairs, times = [], []
-        for a, b in groups:
-            # A group's links repeat few pairs when it is long, so each is kept with its number.
-            b = Counter(b).items()
-            for p, m in Counter(a).items():
-                for q, n in b:
-                    pairs.append(p << 32 | q)
-                    times.append(m * n)
-        sizes = [sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), sum(times)]
-        text = ";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups])
-        return Part(np.array(sizes, np.int64).tobytes(), text, np.array(pairs, np.int64).tobytes(), np.array(times, np.int64).tobytes())
-
-    def __call__(self, text: str | None) -> tuple[np.ndarray, str, np.ndarray, np.ndarray]:
-        """Sizes (tokens of both sides, groups, links), groups, different pairs and their numbers."""
-        parts = self.parts(CUT.split(text)) if text else []
-        if not all(p.groups for p in parts):
-            parts = []
-        sizes = np.frombuffer(b"".join([p.sizes for p in parts]), np.int64).reshape(-1, 4).sum(0)
-        pairs = np.frombuffer(b"".join([p.pairs for p in parts]), np.int64)
-        times = np.frombuffer(b"".join([p.times for p in parts]), np.int64)
-        order = np.argsort(pairs, kind="stable")
-        pairs = pairs[order]
-        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
-        times = np.add.reduceat(times[order], starts) if len(starts) else times
-        return sizes, ";".join([p.groups for p in parts]), pairs[starts], times
+    def _text(a: np.ndarray, b: np.ndarray, p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        """For both sides' ids, group by group, where they stand in ``_written``."""
+        out = np.empty(len(a) + len(b), np.int64)
+        x = np.arange(len(a)) + np.repeat(q[:-1], np.diff(p))
+        y = np.arange(len(b)) + np.repeat(p[1:], np.diff(q))
+        out[x], out[y] = a * 3, b * 3
+        out[x[p[1:] - 1]] += 1
+        out[y[q[1:] - 1]] += 2
+        return out
+
+
+def linked(a: np.ndarray, b: np.ndarray, p: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs that groups link, in order, and how often.
+
+    Group i holds ``a[p[i]:p[i + 1]]`` and ``b[q[i]:q[i + 1]]``.  A pair is one integer with
+    the left id in its upper half.
+    """
+    m, n = np.diff(p), np.diff(q)
+    links = m * n
+    # A long group repeats few pairs, so those are counted before they are laid out.
+    long = np.flatnonzero(links > LONG)
+    links[long] = 0
+    group = np.repeat(np.arange(len(links)), links)
+    number = np.arange(len(group)) - np.repeat(np.cumsum(links) - links, links)
+    pairs = [a[p[group] + number // n[group]] << 32 | b[q[group] + number % n[group]]]
+    times = [np.ones(len(group), np.int64)]
+    for g in long:
+        (x, i), (y, j) = (np.unique(ids, return_counts=True) for ids in (a[p[g] : p[g + 1]], b[q[g] : q[g + 1]]))
+        pairs.append((x[:, None] << 32 | y).reshape(-1))
+        times.append(np.multiply.outer(i, j).reshape(-1))
+    every, number = np.concatenate(pairs), np.concatenate(times)
+    order = np.argsort(every)
+    every = every[order]
+    starts = np.flatnonzero(np.diff(every, prepend=-1))
+    return every[starts], np.add.reduceat(number[order], starts) if len(starts) else number
 
 
 @lru_cache(maxsize=1)
@@ -187,7 +307,7 @@ def token_groups(spark: SparkSession, tokenizers: Tokenizers, text: Column) -> C
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = _aligner(shared.value)
         for batch in batches:
-            yield pa.array([aligner(t.as_py())[1] for t in batch], pa.string())
+            yield pa.array([groups for texts in text_blocks(batch, STEP) for _, groups, _, _ in aligner(texts)], pa.string())
 
     return align(text)
 
@@ -225,8 +345,8 @@ def chunks(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
         rows: list[tuple] = []
         size = 0
         for batch in batches:
-            for key, text in zip(batch["id"], batch["text"], strict=True):
-                sizes, groups, pairs, times = aligner(text.as_py())
+            found = chain.from_iterable(map(aligner, text_blocks(batch["text"], STEP)))
+            for key, (sizes, groups, pairs, times) in zip(batch["id"], found, strict=True):
                 digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
                 rows.append((key, sizes, digest, pairs, times))
                 size += len(pairs) + 1
