@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from unspent.llm import alignment, fingerprints, queries, ranked_search
+from unspent.llm import alignment, byte_bpe, fingerprints, packing, queries, ranked_search
 from unspent.llm.memo import Memo
 
 needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -42,9 +42,8 @@ def plain_groups(aligner, text):
     """Groups by byte ends alone, over the whole text at once."""
     if not text:
         return []
-    a = aligner._left.encode(" " + text, add_special_tokens=False).ids
-    b = aligner._right.encode(text)
-    x, y = [aligner._left_bytes[i] for i in a], [aligner._right_bytes[i] for i in b]
+    a, b = aligner.ids(text)
+    x, y = [aligner.left_bytes[i] for i in a], [aligner.right_bytes[i] for i in b]
     if not b"".join(x) == b"".join(y) == b" " + text.encode():
         return []
     ends = [np.cumsum([len(t) for t in side]).tolist() for side in (x, y)]
@@ -63,14 +62,14 @@ def written(groups):
 @needs_vocabulary
 @pytest.mark.parametrize("text", TEXTS)
 def test_groups_are_those_of_shared_byte_ends(aligner, text):
-    assert aligner(text)[1] == written(plain_groups(aligner, text))
+    assert next(aligner([text])).groups == written(plain_groups(aligner, text))
 
 
 @needs_vocabulary
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(st.one_of(st.sampled_from(" \n\t'aAé中▁1🎉 "), st.characters(exclude_categories=["Cs"])), max_size=40))
 def test_groups_of_any_text(aligner, text):
-    assert aligner(text)[1] == written(plain_groups(aligner, text))
+    assert next(aligner([text])).groups == written(plain_groups(aligner, text))
 
 
 @needs_vocabulary
@@ -95,6 +94,24 @@ def test_groups_as_text(spark, aligner):
     assert [r[0] for r in found] == [written(plain_groups(aligner, TEXTS[5])), ""]
 
 
+@needs_vocabulary
+@settings(max_examples=300, deadline=None)
+@given(text=st.text(st.one_of(st.sampled_from(" \n'sre\ua7cb\u0378a1!\u3000<|"), st.characters(exclude_categories=["Cs"])), max_size=40))
+def test_ids_are_those_of_both_libraries(text):
+    """Letters that are newer than Python's own tables, such as U+A7CB, are among the characters."""
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    vocabulary, encode = byte_bpe._encoder(byte_bpe.read_vocabulary())
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    other = Tokenizer.from_str(packing.read_tokenizer())
+    other.encode_special_tokens = True
+    for text in (text, text + "\ua7cb's <|endoftext|>"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode_ordinary(text)
+        assert np.frombuffer(packing._encoder(packing.read_tokenizer())(text), "<u4").tolist() == other.encode(text, add_special_tokens=False).ids
+
+
 def test_memory_of_results_is_bounded():
     computed = []
     memo = Memo(lambda keys: computed.extend(keys) or [k * 2 for k in keys], limit=4000)
@@ -143,8 +160,8 @@ def test_fingerprints_follow_what_texts_share():
 
 def test_likeness_of_empty_texts(spark):
     rows = spark.createDataFrame([(None, ""), ("", "a"), ("a", "a"), ("long " * 50_000, "a")], "a string, b string")
-    a, b = (fingerprints.fingerprinted(rows[c]) for c in "ab")
-    found = [r[0] for r in rows.select(fingerprints.likeness(a, b)).collect()]
+    found = rows.select(*[fingerprints.fingerprinted(rows[c]).alias(c) for c in "ab"])
+    found = [r[0] for r in found.select(fingerprints.likeness(found["a"], found["b"])).collect()]
     assert found[:3] == [1, 0, 1] and found[3] < 0.1
 
 

@@ -1,8 +1,8 @@
 """Byte-level BPE over whole texts, and the way back.
 
 Texts are cut into pieces without regular expressions: code points are looked up in a table
-of classes, and array operations find the boundaries.  Every distinct piece is merged once
-per Python worker and remembered.  The byte offset of each token is known from the lengths
+of classes, and array operations find the boundaries.  A piece is merged once while a
+Python worker remembers it.  The byte offset of each token is known from the lengths
 of the vocabulary's entries; decoding copies each token's bytes to its offset.
 """
 
@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
 from itertools import pairwise
 
@@ -20,19 +19,28 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from unspent.llm.memo import Memo
+
 OTHER, LETTER, NUMBER, SPACE = range(4)
-#: The code points with the Unicode property White_Space.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-#: Pieces that a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Bytes of pieces that a worker remembers.
+REMEMBERED = 128 << 20
 
 
 @cache
 def classes() -> np.ndarray:
-    """The class of every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(i))[0], OTHER) for i in range(0x110000)), np.uint8, 0x110000)
-    table[WHITE_SPACE] = SPACE
+    """The class of every code point, as the tokenizer library's own Unicode tables have it.
+
+    The library leaves out what a pattern doesn't match, so encoding all characters byte by
+    byte returns those of a class.
+    """
+    from tiktoken import Encoding
+
+    table = np.full(0x110000, OTHER, np.uint8)
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single = {bytes([b]): b for b in range(256)}
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        found = bytes(Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={}).encode_ordinary(every))
+        table[np.frombuffer(found.decode().encode("utf-32-le"), "<u4")] = kind
     return table
 
 
@@ -87,19 +95,11 @@ class Encoder:
     ``merge`` turns pieces that are new into their ids.
     """
 
-    def __init__(self, merge: Callable[[Iterable[str]], list[bytes]]):
-        self._merge = merge
-        self._known: dict[str, bytes] = {}
+    def __init__(self, merge: Callable[[list[str]], list[bytes]]):
+        self._known: Memo[bytes] = Memo(merge, REMEMBERED)
 
     def __call__(self, text: str | None) -> bytes:
-        parts = pieces(text or "")
-        new = set(parts).difference(self._known)
-        if new:
-            if len(self._known) > REMEMBERED:
-                self._known = {}
-                new = set(parts)
-            self._known.update(zip(new, self._merge(new), strict=True))
-        return b"".join(map(self._known.__getitem__, parts))
+        return b"".join(self._known(pieces(text or "")))
 
 
 class Vocabulary:
@@ -163,7 +163,7 @@ class Vocabulary:
             i = end[i]
         return out
 
-    def merge_all(self, new: Iterable[str]) -> list[bytes]:
+    def merge_all(self, new: list[str]) -> list[bytes]:
         return [np.array(self.merge(p.encode("utf-8", "replace")), "<u4").tobytes() for p in new]
 
     def offsets(self, ids: np.ndarray) -> np.ndarray:
@@ -217,3 +217,18 @@ def decoded(spark: SparkSession, lines: bytes, ids: Column) -> Column:
             yield pa.array([vocabulary.decode(np.frombuffer(t.as_py() or b"", "<u4")) for t in batch], pa.binary())
 
     return decode(ids)
+
+
+def round_trip(spark: SparkSession, lines: bytes, text: Column) -> Column:
+    """Token ids and the bytes they decode to, as (ids, decoded), with one vocabulary in memory."""
+    shared = spark.sparkContext.broadcast(lines)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary, encoder = _encoder(shared.value)
+        for batch in batches:
+            ids = pa.array([encoder(t.as_py()) for t in batch], pa.binary())
+            decoded = pa.array([vocabulary.decode(np.frombuffer(i.as_buffer(), "<u4")) for i in ids], pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], names=["ids", "decoded"])
+
+    return encode(text)

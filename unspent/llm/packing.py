@@ -15,7 +15,7 @@ the bins they fit best.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -210,9 +210,10 @@ def _encoder(definition: str) -> Encoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
 
-    def merge(new: Iterable[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(list(new), add_special_tokens=False)
+    def merge(new: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     return Encoder(merge)
@@ -227,7 +228,8 @@ def read_tokenizer(path: str | None = None) -> str:
 def token_ids(spark: SparkSession, definition: str, text: Column) -> Column:
     """Token ids of whole texts as binary little-endian 32-bit integers; NULL counts as empty.
 
-    For byte-level BPE tokenizers, whose pieces can be tokenized one by one.
+    For byte-level BPE tokenizers, whose pieces can be tokenized one by one.  Names of special
+    tokens inside a text are plain text.
     """
     shared = spark.sparkContext.broadcast(definition)
 

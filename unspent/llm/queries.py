@@ -98,14 +98,13 @@ def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the bytes they decode to."""
-    lines = byte_bpe.read_vocabulary()
     docs = table(spark, data_dir, "documents")
-    tokens = docs.select("doc_id", byte_bpe.encoded(spark, lines, F.col("text")).alias("ids"))
+    tokens = docs.select("doc_id", byte_bpe.round_trip(spark, byte_bpe.read_vocabulary(), F.col("text")).alias("tokens"))
     return tokens.select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(spark, lines, F.col("ids")), 256).alias("decoded_sha256"),
+        (F.length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
