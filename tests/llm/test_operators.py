@@ -86,6 +86,20 @@ def test_repeated_lines(spark):
     assert lines.deduplicated(docs.limit(0)).collect() == []
 
 
+def test_lines_of_many_documents_equal_all_pairs(spark):
+    """Every line against every other, over documents that share exact and near copies."""
+    r = random.Random(3)
+    base = [prose(i, 30) for i in range(40)]
+    near = [t.replace("stone", "stove", 1).replace("river", "rivet", 1) for t in base[:25]]
+    texts = ["\n".join(r.choices(base + near + ["Menu", "The end."], k=r.randint(1, 8))) for _ in range(60)]
+    lines_of = [(i, n, line) for i, t in enumerate(texts) for n, line in enumerate(t.split("\n"))]
+    sets = [{line[k : k + 5] for k in range(len(line) - 4)} for _, _, line in lines_of]
+    alike = lambda i, j: lines_of[i][2] == lines_of[j][2] or (sets[i] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]))
+    name = groups(range(len(lines_of)), [(i, j) for i in range(len(lines_of)) for j in range(i) if alike(i, j)])
+    found = lines.repeated_lines(docs_of(spark, texts)).collect()
+    assert {(f["doc_id"], f["line"]) for f in found} == {lines_of[i][:2] for i in name if name[i] != i}
+
+
 def test_short_lines_repeat_and_blank_lines_stay(spark):
     texts = ["Menu\n\n}\n今日は雨です。\n \t\nMenus", "\tMenu\r\n\r\n今日は雨です。\n\n}\n \t\n\u3000\nnew"]
     kept = {r["doc_id"]: r["text"] for r in lines.deduplicated(docs_of(spark, texts)).collect()}

@@ -1,0 +1,28 @@
+"""Results of one step of an operator, stored for the next."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+
+from unspent.sources.checkpoints import ensure_checkpoint_folder
+
+CLEAN = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as written to the checkpoint folder.
+
+    The shuffle files that led to it go at once: nothing needs them again, and large steps
+    after each other would fill the executors' disks.
+    """
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_folder(spark)}/{name}-{uuid4().hex}"
+    before = spark.conf.get(CLEAN)
+    spark.conf.set(CLEAN, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEAN, before)
+    return spark.read.schema(df.schema).parquet(folder)
