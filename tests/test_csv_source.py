@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +73,24 @@ def test_text_comes_through_unchanged(spark, tmp_path):
     r = RawTables(spark, str(tmp_path)).students.first()
     assert (r.persona, r.student_id, r.join_ts) == ('a "b", c\nd', 1, None)
     assert (r.country_code, r.acquisition_channel, r.first_subject) == ("", " x ", "fran\u00e7ais ")
+
+
+@pytest.mark.parametrize("share", [90, 700, 5000])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, share):
+    """Made-up text with line breaks, quotes and commas; some records run over several stretches."""
+    r = random.Random(share)
+    piece = lambda: r.choice(["a", ",", "\n", '"', "\n\n", "é", " ", "x" * 60, '\n"",\n' * 8])
+    rows = [(i, *("".join(piece() for _ in range(r.randint(0, 4))) or None for _ in range(3))) for i in range(300)]
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"' if r.random() < 0.5 or set(v) & set(',"\n') else v
+    for n, part in enumerate((rows[:200], rows[200:])):
+        text = "".join(f"{quoted(a)},{i},{quoted(b)},,{quoted(c)},\n" for i, a, b, c in part)
+        (tmp_path / "students.csv").mkdir(exist_ok=True)
+        (tmp_path / "students.csv" / f"{n}.csv").write_text("persona,student_id,country_code,join_ts,acquisition_channel,first_subject\n" + text, encoding="utf-8", newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(share))
+        found = RawTables(spark, str(tmp_path)).students.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((f.student_id, f.persona, f.country_code, f.acquisition_channel) for f in found) == rows
+    assert {(f.join_ts, f.first_subject) for f in found} == {(None, None)}

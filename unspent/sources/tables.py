@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from unspent.sources.csv_records import csv_records
+
 HOURS = T.DecimalType(12, 2)
 PRICE = T.DecimalType(12, 4)
 
@@ -100,7 +102,8 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     Values go to columns by header name.  A missing column raises (``loaded_at`` may be left
     out, when the extract holds current rows only), and a value that does not parse fails the
-    read.  Files of one extract must share one header.
+    read.  Files of one extract must share one header.  Files larger than a task's share
+    (``spark.sql.files.maxPartitionBytes``) are read by many tasks, and their records stored.
     """
     declared = SCHEMAS[name]
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
@@ -109,7 +112,11 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         raise ValueError(f"{path} lacks the columns {missing}")
     types = {f.name: f.dataType for f in declared.fields}
     schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
-    rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    if _largest_file(spark, path) > _task_bytes(spark):
+        options = {k: str(v) for k, v in CSV_OPTIONS.items() if k not in ("header", "enforceSchema")}
+        rows = csv_records(spark, path).select(F.from_csv("record", schema.toDDL(), options).alias("row")).select("row.*")
+    else:
+        rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     if "loaded_at" in types and "loaded_at" not in header:
         rows = rows.withColumn("loaded_at", F.lit(ALWAYS_CURRENT).cast("timestamp"))
     return rows.select(*declared.fieldNames())
@@ -154,6 +161,19 @@ def _status(spark: SparkSession, path: str):
     return fs.getFileStatus(hpath) if fs.exists(hpath) else None
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    """Bytes of the largest file at ``path`` or directly below it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max((f.getLen() for f in fs.listStatus(hpath)), default=0)
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    """``spark.sql.files.maxPartitionBytes`` as a number."""
+    text = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text)
+
+
 def read_raw_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
