@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from unspent.operators import backtest
 from unspent.plans import jobs
 
 JOBS = [
@@ -39,3 +40,18 @@ def test_projection_reaches_the_scan(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<payment_id:bigint>" in plan
     assert "PushedFilters: [IsNotNull(payment_id), GreaterThan(payment_id,5)]" in plan
+
+
+@pytest.mark.parametrize("limit", [200_000, 1])
+def test_cycles_stay_where_they_are_when_rates_are_few(spark, sf001, monkeypatch, limit):
+    expected = sorted(map(repr, jobs.rate_lookup(spark, sf001).collect()))
+    monkeypatch.setattr(backtest, "BROADCAST_RATES", limit)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = jobs.rate_lookup(spark, sf001)
+        # A sort-merge join moves both of its sides; a broadcast one leaves the cycles in place.
+        assert ("SortMergeJoin" in executed_plan(found)) == (limit == 1)
+        assert sorted(map(repr, found.collect())) == expected and expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

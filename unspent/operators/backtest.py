@@ -86,6 +86,21 @@ def rates_for(enriched: DataFrame, snapshots, mode: str):
     )
 
 
+#: Rates, one for each cohort and snapshot, that every task can hold.
+BROADCAST_RATES = 200_000
+
+
+def _measured(rates: DataFrame) -> DataFrame:
+    """Rates ready for a join: stored, counted, and sent to the cycles if they are few.
+
+    Their number isn't known at planning, so Spark would move all cycles, many of them to the
+    tasks of a few large cohorts.  With more rates than ``BROADCAST_RATES`` it still does.
+    """
+    ensure_checkpoint_folder(rates.sparkSession)
+    stored = rates.checkpoint()
+    return F.broadcast(stored) if stored.count() <= BROADCAST_RATES else stored
+
+
 def rate_lookup(evaluable: DataFrame, rates, mode: str) -> DataFrame:
     """One row per (evaluable cycle, strategy) with the rate and its fallback level.
 
@@ -104,8 +119,8 @@ def rate_lookup(evaluable: DataFrame, rates, mode: str) -> DataFrame:
     # The global table has one row per snapshot: a parameter-sized broadcast.
     rows = (
         evaluable.join(F.broadcast(g), on="as_of_date", how=how)
-        .join(c1, on=["as_of_date", *COHORT_KEYS], how="left")
-        .join(c2, on=["as_of_date", "country_code"], how="left")
+        .join(_measured(c1), on=["as_of_date", *COHORT_KEYS], how="left")
+        .join(_measured(c2), on=["as_of_date", "country_code"], how="left")
     )
 
     def level(rate_col, name):
