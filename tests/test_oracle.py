@@ -11,8 +11,8 @@ import os
 import pytest
 
 from tests.oracle_compare import assert_same
-from unspent.operators import backtest, breakage, checks, cycles, dashboard, models, profiles, rates, staging
-from unspent.plans import build, jobs
+from unspent.operators import backtest, breakage, checks, cohort_search, cycles, dashboard, models, profiles, rates, staging
+from unspent.plans import build, guarded, jobs
 from unspent.streaming import jobs as stream_jobs
 from unspent.sources import payment_exports
 
@@ -81,6 +81,8 @@ CASES = {
     "conformed_students": (jobs.conformed_students, staging.CONFORMED_STUDENTS_SQL),
     "revenue_dashboard_cube": (jobs.revenue_dashboard_cube, dashboard.REVENUE_CUBE_SQL),
     "estimate_revision_bridge": (jobs.estimate_revision_bridge, dashboard.REVISION_BRIDGE_SQL),
+    "guarded_mart": (guarded.guarded_mart, guarded.GUARDED_MART_SQL),
+    "cohort_definition_search": (jobs.cohort_definition_search, cohort_search.COHORT_DEFINITION_SEARCH_SQL),
     # Loads and streams must end equal to the full build they maintain.
     "incremental_payment_load": (jobs.incremental_payment_load, staging.CURRENT_PAYMENTS_SQL),
     "incremental_lesson_load": (jobs.incremental_lesson_load, staging.CURRENT_LESSONS_SQL),

@@ -90,7 +90,7 @@ def rates_for(enriched: DataFrame, snapshots, mode: str):
 BROADCAST_RATES = 200_000
 
 
-def _measured(rates: DataFrame) -> DataFrame:
+def measured(rates: DataFrame) -> DataFrame:
     """Rates ready for a join: stored, counted, and sent to the cycles if they are few.
 
     Their number isn't known at planning, so Spark would move all cycles, many of them to the
@@ -119,8 +119,8 @@ def rate_lookup(evaluable: DataFrame, rates, mode: str) -> DataFrame:
     # The global table has one row per snapshot: a parameter-sized broadcast.
     rows = (
         evaluable.join(F.broadcast(g), on="as_of_date", how=how)
-        .join(_measured(c1), on=["as_of_date", *COHORT_KEYS], how="left")
-        .join(_measured(c2), on=["as_of_date", "country_code"], how="left")
+        .join(measured(c1), on=["as_of_date", *COHORT_KEYS], how="left")
+        .join(measured(c2), on=["as_of_date", "country_code"], how="left")
     )
 
     def level(rate_col, name):
@@ -220,20 +220,22 @@ def score_by_snapshot(preds: DataFrame) -> DataFrame:
     )
 
 
+def pooled_scores() -> list[Column]:
+    """Count, totals and errors of a group's predictions; WAPE from pooled sums."""
+    return [
+        F.count(F.lit(1)).alias("payment_count"),
+        F.sum("estimated_usd").alias("total_estimated_usd"),
+        F.sum("actual_usd").alias("total_actual_usd"),
+        F.avg("abs_err").alias("mae_usd"),
+        F.avg("err").alias("mean_error_usd"),
+        pooled_wape(F.sum("abs_err"), F.sum("actual_usd")).alias("wape"),
+    ]
+
+
 def score_pooled(preds: DataFrame) -> DataFrame:
-    """One score per strategy over every snapshot's rows; WAPE from pooled sums."""
-    return (
-        preds.groupBy("cohort_strategy")
-        .agg(
-            F.count(F.lit(1)).alias("payment_count"),
-            F.sum("estimated_usd").alias("total_estimated_usd"),
-            F.sum("actual_usd").alias("total_actual_usd"),
-            F.avg("abs_err").alias("mae_usd"),
-            F.avg("err").alias("mean_error_usd"),
-            pooled_wape(F.sum("abs_err"), F.sum("actual_usd")).alias("wape"),
-        )
-        .orderBy(F.col("wape").asc_nulls_last(), "cohort_strategy")
-    )
+    """One score per strategy over every snapshot's rows."""
+    scores = preds.groupBy("cohort_strategy").agg(*pooled_scores())
+    return scores.orderBy(F.col("wape").asc_nulls_last(), "cohort_strategy")
 
 
 def mode_comparison(date_preds: DataFrame, instant_preds: DataFrame) -> DataFrame:

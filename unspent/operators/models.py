@@ -111,7 +111,7 @@ PACE_STEP_DAYS = 1
 PACE_BAND = 0.1
 
 
-def _pace_band(booked: Column, purchased: Column) -> Column:
+def pace_band(booked: Column, purchased: Column) -> Column:
     """Band of the share booked so far; from 100 % on nothing remains, so one band holds the rest."""
     return F.least(F.floor(safe_ratio(booked, purchased) / PACE_BAND), F.lit(round(1 / PACE_BAND))).cast("int")
 
@@ -124,14 +124,13 @@ def _days_until_seen(ts: Column, start_date: Column, mode: str) -> Column:
     return F.when(ts > F.date_trunc("DAY", ts), days + 1).otherwise(days)
 
 
-def pace_cells(usage: DataFrame, attributed: DataFrame, snapshots, mode: str) -> DataFrame:
-    """Observed shares per (as_of_date, day, band, persona): their sum ``total`` and number ``n``.
+def pace_observations(usage: DataFrame, attributed: DataFrame, snapshots, mode: str) -> DataFrame:
+    """(closed_by, day, band, persona, share) for every day on which a closed cycle had hours left.
 
-    Each closed cycle with hours bought is observed every few days while it was open, with the
+    Each closed cycle with hours bought is observed every day while it was open, with the
     bookings that the same cutoff would have shown on that day; its share is the part of the
     hours unbooked then that stayed unbooked.  A cycle closed at one snapshot is closed at all
-    later ones, so it is counted once, at the first, and the small table of counts is added up
-    over the snapshots.
+    later ones; ``closed_by`` is the first.
     """
     closed_at = F.filter(snapshot_array(snapshots), lambda s: within_cutoff(F.col("cycle_end_ts"), s, mode))
     start_date = F.to_date("cycle_start_ts")
@@ -160,14 +159,33 @@ def pace_cells(usage: DataFrame, attributed: DataFrame, snapshots, mode: str) ->
     rows = observed.withColumn("_so_far", so_far)
     remaining = F.col("hours_purchased") - F.col("_so_far")
     final = floor0(F.col("hours_purchased") - F.col("hours_booked_in_cycle")).cast("double")
-    counts = (
-        rows.where(remaining > 0)
-        .groupBy("closed_by", "day", _pace_band(F.col("_so_far"), F.col("hours_purchased")).alias("band"), "persona")
-        .agg(F.sum(F.least(F.lit(1.0), final / remaining)).alias("total"), F.count(F.lit(1)).alias("n"))
+    return rows.where(remaining > 0).select(
+        "closed_by",
+        "day",
+        pace_band(F.col("_so_far"), F.col("hours_purchased")).alias("band"),
+        "persona",
+        F.least(F.lit(1.0), final / remaining).alias("share"),
     )
+
+
+def at_later_snapshots(counts: DataFrame, snapshots) -> DataFrame:
+    """Counts by ``closed_by`` repeated for that and every later snapshot, as ``as_of_date``."""
     later = F.filter(snapshot_array(snapshots), lambda s: s >= F.col("closed_by"))
+    return counts.select("*", F.explode(later).alias("as_of_date"))
+
+
+def pace_cells(usage: DataFrame, attributed: DataFrame, snapshots, mode: str) -> DataFrame:
+    """Observed shares per (as_of_date, day, band, persona): their sum ``total`` and number ``n``.
+
+    Every cycle is counted once, and the small table of counts is added up over the snapshots.
+    """
+    counts = (
+        pace_observations(usage, attributed, snapshots, mode)
+        .groupBy("closed_by", "day", "band", "persona")
+        .agg(F.sum("share").alias("total"), F.count(F.lit(1)).alias("n"))
+    )
     return (
-        counts.select("*", F.explode(later).alias("as_of_date"))
+        at_later_snapshots(counts, snapshots)
         .groupBy("as_of_date", "day", "band", "persona")
         .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
     )
@@ -189,7 +207,7 @@ def pace_predict(open_rows: DataFrame, cells: DataFrame, k: float = DEFAULT_PRIO
     rows = open_rows.select(
         "*",
         (days - days % PACE_STEP_DAYS).alias("day"),
-        _pace_band(F.col("hours_booked_to_date"), F.col("hours_purchased")).alias("band"),
+        pace_band(F.col("hours_booked_to_date"), F.col("hours_purchased")).alias("band"),
     )
     share = None
     for level, keys in enumerate(([], ["day"], ["day", "band"], ["day", "band", "persona"])):

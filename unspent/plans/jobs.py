@@ -31,7 +31,9 @@ from unspent.operators import cycles as C
 from unspent.operators import dashboard as D
 from unspent.operators import profiles as P
 from unspent.operators import staging as S
+from unspent.operators.cohort_search import definition_scores
 from unspent.operators.published import published_estimates
+from unspent.operators import ranges as R
 from unspent.operators.rates import COHORT_KEYS, cohort_rates as _cohort_rates
 from unspent.operators.rates import country_rates as _country_rates
 from unspent.operators.rates import global_rates as _global_rates
@@ -345,6 +347,18 @@ def backtest_error_by_country(
     return B.error_by_country(B.predictions(lookup, keep=("country_code",)))
 
 
+def cohort_definition_search(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots=DEFAULT_SNAPSHOTS,
+    dataset_end=DEFAULT_DATASET_END,
+) -> DataFrame:
+    """Pooled scores (instant mode) of all 16 choices of student attributes as the rate's cohort."""
+    enriched = model(spark, data_dir).usage(snapshots, "instant")
+    training = _training_cycles(enriched, snapshots, "instant").where(~F.col("student_missing"))
+    return definition_scores(B.evaluable_cycles(enriched, snapshots, dataset_end, "instant"), training)
+
+
 def backtest_mode_comparison(
     spark: SparkSession,
     data_dir: str,
@@ -685,6 +699,13 @@ def pace_model_estimate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return rows.select("payment_id", "estimated_unbooked_hours", "estimated_breakage_usd")
 
 
+def breakage_ranges(spark: SparkSession, data_dir: str, snapshots=HISTORY_SNAPSHOTS) -> DataFrame:
+    """10 %, 50 % and 90 % quantiles of the final breakage of each cycle open at a snapshot."""
+    m = model(spark, data_dir)
+    observed = M.pace_observations(m.usage(snapshots, "date"), m.attributed, snapshots, "date")
+    return R.breakage_ranges(breakage_estimated_of(m, snapshots), cut_lineage(R.share_counts(observed, snapshots)))
+
+
 def pace_model_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -694,7 +715,11 @@ def pace_model_backtest(
     """Pooled scores of the pace model next to the three rate strategies (instant mode)."""
     m = model(spark, data_dir)
     ev, lookup, preds = backtest_rows(m, snapshots, dataset_end, "instant")
-    # Scored only at snapshots the rate strategies score (those with training cycles).
+    return B.score_pooled(preds.unionByName(pace_predictions(m, ev, lookup, snapshots)))
+
+
+def pace_predictions(m: BreakageModel, ev: DataFrame, lookup: DataFrame, snapshots) -> DataFrame:
+    """The pace model's predictions at the snapshots that the rate strategies score (instant mode)."""
     scored = ev.join(lookup.select("as_of_date").distinct(), on="as_of_date", how="left_semi")
     pace = pace_model_of(m, scored, snapshots, "instant").select(
         "as_of_date",
@@ -704,8 +729,18 @@ def pace_model_backtest(
         F.col("actual_breakage_usd").alias("actual_usd"),
     )
     err = F.col("estimated_usd") - F.col("actual_usd")
-    pace = pace.withColumn("err", err).withColumn("abs_err", F.abs(err))
-    return B.score_pooled(preds.unionByName(pace))
+    return pace.withColumn("err", err).withColumn("abs_err", F.abs(err))
+
+
+def with_student_rates(lookup: DataFrame, student_rates: DataFrame, name: str) -> DataFrame:
+    """The global strategy's lookup rows with each student's own rate where there is one."""
+    own = student_rates.select("as_of_date", "student_id", F.col("posterior_rate").alias("_own"))
+    return (
+        lookup.where(F.col("cohort_strategy") == "global_only")
+        .join(own, on=["as_of_date", "student_id"], how="left")
+        .withColumn("rate", F.coalesce("_own", "rate"))
+        .withColumn("cohort_strategy", F.lit(name))
+    )
 
 
 def shrinkage_backtest(
@@ -739,15 +774,7 @@ def shrinkage_backtest(
         .withColumn("rate", F.coalesce("_shrunk", "rate"))
         .withColumn("cohort_strategy", F.lit("shrunk_hierarchy"))
     )
-    own = M.student_shrunk_rates(training, glob, k).select(
-        "as_of_date", "student_id", F.col("posterior_rate").alias("_own")
-    )
-    by_student = (
-        lookup.where(F.col("cohort_strategy") == "global_only")
-        .join(own, on=["as_of_date", "student_id"], how="left")
-        .withColumn("rate", F.coalesce("_own", "rate"))
-        .withColumn("cohort_strategy", F.lit("student_shrunk"))
-    )
+    by_student = with_student_rates(lookup, M.student_shrunk_rates(training, glob, k), "student_shrunk")
     preds = (
         B.predictions(lookup)
         .unionByName(B.predictions(by_cohort))
