@@ -126,6 +126,15 @@ def test_similar_lines_connect_like_all_pairs():
     assert groups(range(6), lines.similar(texts)) == groups(range(6), pairs)
 
 
+def test_lines_of_many_sets_are_compared_in_blocks():
+    sets = [[(n, 0, 0, n, "x" * 1000), (n, 0, 0, -n, "é" * 3)] for n in range(1, 1001)]
+    blocks = list(lines.set_blocks(iter(sets)))
+    assert [members for block in blocks for members in block] == sets
+    assert len(blocks) == 4
+    # Shingles stay those of their own line, whichever lines are numbered with it.
+    assert [len(s) for s in lines.shingle_sets(["abcdefg", "", "abcd", "aaaaaaaa", "abcdefg"])] == [3, 0, 0, 1, 3]
+
+
 def test_top_inner_products_equal_brute_force(spark):
     x = np.random.default_rng(2).integers(-9, 9, (300, 12)) * np.arange(12, 0, -1)
     x[40:50] = x[3]  # ties
