@@ -11,6 +11,7 @@ import datetime as dt
 from decimal import Decimal
 
 from unspent.operators import cycles as C
+from unspent.plans import jobs
 from unspent.sources.tables import LESSONS, PAYMENTS
 
 BASE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -50,3 +51,24 @@ def test_hot_account_attribution_and_partitioning(spark):
         line for line in plan.splitlines() if "Window [last(" in line
     ]
     assert lesson_window_keys and all("_day" in line for line in lesson_window_keys)
+
+
+def test_only_busy_accounts_are_cut_into_slices(spark, monkeypatch):
+    pays = [(i, HOT + i % 2, BASE + dt.timedelta(hours=5 * i)) for i in range(1, 60)] + [(90, None, BASE), (91, HOT, None)]
+    lessons = [(100 + j, HOT + j % 3 % 2, BASE + dt.timedelta(minutes=37 * j)) for j in range(600)]
+    p = spark.createDataFrame([(a, b, c, 4, Decimal("10"), LOAD) for a, b, c in pays], PAYMENTS)
+    ls = spark.createDataFrame([(a, b, c, Decimal("0.50"), LOAD) for a, b, c in lessons], LESSONS)
+    monkeypatch.setattr(C, "BUSY_ROWS", 300)
+    busy = C.busy_accounts(p, ls)
+    assert len(busy) == 1
+    cycles, owners = C.payment_cycles(p), C.lesson_cycle_attribution(C.payment_cycles(p), ls)
+    for accounts in (busy, []):
+        some = C.payment_cycles(p, busy=accounts)
+        assert sorted(map(repr, some.collect())) == sorted(map(repr, cycles.collect()))
+        found = C.attribute_lessons(some, ls, busy=accounts, bookings=ls).select(*C.ATTRIBUTION_COLUMNS)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, owners.collect()))
+
+
+def test_current_lessons_are_found_once(spark, sf001):
+    plan = jobs.lesson_cycle_attribution(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(lesson_id") == 1

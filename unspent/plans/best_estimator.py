@@ -53,6 +53,7 @@ def mart_with_best_estimator(
 ) -> DataFrame:
     """Score all estimators up to ``as_of``, write the scores and the mart of the best, and return the mart."""
     m = BreakageModel.from_dir(spark, data_dir)
+    m.store_attributed()
     snapshots = [s for s in DEFAULT_SNAPSHOTS if s < as_date(as_of)]
     wapes = {}
     if snapshots:
