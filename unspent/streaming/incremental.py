@@ -141,8 +141,10 @@ class IncrementalBreakage:
                 if versions["lessons"] is not None
                 else self.spark.createDataFrame([], LESSONS_SCHEMA)
             )
-            cyc = C.payment_cycles(pay)
-            fresh = C.cycle_usage(cyc, C.attribute_lessons(cyc, les), [self._as_of], "date")
+            busy = C.busy_accounts(*[rows for rows in versions.values() if rows is not None])
+            cyc = C.payment_cycles(pay, busy=busy)
+            attributed = C.attribute_lessons(cyc, les, busy=busy, bookings=versions["lessons"])
+            fresh = C.cycle_usage(cyc, attributed, [self._as_of], "date")
             fresh = self.spark.read.parquet(store.write(fresh, "fresh_usage"))
             folders |= self._changed_mart(fresh, affected, folders.get("students") or store.folders("students"))
             folders["affected"] = store.extended("affected", affected, _latest_steps)
