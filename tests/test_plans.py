@@ -35,6 +35,12 @@ def test_no_products_or_python(spark, sf001, name):
     assert not [f for f in FORBIDDEN if f in plan]
 
 
+def test_profile_holds_one_column_at_a_time(spark, sf001):
+    plan = executed_plan(jobs.raw_profile(spark, sf001))
+    # Rows of several columns in one aggregate would need the memory of all their values together.
+    assert "Generate" not in plan and "ReadSchema: struct<lesson_id:bigint>" in plan
+
+
 def test_projection_reaches_the_scan(spark, sf001):
     df = jobs.stage_payments(spark, sf001).select("payment_id").where("payment_id > 5")
     plan = df._jdf.queryExecution().executedPlan().toString()

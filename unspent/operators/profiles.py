@@ -23,29 +23,26 @@ PERCENTILE_ACCURACY = 10000
 # --- raw tables ---------------------------------------------------------------
 
 
+def _column_counts(df: DataFrame, column: str) -> DataFrame:
+    """Rows, NULLs and distinct values (as text) of one column; no row for an empty table."""
+    values = df.groupBy(F.col(column).cast("string").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    return values.groupBy(F.lit(column).alias("column_name")).agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("v").alias("distinct_count"),
+    )
+
+
 def raw_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, exact distinct non-NULL values and repeated whole rows, per column.
 
-    Each table is unpivoted to (column, value as text) and aggregated once per
-    column; the repeated-row count comes from one distinct over whole rows.
+    Each column is read and counted by itself, so that a task never holds the
+    distinct values of several; the repeated-row count comes from one distinct
+    over whole rows.
     """
     frames = []
     for name, df in tables.items():
-        cells = F.array(
-            *[
-                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
-                for c in df.columns
-            ]
-        )
-        per_column = (
-            df.select(F.inline(cells))
-            .groupBy("column_name")
-            .agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_if(F.col("v").isNull()).alias("null_count"),
-                F.count_distinct("v").alias("distinct_count"),
-            )
-        )
+        per_column = reduce(DataFrame.unionByName, [_column_counts(df, c) for c in df.columns])
         # Distinct whole rows: one value per table, as a scalar subquery.
         distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
         frames.append(
