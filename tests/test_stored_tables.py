@@ -17,6 +17,22 @@ from unspent.streaming.divided import DividedTable
 from unspent.streaming.state import StateStore
 
 
+def test_versions_of_a_key_are_moved_once(spark, tmp_path, monkeypatch):
+    plans, write = [], StateStore.write
+
+    def noted(store, df, name, by=None):
+        if by:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(store, df, name, by)
+
+    monkeypatch.setattr(StateStore, "write", noted)
+    day = lambda n: dt.datetime(2024, 1, n, tzinfo=dt.timezone.utc)
+    raw = spark.createDataFrame([(k, v, day(v)) for k in range(9) for v in (1, 2, 3)], "id long, v long, loaded_at timestamp")
+    found = I.load_current(spark, raw, "id", [day(2), day(3)], str(tmp_path / "s"))
+    assert sorted((r["id"], r["v"]) for r in found.collect()) == [(k, 3) for k in range(9)]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]
+
+
 def folders(record):
     return {n: d["folder"] for n, d in record["divisions"].items()}
 

@@ -57,8 +57,9 @@ class DividedTable:
         """Write the divisions that ``changes`` touch; returns the table's record for a commit.
 
         Rows of ``changes`` take the place of those with their key.  Where ``newest`` is given,
-        it picks the row that stays among the versions of each key, old and new.  Keys in
-        ``gone`` that don't come back in ``changes`` leave the table.
+        it picks the row that stays among the versions of each key, old and new; grouped by
+        ``division`` and key, they are moved only once.  Keys in ``gone`` that don't come back
+        in ``changes`` leave the table.
         """
         spark, schema = self.store.spark, changes.schema
         record = self.record() or {"count": 1, "divisions": {}}
@@ -78,8 +79,9 @@ class DividedTable:
         if present:
             old = self.rows(record, present)
             new = new.unionByName(old if newest else old.join(step.select(self.key), self.key, "left_anti"))
-        new = newest(new).select(*schema.names) if newest else new
-        folder = self.store.write(new.withColumn("division", self._division(count)).repartition("division"), self.name, by="division")
+        # More tasks than divisions, as a task that gets several needs the memory of all.
+        new = new.withColumn("division", self._division(count)).repartition(4 * count, "division")
+        folder = self.store.write(newest(new) if newest else new, self.name, by="division")
         written = spark.read.schema(T.StructType([*schema.fields, T.StructField("division", T.IntegerType())])).parquet(folder)
         sums = written.groupBy("division").agg(F.count("*").alias("rows"), *[c.alias(m) for m, c in self.measures.items()]).collect()
         divisions = {n: d for n, d in record["divisions"].items() if int(n) not in touched}

@@ -37,9 +37,9 @@ from unspent.streaming.state import StateStore, newer_than
 KEYS = {"payments": "payment_id", "lessons": "lesson_id"}
 
 
-def _newest(key: str):
+def _newest(*key: str):
     """Combines the versions of each row of a keyed table."""
-    return lambda rows: newest_by_key(rows, key).select(*rows.columns)
+    return lambda rows: newest_by_key(rows, *key).select(*rows.columns)
 
 
 def _touched_students(previous: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
@@ -237,7 +237,7 @@ def load_current(
     low = parse_watermark(last["watermark"]) if last else None
     for w in pending_watermarks(watermarks, low):
         batch = newer_than(raw, "loaded_at", low, w)
-        store.commit({"current": current.merged(batch, newest=_newest(key))}, {"watermark": w.isoformat()})
+        store.commit({"current": current.merged(batch, newest=_newest("division", key))}, {"watermark": w.isoformat()})
         low = w
     store.tidy()
     return current.rows() if store.last_commit() else raw.limit(0)
@@ -268,7 +268,7 @@ class MergedPayments:
         columns = [*MERGED_COLUMNS, "loaded_at", "file_name", "line_number"]
         rows = reduce(DataFrame.unionByName, [g.select(*columns) for g in given]).where("payment_id is not null")
         rank = F.struct(F.col("source") == "payments", "loaded_at", "file_name", "line_number")
-        first = lambda versions: versions.groupBy("payment_id").agg(F.max_by(F.struct(*columns), rank).alias("row")).select("row.*")
+        first = lambda versions: versions.groupBy("division", "payment_id").agg(F.max_by(F.struct(*columns), rank).alias("row")).select("row.*", "division")
         self.store.commit({"merged": self._table.merged(rows, newest=first)}, {})
         self.store.tidy()
 
