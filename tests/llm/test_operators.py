@@ -135,6 +135,18 @@ def test_lines_of_many_sets_are_compared_in_blocks():
     assert [len(s) for s in lines.shingle_sets(["abcdefg", "", "abcd", "aaaaaaaa", "abcdefg"])] == [3, 0, 0, 1, 3]
 
 
+def test_lines_are_signed_and_numbered_alike_in_any_company():
+    texts = [prose(1, 50), "abcdefg", "", "abcd", prose(2, 9), "aaaaaaaa", prose(3, 300)]
+    alone = [lines.signatures([t])[0].tolist() for t in texts if len(t) >= lines.SHINGLE]
+    together = lines.signatures(texts).tolist()
+    assert [s for s, t in zip(together, texts) if len(t) >= lines.SHINGLE] == alone
+    # Few characters fit short numbers, which sort faster; thousands of them need long ones.
+    letters = "".join(map(chr, range(0x4E00, 0x4E00 + 3000)))
+    short, long = lines.shingle_sets(texts), lines.shingle_sets([*texts, letters])
+    assert short[0].dtype == np.uint32 and long[0].dtype == np.int64
+    assert [len(s) for s in short] == [len(s) for s in long[:-1]] and len(long[-1]) == 2996
+
+
 def test_top_inner_products_equal_brute_force(spark):
     x = np.random.default_rng(2).integers(-9, 9, (300, 12)) * np.arange(12, 0, -1)
     x[40:50] = x[3]  # ties
