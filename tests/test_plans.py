@@ -61,3 +61,19 @@ def test_cycles_stay_where_they_are_when_rates_are_few(spark, sf001, monkeypatch
         assert sorted(map(repr, found.collect())) == expected and expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("limit", [200_000, 1])
+def test_cohort_search_copies_cycles_after_their_join(spark, sf001, monkeypatch, limit):
+    expected = sorted(map(repr, jobs.cohort_definition_search(spark, sf001).select("cohort_columns", "payment_count", "fallback_count").collect()))
+    monkeypatch.setattr(backtest, "BROADCAST_RATES", limit)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = jobs.cohort_definition_search(spark, sf001)
+        plan = executed_plan(found)
+        # Read from the result down: a cycle's 16 copies are made above the join that moves it.
+        assert plan.index("Generate explode") < plan.index("SortMergeJoin")
+        assert sorted(map(repr, found.select("cohort_columns", "payment_count", "fallback_count").collect())) == expected and len(expected) == 16
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -22,12 +22,28 @@ def per_definition(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(F.array(*options)))
 
 
+def rates_by_attributes(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rates of all definitions for each snapshot and set of attribute values in ``rows``.
+
+    ``own_rates`` maps a definition to its rate, NULL where it has none.  The other columns are
+    the snapshot and the attributes.
+    """
+    values = ["as_of_date", *COHORT_ATTRIBUTES]
+    rated = per_definition(rows.select(*values).distinct()).join(rates, ["as_of_date", "cohort_columns", "cohort"], "left")
+    return rated.groupBy(*values).agg(
+        F.map_from_entries(F.collect_list(F.struct("cohort_columns", "own"))).alias("own_rates")
+    )
+
+
 def definition_scores(evaluable: DataFrame, training: DataFrame) -> DataFrame:
     """Pooled scores of each definition over all snapshots.
 
     ``training`` holds the cycles, students known, that teach each snapshot's rates.  They are
     added up once by all attributes, and the 16 definitions come out of these sums.  Decimal
     sums are the same in any order, so the empty definition gives the global rate exactly.
+
+    A cycle meets the rates of all definitions in one join and is copied for each of them only
+    afterwards, so that the copies never move.
     """
     pct = F.col("pct_unbooked").cast("decimal(28,18)")
     sums = training.groupBy("as_of_date", *COHORT_ATTRIBUTES).agg(F.sum(pct).alias("total"), F.count(pct).alias("n"))
@@ -42,12 +58,14 @@ def definition_scores(evaluable: DataFrame, training: DataFrame) -> DataFrame:
     rows = evaluable.select(
         "as_of_date", "payment_id", "hours_purchased", "hours_booked_to_date", "price_per_hour_usd", "actual_breakage_usd", *COHORT_ATTRIBUTES
     ).join(F.broadcast(overall), "as_of_date")
-    rated = per_definition(rows).join(rates, ["as_of_date", "cohort_columns", "cohort"], "left")
+    found = rates_by_attributes(evaluable, rates)
+    found = found.select("own_rates", *[F.col(c).alias(f"_{c}") for c in found.columns if c != "own_rates"])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("as_of_date", *COHORT_ATTRIBUTES)]
+    rated = rows.join(found, same).select("*", F.explode("own_rates").alias("cohort_strategy", "own"))
     rated = rated.select(
         "*",
         F.coalesce("own", "overall").alias("rate"),
-        (F.col("own").isNull() | (F.col("cohort_columns") == "")).alias("fallback"),
-        F.col("cohort_columns").alias("cohort_strategy"),
+        (F.col("own").isNull() | (F.col("cohort_strategy") == "")).alias("fallback"),
     )
     scores = predictions(rated, keep=("fallback",)).groupBy(F.col("cohort_strategy").alias("cohort_columns"))
     count, *others = pooled_scores()
