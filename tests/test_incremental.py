@@ -60,6 +60,20 @@ def test_mart_refresh_equals_full_build(spark, small, tmp_path):
     assert diff.count() == 0
 
 
+def test_first_step_takes_all_students_without_looking_them_up(spark, small, tmp_path, monkeypatch):
+    looked_up = []
+    find = I._of_students
+    monkeypatch.setattr(I, "_of_students", lambda rows, students: looked_up.append(1) or find(rows, students))
+    raw = RawTables(spark, small)
+    mark = I.even_watermarks([raw.payments, raw.lessons], 2)
+    I.refresh_mart(spark, raw.students, raw.payments, raw.lessons, mark[:1], str(tmp_path / "m"))
+    assert not looked_up
+    got = I.refresh_mart(spark, raw.students, raw.payments, raw.lessons, mark, str(tmp_path / "m"))
+    assert looked_up
+    key = ["payment_id", "type"]
+    assert same_rows(got.select(*key), jobs.breakage_mart(spark, small).select(*key))
+
+
 def split_by_load(spark, src, dst, name, parts=3):
     """Rewrite a raw table as a folder of files, one per load-time slice."""
     raw = spark.read.parquet(os.path.join(src, f"{name}.parquet"))

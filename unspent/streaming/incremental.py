@@ -57,8 +57,10 @@ def _of_students(df: DataFrame, students: DataFrame) -> DataFrame:
     return df.join(s, on=df["student_id"].eqNullSafe(s["_sid"]), how="left_semi")
 
 
-def _current_of(versions: DataFrame, key: str, students: DataFrame) -> DataFrame:
-    """Current rows of some students; a row's newest version may have left them for another."""
+def _current_of(versions: DataFrame, key: str, students: DataFrame | None) -> DataFrame:
+    """Current rows of some students, or of all; a row's newest version may have left them for another."""
+    if students is None:
+        return _newest(key)(versions)
     keys = _of_students(versions, students).select(key).distinct()
     return _of_students(_newest(key)(versions.join(keys, key, "left_semi").select(*versions.columns)), students)
 
@@ -135,9 +137,11 @@ class IncrementalBreakage:
                 affected = affected.unionByName(t)
             path = store.write(affected.distinct().withColumn("step", F.lit(step)), "affected")
             affected = self.spark.read.parquet(path)
-            pay = _current_of(versions["payments"], "payment_id", affected)
+            # All rows of a first step are new, and so are all students affected.
+            chosen = affected if last else None
+            pay = _current_of(versions["payments"], "payment_id", chosen)
             les = (
-                _current_of(versions["lessons"], "lesson_id", affected)
+                _current_of(versions["lessons"], "lesson_id", chosen)
                 if versions["lessons"] is not None
                 else self.spark.createDataFrame([], LESSONS_SCHEMA)
             )
