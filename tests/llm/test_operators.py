@@ -106,6 +106,15 @@ def test_short_lines_repeat_and_blank_lines_stay(spark):
     assert kept == {0: texts[0], 1: "\r\n\n \t\n\u3000\nnew"}
 
 
+def test_outer_blanks_go_and_other_lines_are_not_searched_for_them(spark):
+    inner = "a\u3000b\tc"
+    texts = [f"{blank}{inner}\n{inner}{blank}\n{blank}\n{blank}{inner}{blank}{blank}" for blank in lines.BLANKS if blank != "\n"]
+    placed = lines.placed_lines(docs_of(spark, texts), "doc_id", "text")
+    assert {(r["id"], r["line"], r["text"]) for r in placed.collect()} == {(i, n, inner) for i in range(len(texts)) for n in (0, 1, 3)}
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert "THEN trim(" in plan and " ELSE text" in plan
+
+
 def test_lines_with_one_changed_word_are_near_copies(spark):
     # Sentences made up for this test, of 49 to 78 characters.
     pairs = [
